@@ -39,7 +39,7 @@ def numbered_in_order(
         w = (Window.partitionBy(*(parts + blocks[:i])).orderBy(blocks[i])
              .rowsBetween(Window.unboundedPreceding, -1))
         base = totals.select(*level_keys, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(f"_base{i}"))
-        starts = base if starts is None else starts.join(base, level_keys, "inner")
+        starts = base if starts is None else starts.join(base, parts + blocks[:i], "inner")
     starts = starts.select(*parts, *blocks, sum((F.col(f"_base{i}") for i in range(levels)), F.lit(0)).alias("_start"))
     within = Window.partitionBy(*parts, *blocks).orderBy(*rest) if rest else Window.partitionBy(*parts, *blocks).orderBy(*blocks)
     return (df.join(starts, parts + blocks, "inner")
