@@ -21,7 +21,7 @@ from price_warehouse.operators import analytics as A
 from price_warehouse.operators import dimensions as D
 from price_warehouse.operators import fetches as FE
 from price_warehouse.operators import quality as Q
-from price_warehouse.operators.batches import batch_records, batch_validity, gate_batches, mark_kept, number_batches
+from price_warehouse.operators.batches import batch_validity, gate_batches, mark_kept
 from price_warehouse.operators.dedup import first_in_page, skipped_duplicates
 from price_warehouse.operators.facts import load_fact, resolve_keys, unresolved
 from price_warehouse.operators.ordinals import running_aggregate
@@ -54,8 +54,7 @@ def _landed(pages: DataFrame, records: DataFrame, lenient: bool = False) -> Data
 
 
 def _current_batch_rows(pages: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    batches = number_batches(pages, records, S.CURRENT_PIPELINE)
-    return batches, batch_records(parse_landed(records), batches)
+    return B.pipeline_batches(pages, records, S.CURRENT_PIPELINE)
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:

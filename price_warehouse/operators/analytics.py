@@ -163,3 +163,43 @@ def cointegration_with_reference(bronze: DataFrame, min_days: int = MIN_COMMON_D
     return (fit.join(stat, group, "inner")
             .withColumn("cointegrated", F.col("adf_stat") < ENGLE_GRANGER_CRITICAL_5PCT)
             .select("commodity_code", *MARKET, "n_days", "alpha", "beta", "adf_stat", "cointegrated"))
+
+
+def _bronze_sql() -> str:
+    # Imported lazily: the statements below read the current-price statement.
+    from price_warehouse.plans.bronze import CURRENT_PRICES_SQL
+    return CURRENT_PRICES_SQL
+
+
+_B = _bronze_sql()
+
+# latest_market_prices: the latest day's row per market, code and variety (DuckDB).
+LATEST_PRICES_SQL = f"""
+SELECT state, district, market, commodity, variety, grade, arrival_date, min_price, max_price, modal_price,
+       commodity_code, batch_id
+FROM ({_B})
+QUALIFY row_number() OVER (PARTITION BY state, district, market, commodity_code, variety ORDER BY arrival_date DESC) = 1
+"""
+
+# daily_commodity_summary: per code and day, markets and modal-price spread (DuckDB).
+DAILY_COMMODITY_SQL = f"""
+SELECT commodity_code, arrival_date, count(*) AS n_rows, count(DISTINCT (state, district, market)) AS n_markets,
+       min(modal_price) AS min_modal_price, max(modal_price) AS max_modal_price,
+       avg(CAST(modal_price AS DOUBLE)) AS avg_modal_price
+FROM ({_B}) WHERE modal_price IS NOT NULL GROUP BY commodity_code, arrival_date
+"""
+
+# market_reporting_gaps: reporting span and days without data per market (DuckDB).
+REPORTING_GAPS_SQL = f"""
+SELECT state, district, market, min(arrival_date) AS first_date, max(arrival_date) AS last_date,
+       count(DISTINCT arrival_date) AS days_with_data,
+       date_diff('day', min(arrival_date), max(arrival_date)) + 1 - count(DISTINCT arrival_date) AS missing_days
+FROM ({_B}) GROUP BY state, district, market
+"""
+
+# market_commodity_pairs: trading days, varieties and span per market and code (DuckDB).
+MARKET_COMMODITIES_SQL = f"""
+SELECT state, district, market, commodity_code, count(DISTINCT arrival_date) AS n_days,
+       count(DISTINCT variety) AS n_varieties, min(arrival_date) AS first_date, max(arrival_date) AS last_date
+FROM ({_B}) GROUP BY state, district, market, commodity_code
+"""

@@ -19,22 +19,29 @@ from price_warehouse.sources.landed import successful_fetches
 POSITIONS_PER_BLOCK = 1 << 24
 
 
+def pending_fetches(pages: DataFrame, pipeline: str, start_offset: int = 0) -> DataFrame:
+    """Successful fetches of ``pipeline`` whose page starts at or after ``start_offset``."""
+    return (successful_fetches(pages, pipeline)
+            .where(F.col("page_offset") >= F.lit(start_offset)))
+
+
+def pending_records(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Landed records of the given fetches only, so a run types nothing it will not use."""
+    return records.join(fetches.select("fetch_id"), "fetch_id", "left_semi")
+
+
 def number_batches(
-    pages: DataFrame,
-    records: DataFrame,
-    pipeline: str,
-    start_offset: int = 0,
+    fetches: DataFrame,
+    parsed: DataFrame,
     first_batch_id: int = 1,
 ) -> DataFrame:
-    """Successful fetches of ``pipeline`` with records, at or after ``start_offset``, numbered in order.
+    """Fetches that delivered records (present in ``parsed``), numbered 1, 2, ... by (page_offset, fetch_id).
 
     Columns: batch_id, fetch_id, pipeline_name, source_api, page_offset, limit_used,
     total (bigint), fetched_at.
     """
-    has_records = records.select("fetch_id").distinct()
-    fetches = (successful_fetches(pages, pipeline)
-               .where(F.col("page_offset") >= F.lit(start_offset))
-               .join(has_records, "fetch_id", "left_semi")
+    has_records = parsed.select("fetch_id").distinct()
+    fetches = (fetches.join(has_records, "fetch_id", "left_semi")
                .withColumn("_blk", F.floor(F.col("page_offset") / F.lit(POSITIONS_PER_BLOCK))))
     numbered = numbered_in_order(fetches, ["_blk", "page_offset", "fetch_id"], "batch_id")
     return numbered.select(

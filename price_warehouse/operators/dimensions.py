@@ -146,3 +146,149 @@ def with_variety_sk(bronze_with_commodity: DataFrame, dim_variety: DataFrame) ->
 
 def lookup_columns(df: DataFrame, extra: list[str]) -> DataFrame:
     return df.select(*PRICE_KEY, *extra)
+
+
+def _star_ctes(bronze_sql: str, stored_commodity: bool = False, stored_market: bool = False) -> str:
+    """DuckDB CTEs b, dim_c, dim_m, dim_v, dim_d, resolved and fact for a star loaded from ``bronze_sql``."""
+    if stored_commodity:
+        dim_c = """
+  SELECT commodity_sk, commodity_name, commodity_code FROM commodity_dim
+  UNION ALL
+  SELECT CAST((SELECT coalesce(max(commodity_sk), 0) FROM commodity_dim)
+              + row_number() OVER (ORDER BY commodity_code) AS INTEGER), commodity_name, commodity_code
+  FROM (SELECT commodity_code, min(commodity) AS commodity_name FROM b WHERE commodity IS NOT NULL
+        GROUP BY commodity_code) WHERE commodity_code NOT IN (SELECT commodity_code FROM commodity_dim)"""
+    else:
+        dim_c = """
+  SELECT CAST(row_number() OVER (ORDER BY commodity_code) AS INTEGER) AS commodity_sk, commodity_name, commodity_code
+  FROM (SELECT commodity_code, min(commodity) AS commodity_name FROM b WHERE commodity IS NOT NULL
+        GROUP BY commodity_code)"""
+    members = """(SELECT DISTINCT market AS market_name, district, state FROM b
+        WHERE market IS NOT NULL AND district IS NOT NULL AND state IS NOT NULL)"""
+    if stored_market:
+        dim_m = f"""
+  SELECT market_sk, market_name, district, state FROM market_dim
+  UNION ALL
+  SELECT CAST((SELECT coalesce(max(market_sk), 0) FROM market_dim)
+              + row_number() OVER (ORDER BY market_name, district, state) AS INTEGER), market_name, district, state
+  FROM {members} m
+  WHERE NOT EXISTS (SELECT 1 FROM market_dim s WHERE s.market_name = m.market_name
+                    AND s.district = m.district AND s.state = m.state)"""
+    else:
+        dim_m = f"""
+  SELECT CAST(row_number() OVER (ORDER BY market_name, district, state) AS INTEGER) AS market_sk,
+         market_name, district, state
+  FROM {members}"""
+    return f"""
+b AS ({bronze_sql}),
+dim_c AS ({dim_c}),
+dim_m AS ({dim_m}),
+dim_v AS (
+  SELECT CAST(row_number() OVER (ORDER BY variety_name, commodity_sk) AS INTEGER) AS variety_sk,
+         variety_name, commodity_sk
+  FROM (SELECT DISTINCT b.variety AS variety_name, c.commodity_sk FROM b JOIN dim_c c USING (commodity_code))
+),
+spine AS (
+  SELECT CAST(unnest(generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY)) AS DATE) AS full_date
+  FROM b
+),
+dim_d AS (
+  SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_id, full_date,
+         CAST(day(full_date) AS SMALLINT) AS day, CAST(month(full_date) AS SMALLINT) AS month,
+         monthname(full_date) AS month_name, CAST(quarter(full_date) AS SMALLINT) AS quarter,
+         CAST(year(full_date) AS SMALLINT) AS year, CAST(isodow(full_date) AS SMALLINT) AS day_of_week,
+         dayname(full_date) AS day_name, isodow(full_date) >= 6 AS is_weekend,
+         CAST(weekofyear(full_date) AS SMALLINT) AS week_of_year
+  FROM spine
+),
+resolved AS (
+  SELECT b.*, c.commodity_sk, m.market_sk, v.variety_sk, d.date_id
+  FROM b
+  LEFT JOIN dim_c c ON c.commodity_code = b.commodity_code
+  LEFT JOIN dim_m m ON m.market_name = b.market AND m.district = b.district AND m.state = b.state
+  LEFT JOIN dim_v v ON v.variety_name = b.variety AND v.commodity_sk = c.commodity_sk
+  LEFT JOIN dim_d d ON d.full_date = b.arrival_date
+),
+fact AS (
+  SELECT row_number() OVER (ORDER BY date_id, market_sk, commodity_sk, variety_sk) AS arrival_id,
+         date_id, market_sk AS market_id, commodity_sk AS commodity_id, variety_sk AS variety_id,
+         min_price, max_price, modal_price, batch_id AS source_batch_id,
+         TIMESTAMP '2025-04-01 00:00:00' AS loaded_at
+  FROM resolved
+  WHERE commodity_sk IS NOT NULL AND market_sk IS NOT NULL AND variety_sk IS NOT NULL AND date_id IS NOT NULL
+)"""
+
+
+def _bronze_sql() -> tuple[str, str]:
+    # Imported lazily: dimension statements read the bronze statements.
+    from price_warehouse.plans.bronze import CURRENT_PRICES_SQL, STRICT_BRONZE_SQL
+    return CURRENT_PRICES_SQL, STRICT_BRONZE_SQL
+
+
+_CURRENT, _STRICT = _bronze_sql()
+_STAR = _star_ctes(_CURRENT)
+_KEYS = "b.state, b.district, b.market, b.commodity_code, b.variety, b.arrival_date"
+
+# not_null_filter: bronze rows with every dimension attribute present (DuckDB).
+COMPLETE_ROWS_SQL = f"""
+SELECT * FROM ({_CURRENT}) WHERE commodity IS NOT NULL AND commodity_code IS NOT NULL AND state IS NOT NULL
+  AND district IS NOT NULL AND market IS NOT NULL AND variety IS NOT NULL AND arrival_date IS NOT NULL
+"""
+# distinct_members: distinct code and name pairs (DuckDB).
+CODE_NAME_PAIRS_SQL = f"SELECT DISTINCT commodity_code, commodity FROM ({_CURRENT}) WHERE commodity IS NOT NULL"
+# date_bounds: first and last arrival day (DuckDB).
+ARRIVAL_BOUNDS_SQL = f"SELECT min(arrival_date) AS start_date, max(arrival_date) AS end_date FROM ({_CURRENT})"
+# date_spine: every day between the bounds (DuckDB).
+DAY_SPINE_SQL = f"WITH {_STAR} SELECT full_date FROM spine"
+# dim_date: calendar attributes of every spine day (DuckDB).
+CALENDAR_SQL = f"WITH {_STAR} SELECT * FROM dim_d"
+# dim_commodity, dim_market, dim_variety over an empty target (DuckDB).
+DIM_COMMODITY_SQL = f"WITH {_STAR} SELECT * FROM dim_c"
+DIM_MARKET_SQL = f"WITH {_STAR} SELECT * FROM dim_m"
+DIM_VARIETY_SQL = f"WITH {_STAR} SELECT * FROM dim_v"
+# insert_if_absent: stored commodity dimension plus new codes (DuckDB).
+COMMODITY_WITH_STORED_SQL = f"WITH {_star_ctes(_CURRENT, stored_commodity=True)} SELECT * FROM dim_c"
+# surrogate_keys: stored market dimension plus new markets (DuckDB).
+MARKET_WITH_STORED_SQL = f"WITH {_star_ctes(_CURRENT, stored_market=True)} SELECT * FROM dim_m"
+# lookup_*: each bronze row's surrogate key, unmatched rows kept (DuckDB).
+LOOKUP_COMMODITY_SQL = f"WITH {_STAR} SELECT {_KEYS.replace('b.', '')}, commodity_sk FROM resolved"
+LOOKUP_DATE_SQL = f"WITH {_STAR} SELECT {_KEYS.replace('b.', '')}, date_id FROM resolved"
+LOOKUP_MARKET_SQL = f"WITH {_STAR} SELECT {_KEYS.replace('b.', '')}, market_sk FROM resolved"
+LOOKUP_VARIETY_SQL = f"WITH {_STAR} SELECT {_KEYS.replace('b.', '')}, commodity_sk, variety_sk FROM resolved"
+# fact_prices over an empty star (DuckDB).
+FACT_PRICES_SQL = f"WITH {_STAR} SELECT * FROM fact"
+# fact_rejects: bronze rows the fact cannot place and the first failed lookup (DuckDB).
+FACT_REJECTS_SQL = f"""
+WITH {_STAR}
+SELECT state, district, market, commodity_code, variety, arrival_date,
+       CASE WHEN commodity_sk IS NULL THEN 'commodity' WHEN market_sk IS NULL THEN 'market'
+            WHEN variety_sk IS NULL THEN 'variety' ELSE 'date' END AS reason
+FROM resolved
+WHERE commodity_sk IS NULL OR market_sk IS NULL OR variety_sk IS NULL OR date_id IS NULL
+"""
+# monthly_commodity_prices: monthly modal-price statistics per commodity over the star (DuckDB).
+MONTHLY_PRICES_SQL = f"""
+WITH {_STAR}
+SELECT c.commodity_code, c.commodity_name, d.year, d.month, count(*) AS n_facts,
+       count(DISTINCT f.market_id) AS n_markets, min(f.modal_price) AS min_modal_price,
+       max(f.modal_price) AS max_modal_price, avg(CAST(f.modal_price AS DOUBLE)) AS avg_modal_price
+FROM fact f JOIN dim_d d USING (date_id) JOIN dim_c c ON c.commodity_sk = f.commodity_id
+GROUP BY c.commodity_code, c.commodity_name, d.year, d.month
+"""
+
+
+def _star_rows_sql(ctes: str) -> str:
+    return f"""
+WITH {ctes}
+SELECT f.arrival_id, f.date_id, d.full_date, f.market_id, m.market_name, m.district, m.state,
+       f.commodity_id, c.commodity_code, c.commodity_name, f.variety_id, v.variety_name,
+       f.min_price, f.max_price, f.modal_price, f.source_batch_id, f.loaded_at
+FROM fact f JOIN dim_d d USING (date_id) JOIN dim_m m ON m.market_sk = f.market_id
+JOIN dim_c c ON c.commodity_sk = f.commodity_id JOIN dim_v v ON v.variety_sk = f.variety_id
+"""
+
+
+# silver_load: fact rows of a star loaded from the strict bronze, joined to their dimensions (DuckDB).
+STAR_ROWS_SQL = _star_rows_sql(_star_ctes(_STRICT))
+# silver_load_incremental: the same on top of the stored commodity and market dimensions (DuckDB).
+STAR_ROWS_ON_STORED_SQL = _star_rows_sql(_star_ctes(_STRICT, stored_commodity=True, stored_market=True))

@@ -75,3 +75,55 @@ def unknown_fetch_references(pages: DataFrame, records: DataFrame) -> DataFrame:
                         .when(~F.coalesce(F.col("_ok"), F.lit(False)), F.lit("not_ok")))
             .where(F.col("reason").isNotNull())
             .select("fetch_id", "reason", F.col("n_rows").cast("long").alias("n_rows")))
+
+
+# redact_request_urls: fetches with the query string cut from the request URL (DuckDB).
+REDACTED_FETCHES_SQL = """
+SELECT fetch_id, pipeline_name, page_offset, limit_used, split_part(request_url, '?', 1) AS source_api
+FROM feed_pages
+"""
+
+# fetch_health: attempts and distinct pages per pipeline and outcome (DuckDB).
+FETCH_OUTCOMES_SQL = """
+SELECT pipeline_name, outcome, count(*) AS attempts, count(DISTINCT page_offset) AS pages FROM (
+  SELECT p.*, CASE
+    WHEN http_status IS NULL THEN 'no_response'
+    WHEN http_status <> 200 THEN 'http_' || http_status
+    WHEN coalesce(status, '') <> 'ok' THEN 'status_error'
+    WHEN fetch_id NOT IN (SELECT fetch_id FROM feed_records) THEN 'empty'
+    ELSE 'ok' END AS outcome
+  FROM feed_pages p
+) GROUP BY pipeline_name, outcome
+"""
+
+_DELIVERIES_SQL = """
+SELECT p.fetch_id, p.pipeline_name, p.page_offset, p.limit_used, CAST(n.records AS INTEGER) AS records,
+  CASE WHEN regexp_full_match(regexp_replace(p.total, '^\\s+|\\s+$', '', 'g'), '[+-]?\\d+')
+       THEN TRY_CAST(regexp_replace(p.total, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS total
+FROM feed_pages p JOIN (SELECT fetch_id, count(DISTINCT rec_index) AS records FROM feed_records GROUP BY 1) n
+  USING (fetch_id)
+WHERE p.http_status = 200 AND p.status = 'ok'
+"""
+
+# replayed_pages: pages delivered two or more times by one pipeline (DuckDB).
+REPLAYED_PAGES_SQL = f"""
+SELECT pipeline_name, page_offset, list(fetch_id ORDER BY fetch_id) AS fetch_ids,
+       list(records ORDER BY fetch_id) AS record_counts
+FROM ({_DELIVERIES_SQL}) GROUP BY pipeline_name, page_offset HAVING count(*) >= 2
+"""
+
+# short_pages: deliveries shorter than asked although the feed went on (DuckDB).
+SHORT_PAGES_SQL = f"""
+SELECT fetch_id, pipeline_name, page_offset, limit_used, records, total FROM ({_DELIVERIES_SQL})
+WHERE records < limit_used AND page_offset + records < total
+"""
+
+# check_references: landed records whose fetch is unknown or did not succeed (DuckDB).
+UNKNOWN_FETCH_REFERENCES_SQL = """
+SELECT r.fetch_id,
+       CASE WHEN p.fetch_id IS NULL THEN 'missing' ELSE 'not_ok' END AS reason,
+       count(*) AS n_rows
+FROM feed_records r LEFT JOIN feed_pages p USING (fetch_id)
+WHERE p.fetch_id IS NULL OR NOT coalesce(p.http_status = 200 AND p.status = 'ok', false)
+GROUP BY r.fetch_id, p.fetch_id
+"""

@@ -100,3 +100,95 @@ def revision_history(kept_rows: DataFrame) -> DataFrame:
         F.row_number().over(w.orderBy("pos")).alias("version"),
         F.count(F.lit(1)).over(w).cast("int").alias("n_versions"),
         "grade", "min_price", "max_price", "modal_price")
+
+
+def _sql():
+    # Imported lazily: the reference statements compose the typed-record and bronze statements.
+    from price_warehouse.operators.records import LANDED_RECORDS_SQL
+    from price_warehouse.plans.bronze import CURRENT_PRICES_SQL, MARKED_BATCH_ROWS_SQL
+    return LANDED_RECORDS_SQL, CURRENT_PRICES_SQL, MARKED_BATCH_ROWS_SQL
+
+
+_LANDED, _BRONZE, _MARKED = _sql()
+_K = "state, district, market, commodity_code, variety, arrival_date"
+_KEPT_POSITIONS = f"""
+SELECT * FROM ({_MARKED}) WHERE kept AND len(invalid_fields) = 0
+QUALIFY row_number() OVER (PARTITION BY pos ORDER BY fetch_id) = 1
+"""
+
+# check_unique: keys at two or more positions of the current pipeline (DuckDB).
+REPEATED_KEYS_SQL = f"""
+SELECT {_K}, count(DISTINCT pos) AS n FROM ({_LANDED})
+WHERE pipeline_name = 'price_feed_bronze' AND len(invalid_fields) = 0
+GROUP BY {_K} HAVING count(DISTINCT pos) >= 2
+"""
+
+# reject_summary: invalid values per pipeline, page and field (DuckDB).
+INVALID_VALUE_COUNTS_SQL = f"""
+WITH per_pos AS (
+  SELECT * FROM ({_LANDED})
+  QUALIFY row_number() OVER (PARTITION BY pipeline_name, pos ORDER BY fetch_id) = 1
+)
+SELECT pipeline_name, page_offset, field, count(*) AS n_records
+FROM (SELECT pipeline_name, page_offset, unnest(invalid_fields) AS field FROM per_pos)
+GROUP BY pipeline_name, page_offset, field
+"""
+
+# price_range_violations: current prices contradicting each other or negative (DuckDB).
+PRICE_RANGE_SQL = f"""
+SELECT {_K}, min_price, max_price, modal_price, rules FROM (
+  SELECT *, list_filter([
+      CASE WHEN min_price > max_price THEN 'min_gt_max' END,
+      CASE WHEN modal_price < min_price OR modal_price > max_price THEN 'modal_outside' END,
+      CASE WHEN min_price < 0 OR max_price < 0 OR modal_price < 0 THEN 'negative' END
+    ], lambda x: x IS NOT NULL) AS rules
+  FROM ({_BRONZE})
+) WHERE len(rules) > 0
+"""
+
+# grade_conflicts: keys whose first and last kept records disagree on grade (DuckDB).
+GRADE_CONFLICTS_SQL = f"""
+SELECT {_K}, first_grade, last_grade FROM (
+  SELECT {_K}, arg_min_null(grade, pos) AS first_grade, arg_max_null(grade, pos) AS last_grade
+  FROM ({_KEPT_POSITIONS}) GROUP BY {_K}
+) WHERE first_grade IS DISTINCT FROM last_grade
+"""
+
+# price_revision_history: every version of each key in feed order (DuckDB).
+REVISION_HISTORY_SQL = f"""
+SELECT {_K}, pos, CAST(row_number() OVER (PARTITION BY {_K} ORDER BY pos) AS INTEGER) AS version,
+       CAST(count(*) OVER (PARTITION BY {_K}) AS INTEGER) AS n_versions,
+       grade, min_price, max_price, modal_price
+FROM ({_KEPT_POSITIONS})
+"""
+
+# commodity_name_variants: codes arriving under two or more spellings (DuckDB).
+NAME_VARIANTS_SQL = f"""
+WITH per_pos AS (
+  SELECT * FROM ({_LANDED}) WHERE len(invalid_fields) = 0 AND commodity IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pipeline_name, pos ORDER BY fetch_id) = 1
+)
+SELECT commodity_code, list_sort(list(DISTINCT commodity)) AS names, count(*) AS n_records
+FROM per_pos GROUP BY commodity_code HAVING count(DISTINCT commodity) >= 2
+"""
+
+# market_name_collisions: market names used by two or more places (DuckDB).
+MARKET_COLLISIONS_SQL = f"""
+SELECT market, count(DISTINCT (district, state)) AS n_places, count(*) AS n_rows
+FROM ({_BRONZE}) GROUP BY market HAVING count(DISTINCT (district, state)) >= 2
+"""
+
+# late_arrivals: rows more than 28 days behind the latest earlier day of the feed (DuckDB).
+LATE_ROWS_SQL = f"""
+WITH per_pos AS (
+  SELECT * FROM ({_LANDED}) WHERE pipeline_name = 'price_feed_bronze' AND arrival_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pos ORDER BY fetch_id) = 1
+),
+seen AS (
+  SELECT *, max(arrival_date) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_date
+  FROM per_pos
+)
+SELECT pos, state, district, market, commodity_code, variety, arrival_date, max_seen_date,
+       CAST(date_diff('day', arrival_date, max_seen_date) AS INTEGER) AS days_late
+FROM seen WHERE date_diff('day', arrival_date, max_seen_date) > 28
+"""

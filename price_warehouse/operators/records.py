@@ -206,3 +206,46 @@ FROM (
 TYPED_RECORDS_SQL = _typed_records_sql(lenient=False)
 # The same under the lenient rules of the older pipeline.
 LENIENT_RECORDS_SQL = _typed_records_sql(lenient=True)
+
+_TRIM = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+
+# Typed records of successful fetches with pipeline, page offset, feed position and total (DuckDB).
+LANDED_RECORDS_SQL = f"""
+SELECT t.*, p.pipeline_name, p.page_offset, p.page_offset + t.rec_index AS pos,
+       CASE WHEN regexp_full_match({_TRIM.format("p.total")}, '[+-]?\\d+')
+            THEN TRY_CAST({_TRIM.format("p.total")} AS BIGINT) END AS total
+FROM ({TYPED_RECORDS_SQL}) t JOIN feed_pages p USING (fetch_id)
+WHERE p.http_status = 200 AND p.status = 'ok'
+"""
+
+# rename_fields: the eleven API fields as strings and the missing ones (DuckDB).
+RENAMED_FIELDS_SQL = f"""
+SELECT fetch_id, pos, {", ".join(f"raw_{c} AS {c}" for c in RECORD_COLUMNS)}, missing_fields
+FROM ({LANDED_RECORDS_SQL})
+"""
+
+# type_records: typed values and the invalid fields of every delivered record (DuckDB).
+TYPED_FIELDS_SQL = f"""
+SELECT fetch_id, pos, {", ".join(RECORD_COLUMNS)}, invalid_fields FROM ({LANDED_RECORDS_SQL})
+"""
+
+_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+
+def _violation_sql() -> str:
+    rules = [f"CASE WHEN raw_{c} IS NULL THEN '{c}:null' END" for c in KEY_FIELDS]
+    rules += [f"CASE WHEN length(raw_{c}) > {MAX_TEXT_LENGTH} THEN '{c}:length' END"
+              for c in ["state", "district", "market", "commodity", "variety", "grade"]]
+    for c in PRICE_COLUMNS:
+        t = _TRIM.format(f"raw_{c}")
+        rules.append(f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') AND TRY_CAST({t} AS DECIMAL(12,2)) IS NULL "
+                     f"THEN '{c}:overflow' END")
+    return "list_filter([" + ", ".join(rules) + "], lambda x: x IS NOT NULL)"
+
+
+# check_columns: delivered records breaking the bronze column rules (DuckDB).
+COLUMN_VIOLATIONS_SQL = f"""
+SELECT fetch_id, pos, violations FROM (
+  SELECT fetch_id, pos, {_violation_sql()} AS violations FROM ({LANDED_RECORDS_SQL})
+) WHERE len(violations) > 0
+"""

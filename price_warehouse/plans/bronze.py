@@ -11,7 +11,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from price_warehouse.operators.batches import batch_records, batch_validity, gate_batches, mark_kept, number_batches
+from price_warehouse.operators.batches import (
+    batch_records,
+    batch_validity,
+    gate_batches,
+    mark_kept,
+    number_batches,
+    pending_fetches,
+    pending_records,
+)
 from price_warehouse.operators.merge import fold_pages
 from price_warehouse.operators.records import TYPED_RECORDS_SQL, parse_landed
 from price_warehouse.schemas import AUDIT, BRONZE_COLUMNS, CURRENT_PIPELINE, PRICE_COLUMNS, PRICE_KEY
@@ -29,12 +37,29 @@ def fold_to_bronze(rows: DataFrame) -> DataFrame:
 
 def current_prices(pages: DataFrame, records: DataFrame, pipeline: str = CURRENT_PIPELINE) -> DataFrame:
     """Current price per key over every batch: invalid records dropped, first wins in a page, last page wins."""
-    batches = number_batches(pages, records, pipeline)
-    typed = batch_records(parse_landed(records), batches)
+    batches, typed = pipeline_batches(pages, records, pipeline)
     valid = typed.where(F.size("invalid_fields") == 0)
     return fold_to_bronze(valid)
 
 
+def pipeline_batches(
+    pages: DataFrame,
+    records: DataFrame,
+    pipeline: str = CURRENT_PIPELINE,
+    start_offset: int = 0,
+    first_batch_id: int = 1,
+) -> tuple[DataFrame, DataFrame]:
+    """Numbered batches of a pipeline from ``start_offset`` and their typed records.
+
+    Records are restricted to the pipeline's pending successful fetches before any
+    parsing, so an incremental run types only the pages it may apply.
+    """
+    fetches = pending_fetches(pages, pipeline, start_offset)
+    parsed = parse_landed(pending_records(records, fetches))
+    batches = number_batches(fetches, parsed, first_batch_id)
+    return batches, batch_records(parsed, batches)
+
+
 @dataclass
 class StrictIngest:
     """DataFrames of one strict ingest run over the pending batches."""
@@ -59,8 +84,7 @@ def strict_ingest(
     fields on kept records, then the page gate (the first invalid batch and every
     later one are not applied).
     """
-    batches = number_batches(pages, records, pipeline, start_offset, first_batch_id)
-    typed = batch_records(parse_landed(records), batches)
+    batches, typed = pipeline_batches(pages, records, pipeline, start_offset, first_batch_id)
     marked = mark_kept(typed)
     gated = gate_batches(batches, batch_validity(marked))
     applied_ids = gated.where("applied").select("fetch_id")
@@ -90,13 +114,15 @@ def batch_audit_rows(gated: DataFrame, marked: DataFrame, run_ts: datetime) -> D
     ).select(*[F.col(f.name).cast(f.dataType) for f in AUDIT.fields])
 
 
-def _batches_sql(pipeline: str) -> str:
+def _batches_sql(pipeline: str, start: str = "0") -> str:
     return f"""
 SELECT row_number() OVER (ORDER BY p.page_offset, p.fetch_id) AS batch_id, p.*,
-       split_part(p.request_url, '?', 1) AS source_api
+       split_part(p.request_url, '?', 1) AS source_api,
+       CASE WHEN regexp_full_match(regexp_replace(p.total, '^\\s+|\\s+$', '', 'g'), '[+-]?\\d+')
+            THEN TRY_CAST(regexp_replace(p.total, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS total_records
 FROM feed_pages p
 WHERE p.pipeline_name = '{pipeline}' AND p.http_status = 200 AND p.status = 'ok'
-  AND p.fetch_id IN (SELECT fetch_id FROM feed_records)
+  AND p.fetch_id IN (SELECT fetch_id FROM feed_records) AND p.page_offset >= {start}
 """
 
 
@@ -129,3 +155,129 @@ SELECT state, district, market, first_commodity AS commodity, variety, first_gra
        min_price, max_price, modal_price, commodity_code, batch_id
 FROM ranked WHERE rn_last = 1
 """
+
+_K = "state, district, market, commodity_code, variety, arrival_date"
+
+def _marked_sql(batches_sql: str) -> str:
+    return f"""
+WITH batches AS ({batches_sql}),
+rows AS (
+  SELECT b.batch_id, b.page_offset, b.page_offset + t.rec_index AS pos, t.*
+  FROM ({TYPED_RECORDS_SQL}) t JOIN batches b USING (fetch_id)
+),
+marked AS (
+  SELECT *, CASE WHEN NOT key_invalid THEN
+      min(CASE WHEN NOT key_invalid THEN pos END) OVER (PARTITION BY fetch_id, {_K}) END AS kept_pos
+  FROM rows
+)
+SELECT *, coalesce(pos = kept_pos, false) AS kept FROM marked
+"""
+
+
+def _gated_sql(batches_sql: str) -> str:
+    return f"""
+WITH validity AS (
+  SELECT fetch_id, NOT bool_or(key_invalid OR (kept AND other_invalid)) AS valid
+  FROM ({_marked_sql(batches_sql)}) GROUP BY fetch_id
+),
+b AS (SELECT batches.*, coalesce(v.valid, true) AS valid
+      FROM ({batches_sql}) batches LEFT JOIN validity v USING (fetch_id))
+SELECT *, batch_id < coalesce(min(CASE WHEN NOT valid THEN batch_id END) OVER (), 9223372036854775807) AS applied
+FROM b
+"""
+
+
+# Typed records of current-pipeline batches with kept flags (first pos per key in a batch) (DuckDB).
+MARKED_BATCH_ROWS_SQL = _marked_sql(CURRENT_BATCHES_SQL)
+_GATED_SQL = _gated_sql(CURRENT_BATCHES_SQL)
+
+# dedup_first_in_page: the first record per key within each batch (DuckDB).
+FIRST_IN_PAGE_SQL = f"""
+SELECT fetch_id, pos, state, district, market, commodity, variety, grade, arrival_date,
+       min_price, max_price, modal_price, commodity_code
+FROM ({MARKED_BATCH_ROWS_SQL}) WHERE kept
+"""
+
+# duplicate_report: key-valid records repeating an earlier key of their batch (DuckDB).
+SKIPPED_DUPLICATES_SQL = f"""
+SELECT fetch_id, pos, state, market, commodity_code, arrival_date, kept_pos
+FROM ({MARKED_BATCH_ROWS_SQL}) WHERE NOT key_invalid AND NOT kept
+"""
+
+# attach_batch_id: kept records tagged with their batch id (DuckDB).
+BATCH_TAGS_SQL = f"""
+SELECT batch_id, fetch_id, pos, {_K} FROM ({MARKED_BATCH_ROWS_SQL}) WHERE kept
+"""
+
+
+
+# strict_page_gate: per batch, valid and applied (DuckDB).
+PAGE_GATE_SQL = f"SELECT fetch_id, page_offset, valid, applied FROM ({_GATED_SQL})"
+
+# batch_audit: one row per applied batch (DuckDB); run time fixed at 2025-04-01 UTC.
+BATCH_AUDIT_SQL = f"""
+WITH counts AS (
+  SELECT fetch_id, count(*) AS raw_records, count(*) FILTER (WHERE NOT key_invalid AND NOT kept) AS duplicate_records
+  FROM ({MARKED_BATCH_ROWS_SQL}) GROUP BY fetch_id
+)
+SELECT g.batch_id, g.pipeline_name, g.source_api, g.page_offset AS offset_start, g.limit_used,
+       c.raw_records, c.duplicate_records, c.raw_records - c.duplicate_records AS ingested_records,
+       TIMESTAMP '2025-04-01 00:00:00' AS ingested_at
+FROM ({_GATED_SQL}) g JOIN counts c USING (fetch_id) WHERE g.applied
+"""
+
+# run_progress: running total of ingested records per pipeline in batch order (DuckDB).
+RUN_PROGRESS_SQL = f"""
+SELECT pipeline_name, batch_id, ingested_records,
+       sum(ingested_records) OVER (PARTITION BY pipeline_name ORDER BY batch_id) AS cumulative_ingested
+FROM ({BATCH_AUDIT_SQL})
+"""
+
+
+def _fold_sql(rows: str) -> str:
+    return f"""
+WITH kept AS ({rows}),
+ranked AS (
+  SELECT *,
+    first_value(commodity) OVER k AS first_commodity,
+    first_value(grade) OVER k AS first_grade,
+    row_number() OVER (PARTITION BY {_K} ORDER BY batch_id DESC) AS rn_last
+  FROM kept
+  WINDOW k AS (PARTITION BY {_K} ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT state, district, market, first_commodity AS commodity, variety, first_grade AS grade, arrival_date,
+       min_price, max_price, modal_price, commodity_code, batch_id
+FROM ranked WHERE rn_last = 1
+"""
+
+
+def _strict_bronze_sql(batches_sql: str) -> str:
+    return _fold_sql(f"""
+SELECT m.* FROM ({_marked_sql(batches_sql)}) m
+WHERE m.kept AND m.fetch_id IN (SELECT fetch_id FROM ({_gated_sql(batches_sql)}) WHERE applied)
+""")
+
+
+# incremental_ingest: strict bronze of a first run over the current pipeline (DuckDB).
+STRICT_BRONZE_SQL = _strict_bronze_sql(CURRENT_BATCHES_SQL)
+# ingest_restart: strict bronze of a run resumed from the stored cursor into an empty bronze (DuckDB).
+RESUMED_BRONZE_SQL = _strict_bronze_sql(_batches_sql(
+    CURRENT_PIPELINE,
+    f"(SELECT coalesce(max(last_offset), 0) FROM ingest_cursors WHERE pipeline_name = '{CURRENT_PIPELINE}')"))
+
+# advance_offset: cursor table after a first strict run from offset 0 (DuckDB).
+ADVANCED_CURSORS_SQL = f"""
+WITH applied AS (SELECT * FROM ({_GATED_SQL}) WHERE applied),
+ends AS (SELECT fetch_id, max(pos) AS last_pos FROM ({MARKED_BATCH_ROWS_SQL}) GROUP BY fetch_id),
+run AS (
+  SELECT max(e.last_pos) + 1 AS next_offset, arg_min(a.total_records, a.batch_id) AS total_records
+  FROM applied a JOIN ends e USING (fetch_id)
+),
+stored AS (SELECT max(last_offset) AS last_offset FROM ingest_cursors WHERE pipeline_name = '{CURRENT_PIPELINE}')
+SELECT pipeline_name, last_offset, total_records, last_run_at FROM ingest_cursors
+WHERE pipeline_name <> '{CURRENT_PIPELINE}'
+UNION ALL
+SELECT '{CURRENT_PIPELINE}', CAST(coalesce(run.next_offset, stored.last_offset, 0) AS BIGINT),
+       CAST(run.total_records AS BIGINT), TIMESTAMP '2025-04-01 00:00:00'
+FROM run, stored
+"""

@@ -102,7 +102,10 @@ def run_strict_ingest(
     start = stored_offset(cursors, pipeline) if start_offset is None else start_offset
     first_batch_id = (audit.agg(F.max("batch_id")).first()[0] or 0) + 1
     run = strict_ingest(pages, records, run_ts, pipeline, start, first_batch_id)
+    # The typed pending records and the (small) gated batch table feed the bronze
+    # merge, the audit, the cursor and the rejection report; compute them once.
     run.marked.persist(StorageLevel.MEMORY_AND_DISK)
+    run.batches.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_bronze = upsert(bronze, run.bronze_changes, S.PRICE_KEY, S.PRICE_COLUMNS + ["batch_id"])
         new_audit = audit.unionByName(run.audit)
@@ -115,6 +118,7 @@ def run_strict_ingest(
         rejected = first_invalid_page(run)
     finally:
         run.marked.unpersist()
+        run.batches.unpersist()
     if rejected:
         log.warning("strict ingest stopped at page offset %s: %s", rejected["page_offset"], rejected["fields"])
     return IngestResult(store.read("bronze", S.BRONZE), store.read("audit", S.AUDIT),
@@ -195,6 +199,7 @@ def _log_row(run_id, started, finished, status, counts=None, error=None):
             c.get("dim_variety"), c.get("dim_date"), c.get("fact_prices"), error)
 
 
+
 def run_silver_load(
     spark: SparkSession,
     bronze: DataFrame,
@@ -205,55 +210,60 @@ def run_silver_load(
     """Load the star schema from bronze on top of the store's dimensions, fact and run log.
 
     Appends a RUNNING log row before loading and a SUCCESS or FAILED row after.
-    Dimensions are insert-only; the fact is upserted on its key. ``stored_dims``
-    seeds commodity or market dimensions for a store that has none yet.
+    Dimensions are insert-only; the fact is upserted on its key. All tables of a
+    load are written into one staged version and committed together; the fact is
+    resolved against the dimensions as written, so nothing is computed twice.
+    ``stored_dims`` seeds commodity or market dimensions for a store that has none.
+    Inserted and upserted row counts are observed while the tables are written.
     """
-    run_log = store.read("silver_load_log", S.SILVER_RUN_LOG)
-    run_id = (run_log.agg(F.max("run_id")).first()[0] or 0) + 1
+    log_table = store.read("silver_load_log", S.SILVER_RUN_LOG)
+    run_id = (log_table.agg(F.max("run_id")).first()[0] or 0) + 1
     started = datetime.now(timezone.utc)
-    store.publish({"silver_load_log": (run_log.unionByName(
-        spark.createDataFrame([_log_row(run_id, started, None, "RUNNING")], S.SILVER_RUN_LOG)), S.SILVER_RUN_LOG)})
+    _append_log(spark, store, _log_row(run_id, started, None, "RUNNING"))
     seeds = stored_dims or {}
 
     def stored(name, schema):
         return seeds[name] if name in seeds and not store.has(name) else store.read(name, schema)
 
+    observed = {n: Observation(n) for n in ["dim_commodity", "dim_market", "dim_variety", "dim_date", "fact_prices"]}
+
+    def counted(name, load):
+        inserted = load.inserted.observe(observed[name], F.count(F.lit(1)).alias("n"))
+        return stored(name, _SCHEMAS[name]).unionByName(inserted)
+
     try:
-        commodity = D.load_dim_commodity(stored("dim_commodity", S.DIM_COMMODITY), bronze)
-        market = D.load_dim_market(stored("dim_market", S.DIM_MARKET), bronze)
-        variety, _ = D.load_dim_variety(stored("dim_variety", S.DIM_VARIETY), bronze, commodity.table)
-        date = D.load_dim_date(stored("dim_date", S.DIM_DATE), bronze)
-        resolved = resolve_keys(bronze, commodity.table, market.table, variety.table, date.table)
+        stage = store.stage()
+        commodity = stage.write("dim_commodity", counted(
+            "dim_commodity", D.load_dim_commodity(stored("dim_commodity", S.DIM_COMMODITY), bronze)), S.DIM_COMMODITY)
+        market = stage.write("dim_market", counted(
+            "dim_market", D.load_dim_market(stored("dim_market", S.DIM_MARKET), bronze)), S.DIM_MARKET)
+        variety_load, _ = D.load_dim_variety(stored("dim_variety", S.DIM_VARIETY), bronze, commodity)
+        variety = stage.write("dim_variety", counted("dim_variety", variety_load), S.DIM_VARIETY)
+        date = stage.write("dim_date", counted(
+            "dim_date", D.load_dim_date(stored("dim_date", S.DIM_DATE), bronze)), S.DIM_DATE)
+        resolved = resolve_keys(bronze, commodity, market, variety, date)
         fact = load_fact(store.read("fact_prices", S.FACT_PRICES), resolved, run_ts)
-        upserted = Observation("fact_upserted")
-        fact_table = fact.kept.unionByName(fact.upserted.observe(upserted, F.count(F.lit(1)).alias("n")))
-        rejects = unresolved(resolved)
-        tables = {
-            "dim_commodity": (commodity.table, S.DIM_COMMODITY),
-            "dim_market": (market.table, S.DIM_MARKET),
-            "dim_variety": (variety.table, S.DIM_VARIETY),
-            "dim_date": (date.table, S.DIM_DATE),
-            "fact_prices": (fact_table, S.FACT_PRICES),
-            "fact_rejects": (rejects, S.FACT_REJECTS),
-        }
-        dim_names = ["dim_commodity", "dim_market", "dim_variety", "dim_date"]
-        before = {n: stored(n, tables[n][1]).count() for n in dim_names}
-        store.publish(tables)
-        counts = {n: store.read(n, tables[n][1]).count() - before[n] for n in dim_names}
-        counts["fact_prices"] = upserted.get["n"]
-        status, error = "SUCCESS", None
+        stage.write("fact_prices", fact.kept.unionByName(
+            fact.upserted.observe(observed["fact_prices"], F.count(F.lit(1)).alias("n"))), S.FACT_PRICES)
+        stage.write("fact_rejects", unresolved(resolved), S.FACT_REJECTS)
+        stage.commit()
+        counts = {n: o.get["n"] for n, o in observed.items()}
     except Exception as exc:
         # Record the failure in the run log, then let it propagate.
-        counts, status, error = {}, "FAILED", str(exc)[:2000]
-        finished = datetime.now(timezone.utc)
-        log_rows = spark.createDataFrame([_log_row(run_id, started, finished, status, counts, error)], S.SILVER_RUN_LOG)
-        store.publish({"silver_load_log": (store.read("silver_load_log", S.SILVER_RUN_LOG).unionByName(log_rows),
-                                           S.SILVER_RUN_LOG)})
+        _append_log(spark, store, _log_row(run_id, started, datetime.now(timezone.utc), "FAILED", {},
+                                           str(exc)[:2000]))
         raise
-    finished = datetime.now(timezone.utc)
-    log_rows = spark.createDataFrame([_log_row(run_id, started, finished, status, counts, error)], S.SILVER_RUN_LOG)
-    version = store.publish({"silver_load_log": (store.read("silver_load_log", S.SILVER_RUN_LOG).unionByName(log_rows),
-                                                 S.SILVER_RUN_LOG)})
-    dims = {n: store.read(n, tables[n][1]) for n in dim_names}
+    version = _append_log(spark, store, _log_row(run_id, started, datetime.now(timezone.utc), "SUCCESS", counts))
+    dims = {n: store.read(n, _SCHEMAS[n]) for n in ["dim_commodity", "dim_market", "dim_variety", "dim_date"]}
     return SilverResult(dims, store.read("fact_prices", S.FACT_PRICES), store.read("fact_rejects", S.FACT_REJECTS),
                         store.read("silver_load_log", S.SILVER_RUN_LOG), version)
+
+
+_SCHEMAS = {"dim_commodity": S.DIM_COMMODITY, "dim_market": S.DIM_MARKET, "dim_variety": S.DIM_VARIETY,
+            "dim_date": S.DIM_DATE, "fact_prices": S.FACT_PRICES}
+
+
+def _append_log(spark: SparkSession, store: TableStore, row: tuple) -> int:
+    log_table = store.read("silver_load_log", S.SILVER_RUN_LOG)
+    new = spark.createDataFrame([row], S.SILVER_RUN_LOG)
+    return store.publish({"silver_load_log": (log_table.unionByName(new), S.SILVER_RUN_LOG)})

@@ -89,8 +89,11 @@ class TableStore:
 
     def _commits(self) -> list[dict]:
         if self._entries is None:
-            log = read_table(self.spark, self.commit_log, _COMMITS)
-            self._entries = sorted((r.asDict() for r in log.collect()), key=lambda e: e["version"])
+            if path_exists(self.spark, self.commit_log):
+                log = self.spark.read.schema(_COMMITS).parquet(self.commit_log).collect()
+                self._entries = sorted((r.asDict() for r in log), key=lambda e: e["version"])
+            else:
+                self._entries = []
         return self._entries
 
     def version(self) -> int:
@@ -109,15 +112,44 @@ class TableStore:
                 return self.spark.read.schema(schema).parquet(f"{entry['folder']}/{name}")
         return self.spark.createDataFrame([], schema)
 
+    def stage(self) -> "StagedVersion":
+        """Start a new version: tables written to it stay invisible until :meth:`StagedVersion.commit`."""
+        return StagedVersion(self)
+
     def publish(self, tables: dict[str, tuple[DataFrame, T.StructType]]) -> int:
         """Write every table into a new version folder, then commit them in one appended log row."""
-        version = self.version() + 1
-        folder = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        staged = self.stage()
         for name, (df, schema) in tables.items():
-            write_table(df, f"{folder}/{name}", schema)
+            staged.write(name, df, schema)
+        return staged.commit()
+
+    def _commit(self, version: int, folder: str, tables: list[str]) -> int:
+        if version != self.version() + 1:
+            raise RuntimeError(f"{self.root} moved to version {self.version()} while version {version} was staged")
         entry = {"version": version, "folder": folder, "tables": sorted(tables),
                  "committed_at": datetime.now(timezone.utc)}
         row = [(entry["version"], entry["folder"], entry["tables"], entry["committed_at"])]
         self.spark.createDataFrame(row, _COMMITS).coalesce(1).write.mode("append").parquet(self.commit_log)
         self._commits().append(entry)
         return version
+
+
+class StagedVersion:
+    """Tables of one version being written; later steps can read them back before the commit."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.version = store.version() + 1
+        self.folder = f"{store.root}/v{self.version:08d}-{uuid.uuid4().hex[:12]}"
+        self.tables: list[str] = []
+
+    def write(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
+        """Write one table of this version and return it read back from storage."""
+        path = f"{self.folder}/{name}"
+        write_table(df, path, schema)
+        self.tables.append(name)
+        return self.store.spark.read.schema(schema).parquet(path)
+
+    def commit(self) -> int:
+        """Make every table of this version visible at once."""
+        return self.store._commit(self.version, self.folder, self.tables)

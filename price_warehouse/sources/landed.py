@@ -111,3 +111,23 @@ def page_explode(pages: DataFrame, records: DataFrame, pipeline: str | None = No
         "total",
         "record",
     )
+
+
+_TRIM_TOTAL = "regexp_replace(p.total, '^\\s+|\\s+$', '', 'g')"
+
+# page_explode: one row per distinct record of a successful fetch (DuckDB).
+EXPLODED_PAGES_SQL = f"""
+SELECT r.fetch_id, p.pipeline_name, p.page_offset, p.page_offset + r.rec_index AS pos,
+       CASE WHEN regexp_full_match({_TRIM_TOTAL}, '[+-]?\\d+') THEN TRY_CAST({_TRIM_TOTAL} AS BIGINT) END AS total,
+       r.record
+FROM (SELECT DISTINCT fetch_id, rec_index, record FROM feed_records) r
+JOIN feed_pages p USING (fetch_id)
+WHERE p.http_status = 200 AND p.status = 'ok'
+"""
+
+# resume_from_offset: delivered records at or beyond each pipeline's saved offset (DuckDB).
+RESUME_POSITIONS_SQL = f"""
+SELECT e.pipeline_name, e.fetch_id, e.page_offset, e.pos, coalesce(c.last_offset, 0) AS start_offset
+FROM ({EXPLODED_PAGES_SQL}) e LEFT JOIN ingest_cursors c USING (pipeline_name)
+WHERE e.page_offset >= coalesce(c.last_offset, 0)
+"""
