@@ -29,7 +29,7 @@ from price_warehouse.operators.records import column_violations, parse_landed
 from price_warehouse.plans import bronze as B
 from price_warehouse.plans import jobs as J
 from price_warehouse.plans.legacy import lenient_rows, restamp_merge, stamp
-from price_warehouse.plans.tables import TableStore, new_location, read_table, write_table
+from price_warehouse.plans.tables import TableStore, empty_table, new_location, read_table, write_table
 from price_warehouse.sources import landed as L
 
 # Run time of the catalog jobs, passed in so their output is reproducible.
@@ -45,11 +45,14 @@ def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return L.read_feed_pages(spark, data_dir), L.read_feed_records(spark, data_dir)
 
 
-def _landed(pages: DataFrame, records: DataFrame, lenient: bool = False) -> DataFrame:
+RAW_FIELDS = [f"raw_{c}" for c in S.RECORD_COLUMNS]
+
+
+def _landed(pages: DataFrame, records: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
     """Parsed records of successful fetches (all pipelines) with pipeline_name, page_offset and pos."""
     fetches = L.successful_fetches(pages).select(
         "fetch_id", "pipeline_name", "page_offset", F.col("total_records").alias("total"))
-    return (parse_landed(records, lenient).join(fetches, "fetch_id", "inner")
+    return (parse_landed(records, extra=extra).join(fetches, "fetch_id", "inner")
             .withColumn("pos", F.col("page_offset") + F.col("rec_index")))
 
 
@@ -63,7 +66,7 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return empty_table(spark, schema)
 
 
 # ---------------------------------------------------------------- sources and typing
@@ -77,7 +80,8 @@ def page_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven API fields of each delivered record as snake-case strings, and missing fields."""
     pages, records = _feed(spark, data_dir)
-    return _landed(pages, records).select("fetch_id", "pos", *_raw_named(), "missing_fields")
+    return _landed(pages, records, RAW_FIELDS + ["missing_fields"]).select(
+        "fetch_id", "pos", *_raw_named(), "missing_fields")
 
 
 def type_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +188,7 @@ def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered records breaking the bronze column rules (required, length, overflow)."""
     pages, records = _feed(spark, data_dir)
-    return column_violations(_landed(pages, records), ["fetch_id", "pos"])
+    return column_violations(_landed(pages, records, RAW_FIELDS), ["fetch_id", "pos"])
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -539,7 +543,7 @@ def legacy_current_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed position fetched by both pipelines: how the legacy and current typing compare."""
     pages, records = _feed(spark, data_dir)
     cur = Q.one_per_position(
-        _landed(pages, records).where(F.col("pipeline_name") == S.CURRENT_PIPELINE)
+        _landed(pages, records, ["record"]).where(F.col("pipeline_name") == S.CURRENT_PIPELINE)
         .select("fetch_id", "pos", "record", *S.RECORD_COLUMNS, "invalid_fields"))
     old = lenient_rows(pages, records)
     c = cur.select("pos", F.col("record").alias("current_record"), F.col("invalid_fields").alias("current_invalid"),
@@ -557,3 +561,29 @@ def legacy_current_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("pos", status.alias("status"), "current_invalid", "legacy_rejects",
                        F.col("current_values.modal_price").alias("current_modal_price"),
                        F.col("legacy_values.modal_price").alias("legacy_modal_price"))
+
+
+# ---------------------------------------------------------------- streams and sources
+
+def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict ingest as a stream over the landed pages; returns bronze after all landed rows."""
+    from price_warehouse.streaming.ingest_stream import start_ingest_stream
+
+    location = new_location(spark, "ingest-stream")
+    store = TableStore(spark, f"{location}/store")
+    query = start_ingest_stream(spark, L.table_path(data_dir, "feed_pages"), L.table_path(data_dir, "feed_records"),
+                                store, f"{location}/checkpoint", RUN_TS)
+    query.awaitTermination()
+    return TableStore(spark, f"{location}/store").read("bronze", S.BRONZE)
+
+
+def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records of both pipelines, routed by a stream as records land."""
+    from price_warehouse.streaming.quarantine import start_quarantine_stream
+
+    location = new_location(spark, "quarantine-stream")
+    store = TableStore(spark, f"{location}/store")
+    query = start_quarantine_stream(spark, L.table_path(data_dir, "feed_pages"),
+                                    L.table_path(data_dir, "feed_records"), store, f"{location}/checkpoint")
+    query.awaitTermination()
+    return TableStore(spark, f"{location}/store").read("quarantine", S.QUARANTINE)

@@ -32,15 +32,15 @@ def pending_records(records: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def number_batches(
     fetches: DataFrame,
-    parsed: DataFrame,
+    records: DataFrame,
     first_batch_id: int = 1,
 ) -> DataFrame:
-    """Fetches that delivered records (present in ``parsed``), numbered 1, 2, ... by (page_offset, fetch_id).
+    """Fetches that delivered records (present in ``records``), numbered 1, 2, ... by (page_offset, fetch_id).
 
     Columns: batch_id, fetch_id, pipeline_name, source_api, page_offset, limit_used,
     total (bigint), fetched_at.
     """
-    has_records = parsed.select("fetch_id").distinct()
+    has_records = records.select("fetch_id").distinct()
     fetches = (fetches.join(has_records, "fetch_id", "left_semi")
                .withColumn("_blk", F.floor(F.col("page_offset") / F.lit(POSITIONS_PER_BLOCK))))
     numbered = numbered_in_order(fetches, ["_blk", "page_offset", "fetch_id"], "batch_id")
@@ -48,7 +48,7 @@ def number_batches(
         (F.col("batch_id") + F.lit(first_batch_id - 1)).alias("batch_id"),
         "fetch_id",
         "pipeline_name",
-        redact_url(F.col("request_url")).alias("source_api"),
+        redact_url("request_url").alias("source_api"),
         "page_offset",
         "limit_used",
         F.col("total_records").alias("total"),

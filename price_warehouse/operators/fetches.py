@@ -16,7 +16,7 @@ from price_warehouse.sources.landed import fetch_record_counts, is_successful
 def redacted_fetches(pages: DataFrame) -> DataFrame:
     """Every fetch with its request URL cut before the query string (which carries the API key)."""
     return pages.select("fetch_id", "pipeline_name", "page_offset", "limit_used",
-                        redact_url(F.col("request_url")).alias("source_api"))
+                        redact_url("request_url").alias("source_api"))
 
 
 def fetch_outcomes(pages: DataFrame, records: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def delivery_sizes(pages: DataFrame, records: DataFrame) -> DataFrame:
     return (pages.where(is_successful(pages)).join(counts, "fetch_id", "inner")
             .select("fetch_id", "pipeline_name", "page_offset", "limit_used",
                     F.col("n_records").cast("int").alias("records"),
-                    trimmed_bigint(F.col("total")).alias("total")))
+                    trimmed_bigint("total").alias("total")))
 
 
 def replayed(deliveries: DataFrame) -> DataFrame:

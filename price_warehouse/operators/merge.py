@@ -20,21 +20,29 @@ def fold_pages(
     update_cols: list[str],
     batch_col: str = "batch_id",
     pos_col: str = "pos",
+    valid: Column | None = None,
 ) -> DataFrame:
     """Apply page revisions in order as one aggregation: first record wins inside a page, last page wins.
 
     ``insert_cols`` keep the value of the first record of the first batch holding
     the key; ``update_cols`` take the value of the first record of the last batch,
-    NULLs included. Exact copies of a record tie and carry equal values.
+    NULLs included. Exact copies of a record tie and carry equal values. Rows where
+    ``valid`` is false take no part (their ordering is NULL, which ``min_by`` and
+    ``max_by`` skip), and keys with no valid row are dropped after the aggregate.
     """
     first_order = F.struct(F.col(batch_col), F.col(pos_col))
     last_order = F.struct(F.col(batch_col), -F.col(pos_col))
+    if valid is not None:
+        first_order = F.when(valid, first_order)
+        last_order = F.when(valid, last_order)
     folded = rows.groupBy(*key).agg(
         F.min_by(F.struct(*insert_cols), first_order).alias("_first"),
         F.max_by(F.struct(*update_cols), last_order).alias("_last"),
         F.min(first_order).alias("_first_order"),
         F.max(last_order).alias("_last_order"),
     )
+    if valid is not None:
+        folded = folded.where(F.col("_first_order").isNotNull())
     return folded.select(
         *key,
         *[F.col(f"_first.{c}").alias(c) for c in insert_cols],

@@ -9,54 +9,54 @@ once per record; a failed field becomes NULL and its name is listed in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from price_warehouse.functions import (
-    bare_number_text,
-    day_first_date,
-    has_bare_float,
-    int_code,
-    price_decimal,
-    price_overflows,
-    strip_ws,
+    bare_number_text_sql,
+    day_first_date_sql,
+    int_code_sql,
+    price_decimal_sql,
+    price_overflows_sql,
+    strip_ws_sql,
 )
+from price_warehouse.functions.parsing import BARE_FLOAT
 from price_warehouse.schemas import API_FIELDS, KEY_FIELDS, MAX_TEXT_LENGTH, PRICE_COLUMNS, RECORD_COLUMNS
 
-_RECORD_MAP = T.MapType(T.StringType(), T.StringType())
+_RECORD_MAP = "map<string,string>"
 _REQUIRED_TEXT = ["state", "district", "market", "variety"]
 _OPTIONAL_TEXT = ["commodity", "grade"]
 _PARSED = ["arrival_date", "commodity_code"] + PRICE_COLUMNS
 RAW = [f"raw_{c}" for c in RECORD_COLUMNS]
 
 
+def _array_of_present(items: list[tuple[str, str]]) -> str:
+    """``array_compact(array(...))`` of the names whose condition holds, in the given order."""
+    return "array_compact(array(" + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for cond, name in items) + "))"
+
+
 def rename_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     """Read the eleven API fields by exact name into ``raw_<column>`` strings.
 
     A JSON string gives its value unchanged, a bare number its literal text, a JSON
     null or a missing field NULL. Adds ``missing_fields`` (absent API names in field
-    order) and ``present_<column>`` flags. Extra fields are ignored.
+    order) and ``present_<column>`` flags. Extra fields are ignored. The JSON is
+    parsed once, into a map with an explicit type (a map, unlike a struct, tells a
+    missing field from a JSON null).
     """
-    parsed = records.select(
-        *keep,
-        F.from_json("record", _RECORD_MAP).alias("_fields"),
-        has_bare_float(F.col("record")).alias("_bare"),
-    )
-    literals = parsed.select(
+    parsed = records.selectExpr(*keep, f"from_json(record, '{_RECORD_MAP}') AS _fields",
+                                f"record RLIKE {BARE_FLOAT} AS _bare")
+    literals = parsed.selectExpr(
         *keep, "_fields",
-        *[F.when(F.col("_bare"), bare_number_text(F.col("record"), api)).alias(f"_lit_{col}")
-          for api, col in API_FIELDS],
+        *[f"CASE WHEN _bare THEN {bare_number_text_sql('record', api)} END AS _lit_{col}" for api, col in API_FIELDS],
     )
-    present = {col: F.coalesce(F.map_contains_key(F.col("_fields"), F.lit(api)), F.lit(False))
-               for api, col in API_FIELDS}
-    return literals.select(
+    present = {col: f"coalesce(map_contains_key(_fields, '{api}'), false)" for api, col in API_FIELDS}
+    return literals.selectExpr(
         *keep,
-        *[F.when(F.col(f"_lit_{col}") != "", F.col(f"_lit_{col}"))
-          .otherwise(F.col("_fields")[api]).alias(f"raw_{col}") for api, col in API_FIELDS],
-        *[present[col].alias(f"present_{col}") for _, col in API_FIELDS],
-        F.array_compact(F.array(*[F.when(~present[col], F.lit(api)) for api, col in API_FIELDS]))
-        .alias("missing_fields"),
+        *[f"CASE WHEN _lit_{col} != '' THEN _lit_{col} ELSE _fields['{api}'] END AS raw_{col}"
+          for api, col in API_FIELDS],
+        *[f"{present[col]} AS present_{col}" for _, col in API_FIELDS],
+        _array_of_present([(f"NOT {present[col]}", api) for api, col in API_FIELDS]) + " AS missing_fields",
     )
 
 
@@ -68,67 +68,80 @@ def type_fields(named: DataFrame, keep: list[str], lenient: bool = False) -> Dat
     at most 100 characters; a price may be JSON null but not missing or empty.
     ``lenient`` makes missing or empty prices and missing commodity or grade NULL
     instead of invalid. Adds ``invalid_fields`` (column order), ``key_invalid`` and
-    ``other_invalid``.
+    ``other_invalid``. Each stage evaluates every expensive expression once.
     """
     carry = keep + RAW + [f"present_{c}" for c in RECORD_COLUMNS]
-    trimmed = named.select(*carry, *[strip_ws(F.col(f"raw_{c}")).alias(f"_t_{c}") for c in _PARSED])
-    parsed = trimmed.select(
+    trimmed = named.selectExpr(*carry, *[f"{strip_ws_sql(f'raw_{c}')} AS _t_{c}" for c in _PARSED])
+    parsed = trimmed.selectExpr(
         *carry, *[f"_t_{c}" for c in _PARSED],
-        day_first_date(F.col("_t_arrival_date")).alias("_p_arrival_date"),
-        int_code(F.col("_t_commodity_code")).alias("_p_commodity_code"),
-        *[price_decimal(F.col(f"_t_{c}")).alias(f"_p_{c}") for c in PRICE_COLUMNS],
+        f"{day_first_date_sql('_t_arrival_date')} AS _p_arrival_date",
+        f"{int_code_sql('_t_commodity_code')} AS _p_commodity_code",
+        *[f"{price_decimal_sql(f'_t_{c}')} AS _p_{c}" for c in PRICE_COLUMNS],
     )
-    valid = {}
-    value = {}
+    valid, value = {}, {}
     for c in RECORD_COLUMNS:
-        raw, present = F.col(f"raw_{c}"), F.col(f"present_{c}")
+        raw, present = f"raw_{c}", f"present_{c}"
         if c in _REQUIRED_TEXT:
-            valid[c] = present & raw.isNotNull() & (F.char_length(raw) <= MAX_TEXT_LENGTH)
+            valid[c] = f"{present} AND {raw} IS NOT NULL AND char_length({raw}) <= {MAX_TEXT_LENGTH}"
             value[c] = raw
         elif c in _OPTIONAL_TEXT:
-            fits = raw.isNull() | (F.char_length(raw) <= MAX_TEXT_LENGTH)
-            valid[c] = fits if lenient else present & fits
+            fits = f"({raw} IS NULL OR char_length({raw}) <= {MAX_TEXT_LENGTH})"
+            valid[c] = fits if lenient else f"{present} AND {fits}"
             value[c] = raw
         elif c in PRICE_COLUMNS:
-            p = F.col(f"_p_{c}")
             if lenient:
-                blank = ~present | raw.isNull() | (F.col(f"_t_{c}") == "")
-                valid[c] = blank | p.isNotNull()
-                value[c] = p
+                valid[c] = f"NOT {present} OR {raw} IS NULL OR _t_{c} = '' OR _p_{c} IS NOT NULL"
             else:
-                valid[c] = present & (raw.isNull() | p.isNotNull())
-                value[c] = p
+                valid[c] = f"{present} AND ({raw} IS NULL OR _p_{c} IS NOT NULL)"
+            value[c] = f"_p_{c}"
         else:
-            valid[c] = F.col(f"_p_{c}").isNotNull()
-            value[c] = F.col(f"_p_{c}")
-    flagged = parsed.select(
+            valid[c] = f"_p_{c} IS NOT NULL"
+            value[c] = f"_p_{c}"
+    flagged = parsed.selectExpr(
         *carry,
-        *[value[c].alias(f"_v_{c}") for c in RECORD_COLUMNS],
-        *[(~F.coalesce(valid[c], F.lit(False))).alias(f"_bad_{c}") for c in RECORD_COLUMNS],
+        *[f"{value[c]} AS _v_{c}" for c in RECORD_COLUMNS],
+        *[f"NOT coalesce({valid[c]}, false) AS _bad_{c}" for c in RECORD_COLUMNS],
     )
-    return flagged.select(
+    return flagged.selectExpr(
         *keep,
-        *[F.when(~F.col(f"_bad_{c}"), F.col(f"_v_{c}")).alias(c) for c in RECORD_COLUMNS],
-        F.array_compact(F.array(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in RECORD_COLUMNS]))
-        .alias("invalid_fields"),
-        F.greatest(*[F.col(f"_bad_{c}") for c in KEY_FIELDS]).alias("key_invalid"),
-        F.greatest(*[F.col(f"_bad_{c}") for c in RECORD_COLUMNS if c not in KEY_FIELDS]).alias("other_invalid"),
+        *[f"CASE WHEN NOT _bad_{c} THEN _v_{c} END AS {c}" for c in RECORD_COLUMNS],
+        _array_of_present([(f"_bad_{c}", c) for c in RECORD_COLUMNS]) + " AS invalid_fields",
+        "(" + " OR ".join(f"_bad_{c}" for c in KEY_FIELDS) + ") AS key_invalid",
+        "(" + " OR ".join(f"_bad_{c}" for c in RECORD_COLUMNS if c not in KEY_FIELDS) + ") AS other_invalid",
         *RAW,
     )
 
 
-def parse_landed(records: DataFrame, lenient: bool = False) -> DataFrame:
-    """Name and type every landed record, then keep one row per (fetch_id, rec_index).
+TYPED_COLUMNS = ["fetch_id", "rec_index", *RECORD_COLUMNS, "invalid_fields", "key_invalid", "other_invalid"]
+
+
+def parse_landed(records: DataFrame, lenient: bool = False, extra: list[str] | tuple = ()) -> DataFrame:
+    """Keep one row per (fetch_id, rec_index), then name and type every record.
 
-    Typing before the de-duplication means the optimizer cannot push later filters
-    on typed columns below the aggregate and re-evaluate the typing inside them.
-    Columns: fetch_id, rec_index, record, missing_fields, the record columns,
-    invalid_fields, key_invalid, other_invalid and the raw strings ``raw_<column>``.
+    Rows repeated in the landing are whole-row copies, so a plain ``distinct`` (a
+    hash aggregate without buffers, combined map-side) removes them before any
+    parsing. The result is fenced (see :func:`predicate_fence`), so filters on
+    typed columns run on the typed rows instead of re-evaluating the typing.
+    Columns: fetch_id, rec_index, the record columns, invalid_fields, key_invalid,
+    other_invalid, plus any of ``extra``: record, missing_fields and the raw strings
+    ``raw_<column>`` (the fence would otherwise keep unused columns alive).
     """
     keep = ["fetch_id", "rec_index", "record"]
-    named = rename_fields(records, keep)
+    named = rename_fields(records.select(*keep).distinct(), keep)
     typed = type_fields(named, keep + ["missing_fields"], lenient=lenient)
-    return typed.dropDuplicates(["fetch_id", "rec_index"])
+    return predicate_fence(typed.select(*TYPED_COLUMNS, *extra))
+
+
+def predicate_fence(df: DataFrame) -> DataFrame:
+    """Return ``df`` unchanged, but stop filters above it from being pushed into its projections.
+
+    Catalyst pushes a filter below a projection by substituting each referenced
+    column with its defining expression. For the typing projection that inlines the
+    JSON parse and every trim and cast into the filter, many times over. A generator
+    is a boundary for predicates on its output, so the rows are passed through a
+    one-element ``inline``; it is evaluated inside the same code-generated stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def column_violations(named: DataFrame, keep: list[str]) -> DataFrame:
@@ -138,14 +151,11 @@ def column_violations(named: DataFrame, keep: list[str]) -> DataFrame:
     '<column>:overflow' entries, each group in its column order; rows without any
     violation are dropped.
     """
-    rules = []
-    for c in KEY_FIELDS:
-        rules.append(F.when(F.col(f"raw_{c}").isNull(), F.lit(f"{c}:null")))
-    for c in ["state", "district", "market", "commodity", "variety", "grade"]:
-        rules.append(F.when(F.char_length(F.col(f"raw_{c}")) > MAX_TEXT_LENGTH, F.lit(f"{c}:length")))
-    for c in PRICE_COLUMNS:
-        rules.append(F.when(F.coalesce(price_overflows(F.col(f"raw_{c}")), F.lit(False)), F.lit(f"{c}:overflow")))
-    return (named.select(*keep, F.array_compact(F.array(*rules)).alias("violations"))
+    rules = [(f"raw_{c} IS NULL", f"{c}:null") for c in KEY_FIELDS]
+    rules += [(f"char_length(raw_{c}) > {MAX_TEXT_LENGTH}", f"{c}:length")
+              for c in ["state", "district", "market", "commodity", "variety", "grade"]]
+    rules += [(f"coalesce({price_overflows_sql(f'raw_{c}')}, false)", f"{c}:overflow") for c in PRICE_COLUMNS]
+    return (named.selectExpr(*keep, _array_of_present(rules) + " AS violations")
             .where(F.size("violations") > 0))
 
 
@@ -249,3 +259,8 @@ SELECT fetch_id, pos, violations FROM (
   SELECT fetch_id, pos, {_violation_sql()} AS violations FROM ({LANDED_RECORDS_SQL})
 ) WHERE len(violations) > 0
 """
+
+# quarantine_stream: every delivered record of a successful fetch that fails typing (DuckDB).
+QUARANTINED_RECORDS_SQL = f"""
+SELECT pipeline_name, fetch_id, pos, record, invalid_fields FROM ({LANDED_RECORDS_SQL}) WHERE len(invalid_fields) > 0
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from price_warehouse.operators.batches import (
@@ -25,21 +25,20 @@ from price_warehouse.operators.records import TYPED_RECORDS_SQL, parse_landed
 from price_warehouse.schemas import AUDIT, BRONZE_COLUMNS, CURRENT_PIPELINE, PRICE_COLUMNS, PRICE_KEY
 
 
-def fold_to_bronze(rows: DataFrame) -> DataFrame:
-    """Fold key-valid rows of ordered batches into one bronze row per key.
+def fold_to_bronze(rows: DataFrame, valid: Column | None = None) -> DataFrame:
+    """Fold rows of ordered batches into one bronze row per key (only ``valid`` rows count).
 
     Commodity and grade keep their first-inserted values; the three prices and
     batch_id come from the first record of the last batch holding the key.
     """
-    folded = fold_pages(rows, PRICE_KEY, ["commodity", "grade"], PRICE_COLUMNS + ["batch_id"])
+    folded = fold_pages(rows, PRICE_KEY, ["commodity", "grade"], PRICE_COLUMNS + ["batch_id"], valid=valid)
     return folded.select(*BRONZE_COLUMNS)
 
 
 def current_prices(pages: DataFrame, records: DataFrame, pipeline: str = CURRENT_PIPELINE) -> DataFrame:
     """Current price per key over every batch: invalid records dropped, first wins in a page, last page wins."""
     batches, typed = pipeline_batches(pages, records, pipeline)
-    valid = typed.where(F.size("invalid_fields") == 0)
-    return fold_to_bronze(valid)
+    return fold_to_bronze(typed, valid=F.size("invalid_fields") == 0)
 
 
 def pipeline_batches(
@@ -55,9 +54,9 @@ def pipeline_batches(
     parsing, so an incremental run types only the pages it may apply.
     """
     fetches = pending_fetches(pages, pipeline, start_offset)
-    parsed = parse_landed(pending_records(records, fetches))
-    batches = number_batches(fetches, parsed, first_batch_id)
-    return batches, batch_records(parsed, batches)
+    pending = pending_records(records, fetches)
+    batches = number_batches(fetches, pending, first_batch_id)
+    return batches, batch_records(parse_landed(pending), batches)
 
 
 @dataclass
@@ -87,6 +86,15 @@ def strict_ingest(
     batches, typed = pipeline_batches(pages, records, pipeline, start_offset, first_batch_id)
     marked = mark_kept(typed)
     gated = gate_batches(batches, batch_validity(marked))
+    return apply_gate(gated, marked, run_ts)
+
+
+def apply_gate(gated: DataFrame, marked: DataFrame, run_ts: datetime) -> StrictIngest:
+    """Fold the records of applied batches and audit them, given gated batches and marked records.
+
+    Split from :func:`strict_ingest` so a job can first materialise ``gated`` and
+    ``marked`` (cutting their lineage) and build the rest on the stored result.
+    """
     applied_ids = gated.where("applied").select("fetch_id")
     applied_rows = marked.join(applied_ids, "fetch_id", "left_semi").where(~F.col("key_invalid"))
     changes = fold_to_bronze(applied_rows)

@@ -8,6 +8,7 @@ read back from storage (which also cuts the lineage of the run).
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -19,9 +20,10 @@ from price_warehouse import schemas as S
 from price_warehouse.operators import dimensions as D
 from price_warehouse.operators.facts import load_fact, resolve_keys, unresolved
 from price_warehouse.operators.merge import upsert
-from price_warehouse.plans.bronze import StrictIngest, strict_ingest
+from price_warehouse.operators.batches import batch_validity, gate_batches, mark_kept
+from price_warehouse.plans.bronze import StrictIngest, apply_gate, pipeline_batches
 from price_warehouse.plans.legacy import lenient_rows, restamp_merge, stamp
-from price_warehouse.plans.tables import TableStore
+from price_warehouse.plans.tables import TableStore, empty_table, ensure_checkpoint_dir, rows_frame
 
 log = logging.getLogger(__name__)
 
@@ -87,38 +89,47 @@ def run_strict_ingest(
     pipeline: str = S.CURRENT_PIPELINE,
     start_offset: int | None = None,
     initial_cursors: DataFrame | None = None,
+    reset: bool = False,
+    extra_tables: Callable[[StrictIngest, dict | None], dict] | None = None,
 ) -> IngestResult:
     """Apply every pending batch of ``pipeline`` to the store's bronze, audit and cursor.
 
     Resumes from the stored cursor (``start_offset`` overrides it), numbers batches
     after the last audited one, gates at the first invalid page and publishes the
     three tables together. The first invalid page is reported in the result.
+    ``reset`` starts from an empty bronze and audit; ``extra_tables`` returns more
+    tables (given the run and its first invalid page) to publish in the same version.
     """
     bronze = store.read("bronze", S.BRONZE)
     audit = store.read("audit", S.AUDIT)
     cursors = store.read("ingest_cursors", S.INGEST_CURSORS)
     if store.version() == 0 and initial_cursors is not None:
         cursors = initial_cursors
+    if reset:
+        bronze, audit = empty_table(spark, S.BRONZE), empty_table(spark, S.AUDIT)
     start = stored_offset(cursors, pipeline) if start_offset is None else start_offset
     first_batch_id = (audit.agg(F.max("batch_id")).first()[0] or 0) + 1
-    run = strict_ingest(pages, records, run_ts, pipeline, start, first_batch_id)
+    batches, typed = pipeline_batches(pages, records, pipeline, start, first_batch_id)
     # The typed pending records and the (small) gated batch table feed the bronze
-    # merge, the audit, the cursor and the rejection report; compute them once.
-    run.marked.persist(StorageLevel.MEMORY_AND_DISK)
-    run.batches.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        new_bronze = upsert(bronze, run.bronze_changes, S.PRICE_KEY, S.PRICE_COLUMNS + ["batch_id"])
-        new_audit = audit.unionByName(run.audit)
-        new_cursors = advanced_cursors(cursors, run, pipeline, run_ts)
-        version = store.publish({
-            "bronze": (new_bronze, S.BRONZE),
-            "audit": (new_audit, S.AUDIT),
-            "ingest_cursors": (new_cursors, S.INGEST_CURSORS),
-        })
-        rejected = first_invalid_page(run)
-    finally:
-        run.marked.unpersist()
-        run.batches.unpersist()
+    # merge, the audit, the cursor and the rejection report. Checkpointing them to
+    # the shared checkpoint folder computes them once, keeps later plans short and
+    # lets a lost executor's work be re-read instead of recomputed from the feed.
+    ensure_checkpoint_dir(spark)
+    marked = mark_kept(typed).checkpoint()
+    gated = gate_batches(batches, batch_validity(marked)).checkpoint()
+    run = apply_gate(gated, marked, run_ts)
+    new_bronze = upsert(bronze, run.bronze_changes, S.PRICE_KEY, S.PRICE_COLUMNS + ["batch_id"])
+    new_audit = audit.unionByName(run.audit)
+    new_cursors = advanced_cursors(cursors, run, pipeline, run_ts)
+    rejected = first_invalid_page(run)
+    tables = {
+        "bronze": (new_bronze, S.BRONZE),
+        "audit": (new_audit, S.AUDIT),
+        "ingest_cursors": (new_cursors, S.INGEST_CURSORS),
+    }
+    if extra_tables is not None:
+        tables.update(extra_tables(run, rejected))
+    version = store.publish(tables)
     if rejected:
         log.warning("strict ingest stopped at page offset %s: %s", rejected["page_offset"], rejected["fields"])
     return IngestResult(store.read("bronze", S.BRONZE), store.read("audit", S.AUDIT),
@@ -169,7 +180,7 @@ def run_legacy_ingest(
         changes = restamp_merge(stamp(rows.where("accepted"), run_ts))
         merged = upsert(table, changes, S.LEGACY_KEY, S.PRICE_COLUMNS + ["_ingested_datetime"])
         next_offset = rows.agg(F.max("pos")).first()[0]
-        run_row = spark.createDataFrame(
+        run_row = rows_frame(spark, 
             [(pipeline, (next_offset + 1) if next_offset is not None else start, None, run_ts)], S.INGEST_CURSORS)
         new_cursors = cursors.where(F.col("pipeline_name") != pipeline).unionByName(run_row)
         old_quarantine = store.read("quarantine", S.QUARANTINE)
@@ -265,5 +276,5 @@ _SCHEMAS = {"dim_commodity": S.DIM_COMMODITY, "dim_market": S.DIM_MARKET, "dim_v
 
 def _append_log(spark: SparkSession, store: TableStore, row: tuple) -> int:
     log_table = store.read("silver_load_log", S.SILVER_RUN_LOG)
-    new = spark.createDataFrame([row], S.SILVER_RUN_LOG)
+    new = rows_frame(spark, [row], S.SILVER_RUN_LOG)
     return store.publish({"silver_load_log": (log_table.unionByName(new), S.SILVER_RUN_LOG)})

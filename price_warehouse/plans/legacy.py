@@ -22,8 +22,8 @@ def lenient_rows(pages: DataFrame, records: DataFrame, pipeline: str = LEGACY_PI
     still invalid quarantines the record (accepted = false) instead of failing its page.
     """
     fetches = successful_fetches(pages, pipeline).select(
-        "fetch_id", "page_offset", redact_url(F.col("request_url")).alias("source_api"))
-    typed = parse_landed(records, lenient=True).join(fetches, "fetch_id", "inner").withColumn(
+        "fetch_id", "page_offset", redact_url("request_url").alias("source_api"))
+    typed = parse_landed(records, lenient=True, extra=["record"]).join(fetches, "fetch_id", "inner").withColumn(
         "pos", F.col("page_offset") + F.col("rec_index"))
     rows = one_per_position(typed.select("fetch_id", "pos", "page_offset", "source_api", "record",
                                          *RECORD_COLUMNS, "invalid_fields"))

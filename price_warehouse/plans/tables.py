@@ -26,6 +26,7 @@ _COMMITS = T.StructType([
     T.StructField("folder", T.StringType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("appends", T.ArrayType(T.StringType())),
 ])
 
 
@@ -49,6 +50,19 @@ def warehouse_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir or spark.price_warehouse.dir to a shared folder")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; in local mode one is created when none is set."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    warehouse_dir(spark)
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        spark.sparkContext.setCheckpointDir(warehouse_dir(spark).rstrip("/") + "/_checkpoints")
+        current = spark.sparkContext.getCheckpointDir()
+    return current
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the warehouse for one job run."""
     return f"{warehouse_dir(spark).rstrip('/')}/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -61,10 +75,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder."""
+    jvm = getattr(spark, "_jvm", None) or spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A DataFrame with no rows and the given schema, built without a Python-side dataset."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def rows_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few literal rows as a DataFrame (planned in the JVM; no Python workers are started)."""
+    frames = [spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+              for row in rows]
+    if not frames:
+        return empty_table(spark, schema)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with its declared schema; a missing table reads as empty."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -102,15 +141,23 @@ class TableStore:
         return entries[-1]["version"] if entries else 0
 
     def has(self, name: str) -> bool:
-        """True when some committed version wrote ``name``."""
-        return any(name in e["tables"] for e in self._commits())
+        """True when some committed version wrote or appended to ``name``."""
+        return any(name in e["tables"] or name in (e["appends"] or []) for e in self._commits())
 
     def read(self, name: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        """A table as of the newest (or given) committed version that wrote it; empty if none did."""
+        """A table as of the newest (or given) committed version: its last full write plus later appends."""
+        paths = []
         for entry in reversed(self._commits()):
-            if name in entry["tables"] and (version is None or entry["version"] <= version):
-                return self.spark.read.schema(schema).parquet(f"{entry['folder']}/{name}")
-        return self.spark.createDataFrame([], schema)
+            if version is not None and entry["version"] > version:
+                continue
+            if name in (entry["appends"] or []):
+                paths.append(f"{entry['folder']}/{name}")
+            if name in entry["tables"]:
+                paths.append(f"{entry['folder']}/{name}")
+                break
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def stage(self) -> "StagedVersion":
         """Start a new version: tables written to it stay invisible until :meth:`StagedVersion.commit`."""
@@ -123,13 +170,13 @@ class TableStore:
             staged.write(name, df, schema)
         return staged.commit()
 
-    def _commit(self, version: int, folder: str, tables: list[str]) -> int:
+    def _commit(self, version: int, folder: str, tables: list[str], appends: list[str]) -> int:
         if version != self.version() + 1:
             raise RuntimeError(f"{self.root} moved to version {self.version()} while version {version} was staged")
         entry = {"version": version, "folder": folder, "tables": sorted(tables),
-                 "committed_at": datetime.now(timezone.utc)}
-        row = [(entry["version"], entry["folder"], entry["tables"], entry["committed_at"])]
-        self.spark.createDataFrame(row, _COMMITS).coalesce(1).write.mode("append").parquet(self.commit_log)
+                 "committed_at": datetime.now(timezone.utc), "appends": sorted(appends)}
+        row = rows_frame(self.spark, [tuple(entry[f.name] for f in _COMMITS.fields)], _COMMITS)
+        row.coalesce(1).write.mode("append").parquet(self.commit_log)
         self._commits().append(entry)
         return version
 
@@ -142,14 +189,20 @@ class StagedVersion:
         self.version = store.version() + 1
         self.folder = f"{store.root}/v{self.version:08d}-{uuid.uuid4().hex[:12]}"
         self.tables: list[str] = []
+        self.appends: list[str] = []
 
     def write(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
-        """Write one table of this version and return it read back from storage."""
+        """Write one table of this version (replacing earlier versions) and return it read back."""
         path = f"{self.folder}/{name}"
         write_table(df, path, schema)
         self.tables.append(name)
         return self.store.spark.read.schema(schema).parquet(path)
 
+    def append(self, name: str, df: DataFrame, schema: T.StructType) -> None:
+        """Add rows to a table: readers see its last full write plus every committed append."""
+        write_table(df, f"{self.folder}/{name}", schema)
+        self.appends.append(name)
+
     def commit(self) -> int:
         """Make every table of this version visible at once."""
-        return self.store._commit(self.version, self.folder, self.tables)
+        return self.store._commit(self.version, self.folder, self.tables, self.appends)

@@ -65,7 +65,7 @@ def successful_fetches(pages: DataFrame, pipeline: str | None = None) -> DataFra
     ok = pages.where(is_successful(pages))
     if pipeline is not None:
         ok = ok.where(F.col("pipeline_name") == F.lit(pipeline))
-    return ok.withColumn("total_records", trimmed_bigint(F.col("total")))
+    return ok.withColumn("total_records", trimmed_bigint("total"))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
