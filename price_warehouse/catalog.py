@@ -587,3 +587,19 @@ def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                     L.table_path(data_dir, "feed_records"), store, f"{location}/checkpoint")
     query.awaitTermination()
     return TableStore(spark, f"{location}/store").read("quarantine", S.QUARANTINE)
+
+
+def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages of the current pipeline fetched through the paged source, replaying the landed pages.
+
+    The same reader fetches from the live API when given ``url`` and ``api_key``
+    instead of ``replay``; here it serves the latest successful delivery of each
+    page from ``data_dir``, in parallel page ranges, and stops at the first empty page.
+    """
+    from price_warehouse.sources.paged_api import register
+
+    register(spark)
+    return (spark.read.format("price_pages")
+            .option("replay", data_dir).option("pipeline", S.CURRENT_PIPELINE)
+            .option("limit", 1000).option("pages_per_partition", 4).option("pause", 0)
+            .load())
