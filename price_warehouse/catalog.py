@@ -214,7 +214,7 @@ def _kept_valid_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, records = _feed(spark, data_dir)
     _, rows = _current_batch_rows(pages, records)
     kept = mark_kept(rows).where(F.col("kept") & (F.size("invalid_fields") == 0))
-    return Q.one_per_position(kept.select("fetch_id", "pos", *S.RECORD_COLUMNS))
+    return Q.distinct_positions(kept, ["pos", *S.RECORD_COLUMNS])
 
 
 def grade_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,9 +232,7 @@ def commodity_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commodity codes that arrive under more than one spelling."""
     pages, records = _feed(spark, data_dir)
     rows = _landed(pages, records).where((F.size("invalid_fields") == 0) & F.col("commodity").isNotNull())
-    per_pos = Q.one_per_position(rows.select("pipeline_name", "fetch_id", "pos", "commodity_code", "commodity"),
-                                 ["pipeline_name"])
-    return Q.name_variants(per_pos)
+    return Q.name_variants(Q.distinct_positions(rows, ["pipeline_name", "pos", "commodity_code", "commodity"]))
 
 
 def market_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +245,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, records = _feed(spark, data_dir)
     rows = _landed(pages, records).where(
         (F.col("pipeline_name") == S.CURRENT_PIPELINE) & F.col("arrival_date").isNotNull())
-    per_pos = Q.one_per_position(rows.select("fetch_id", "pos", "state", "district", "market",
-                                             "commodity_code", "variety", "arrival_date"))
+    per_pos = Q.distinct_positions(rows, ["pos", "state", "district", "market", "commodity_code", "variety",
+                                          "arrival_date"])
     return Q.late_rows(per_pos)
 
 

@@ -23,6 +23,16 @@ def one_per_position(rows: DataFrame, extra_keys: list[str] | None = None) -> Da
             .select(*keys, "_r.*"))
 
 
+def distinct_positions(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per feed position for columns that depend only on the position.
+
+    A position carries the same record text in every fetch, so its typed values
+    repeat exactly across deliveries and a ``distinct`` (a hash aggregate combined
+    map-side) keeps one row per position.
+    """
+    return rows.select(*columns).distinct()
+
+
 def repeated_keys(valid_rows: DataFrame, key: list[str] = PRICE_KEY) -> DataFrame:
     """Keys found at two or more distinct feed positions, with their number of positions."""
     return (valid_rows.groupBy(*key).agg(F.count_distinct("pos").alias("n"))
@@ -31,8 +41,7 @@ def repeated_keys(valid_rows: DataFrame, key: list[str] = PRICE_KEY) -> DataFram
 
 def invalid_value_counts(rows: DataFrame) -> DataFrame:
     """Invalid values per (pipeline_name, page_offset, field), one count per feed position."""
-    per_pos = one_per_position(rows.select("pipeline_name", "fetch_id", "pos", "page_offset", "invalid_fields"),
-                               ["pipeline_name"])
+    per_pos = distinct_positions(rows, ["pipeline_name", "pos", "page_offset", "invalid_fields"])
     return (per_pos.select("pipeline_name", "page_offset", F.explode("invalid_fields").alias("field"))
             .groupBy("pipeline_name", "page_offset", "field")
             .agg(F.count(F.lit(1)).alias("n_records")))

@@ -91,6 +91,7 @@ def run_strict_ingest(
     initial_cursors: DataFrame | None = None,
     reset: bool = False,
     extra_tables: Callable[[StrictIngest, dict | None], dict] | None = None,
+    appends: dict | None = None,
 ) -> IngestResult:
     """Apply every pending batch of ``pipeline`` to the store's bronze, audit and cursor.
 
@@ -98,7 +99,8 @@ def run_strict_ingest(
     after the last audited one, gates at the first invalid page and publishes the
     three tables together. The first invalid page is reported in the result.
     ``reset`` starts from an empty bronze and audit; ``extra_tables`` returns more
-    tables (given the run and its first invalid page) to publish in the same version.
+    tables (given the run and its first invalid page) to publish in the same version,
+    and ``appends`` adds rows to append-only tables in that version.
     """
     bronze = store.read("bronze", S.BRONZE)
     audit = store.read("audit", S.AUDIT)
@@ -129,7 +131,7 @@ def run_strict_ingest(
     }
     if extra_tables is not None:
         tables.update(extra_tables(run, rejected))
-    version = store.publish(tables)
+    version = store.publish(tables, appends)
     if rejected:
         log.warning("strict ingest stopped at page offset %s: %s", rejected["page_offset"], rejected["fields"])
     return IngestResult(store.read("bronze", S.BRONZE), store.read("audit", S.AUDIT),

@@ -163,11 +163,14 @@ class TableStore:
         """Start a new version: tables written to it stay invisible until :meth:`StagedVersion.commit`."""
         return StagedVersion(self)
 
-    def publish(self, tables: dict[str, tuple[DataFrame, T.StructType]]) -> int:
-        """Write every table into a new version folder, then commit them in one appended log row."""
+    def publish(self, tables: dict[str, tuple[DataFrame, T.StructType]],
+                appends: dict[str, tuple[DataFrame, T.StructType]] | None = None) -> int:
+        """Write every table (and rows to append) into a new version folder, then commit them in one log row."""
         staged = self.stage()
         for name, (df, schema) in tables.items():
             staged.write(name, df, schema)
+        for name, (df, schema) in (appends or {}).items():
+            staged.append(name, df, schema)
         return staged.commit()
 
     def _commit(self, version: int, folder: str, tables: list[str], appends: list[str]) -> int:

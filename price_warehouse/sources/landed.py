@@ -69,12 +69,12 @@ def successful_fetches(pages: DataFrame, pipeline: str | None = None) -> DataFra
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (fetch_id, rec_index): records landed twice are exact copies.
+    """One row per (fetch_id, rec_index): records landed twice are whole-row copies.
 
-    Planned as a hash aggregate with a map-side partial step, so even a large group
-    of copies collapses before the shuffle.
+    A plain ``distinct`` is a hash aggregate with a map-side partial step, so even a
+    large group of copies collapses before the shuffle.
     """
-    return records.dropDuplicates(["fetch_id", "rec_index"])
+    return records.select("fetch_id", "rec_index", "record").distinct()
 
 
 def fetch_record_counts(records: DataFrame) -> DataFrame:

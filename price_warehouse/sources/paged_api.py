@@ -187,11 +187,17 @@ def register(spark) -> None:
 
 
 def land_pages(pages: DataFrame, first_fetch_id: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Fetched pages as landed ``feed_pages`` and ``feed_records`` rows, fetch ids in page order."""
-    from pyspark.sql import Window
+    """Fetched pages as landed ``feed_pages`` and ``feed_records`` rows, fetch ids in page order.
 
-    numbered = pages.withColumn(
-        "fetch_id", F.row_number().over(Window.orderBy("page_offset", "fetched_at")) + F.lit(first_fetch_id - 1))
+    Fetch ids are numbered per block of feed positions (see ``operators.ordinals``),
+    so no single task orders every page of a large landing.
+    """
+    from price_warehouse.operators.batches import POSITIONS_PER_BLOCK
+    from price_warehouse.operators.ordinals import numbered_in_order
+
+    blocked = pages.withColumn("_blk", F.floor(F.col("page_offset") / F.lit(POSITIONS_PER_BLOCK)))
+    numbered = numbered_in_order(blocked, ["_blk", "page_offset", "fetched_at"], "_n").withColumn(
+        "fetch_id", F.col("_n") + F.lit(first_fetch_id - 1))
     feed_pages = numbered.select(
         F.col("fetch_id").cast("long"), "pipeline_name", F.col("source_api").alias("request_url"),
         "page_offset", "limit_used", "fetched_at", "http_status", "status", "message", "total")

@@ -73,11 +73,12 @@ def apply_landed_pages(
         applied = (last["page_offset"], last["fetch_id"]) if last is not None else (
             previous.get("applied_page_offset"), previous.get("applied_fetch_id"))
         row = [(int(epoch_id), applied[0], applied[1], rejected is not None)]
-        return {"landed_pages": (seen, S.FEED_PAGES), "stream_progress": (rows_frame(spark, row, PROGRESS), PROGRESS)}
+        return {"stream_progress": (rows_frame(spark, row, PROGRESS), PROGRESS)}
 
     pages = mine if in_order else seen
+    landed = {"landed_pages": (new_pages.select(*S.FEED_PAGES.fieldNames()), S.FEED_PAGES)}
     return run_strict_ingest(spark, pages, records, store, run_ts, pipeline, start_offset=0,
-                             reset=not in_order, extra_tables=more_tables)
+                             reset=not in_order, extra_tables=more_tables, appends=landed)
 
 
 def landed_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:

@@ -134,7 +134,8 @@ def test_bare_json_numbers_keep_their_literal_text(spark):
     text = '{"State": "S1", "District": "D1", "Market": "M1", "Commodity": "Onion", "Variety": "V", ' \
            '"Grade": null, "Arrival_Date": "01/01/2024", "Min_Price": 1.50, "Max_Price": 1e3, ' \
            '"Modal_Price": 2, "Commodity_Code": 23.0}'
-    parsed = parse_landed(spark.createDataFrame([(1, 0, text)], S.FEED_RECORDS)).first()
+    raw = [f"raw_{c}" for c in S.RECORD_COLUMNS]
+    parsed = parse_landed(spark.createDataFrame([(1, 0, text)], S.FEED_RECORDS), extra=raw).first()
     assert (parsed.raw_min_price, parsed.raw_max_price, parsed.raw_modal_price) == ("1.50", "1e3", "2")
     assert parsed.raw_commodity_code == "23.0" and parsed.invalid_fields == ["commodity_code"]
 

@@ -50,26 +50,30 @@ def test_anomaly_scores_cover_priced_rows_and_flag_by_threshold(spark, data_root
     assert scores.where("anomaly_score < 0").count() == 0
 
 
-def test_cointegration_of_a_series_with_a_scaled_copy(spark):
+def test_cointegration_separates_a_shared_trend_from_an_independent_walk(spark):
+    import random
     from datetime import date, timedelta
     from decimal import Decimal
 
     from price_warehouse.operators.analytics import cointegration_with_reference
 
-    # Made-up prices: market A follows a random walk, market B is a scaled copy plus noise.
-    import random
-    random.seed(7)
-    level, rows = 1000.0, []
-    for day in range(120):
-        level += random.gauss(0, 20)
+    # Made-up prices: markets A-D share one random-walk trend plus their own stationary
+    # noise; market E follows an independent random walk.
+    rng = random.Random(11)
+    trend, walk, rows = 1000.0, 1000.0, []
+    for day in range(150):
+        trend += rng.gauss(0, 25)
+        walk += rng.gauss(0, 25)
         d = date(2024, 1, 1) + timedelta(days=day)
-        for market, price in (("A", level), ("B", 2 * level + random.gauss(0, 5))):
-            rows.append(("S", "D", market, "Onion", "V", "FAQ", d, None, None,
-                         Decimal(f"{price:.2f}"), 1, 1))
-    bronze = spark.createDataFrame(rows, S.BRONZE)
-    result = {r.market: r for r in cointegration_with_reference(bronze).collect()}
-    assert set(result) == {"A", "B"}
-    assert all(r.n_days == 120 for r in result.values())
+        prices = {m: trend + 40 * i + rng.gauss(0, 10) for i, m in enumerate("ABCD")}
+        prices["E"] = walk
+        for market, price in prices.items():
+            rows.append(("S", "D", market, "Onion", "V", "FAQ", d, None, None, Decimal(f"{price:.2f}"), 1, 1))
+    result = {r.market: r for r in cointegration_with_reference(spark.createDataFrame(rows, S.BRONZE)).collect()}
+    shared = [result[m] for m in "ABCD" if m in result]
+    assert len(shared) >= 3 and all(r.cointegrated and 0.8 < r.beta < 1.2 for r in shared)
+    assert not result["E"].cointegrated
+    assert all(r.n_days == 150 for r in result.values())
 
 
 def test_legacy_current_diff_statuses(spark, data_root):
