@@ -28,6 +28,14 @@ from price_warehouse.plans.tables import TableStore, empty_table, ensure_checkpo
 log = logging.getLogger(__name__)
 
 
+BRONZE_PARTITION_NAME = "part"
+
+
+def bronze_partition():
+    """Arrival month of a bronze row, the unit in which bronze is rewritten."""
+    return F.date_format("arrival_date", "yyyy-MM")
+
+
 class PageRejected(RuntimeError):
     """A strict run stopped at an invalid page; earlier pages were published."""
 
@@ -120,18 +128,27 @@ def run_strict_ingest(
     marked = mark_kept(typed).checkpoint()
     gated = gate_batches(batches, batch_validity(marked)).checkpoint()
     run = apply_gate(gated, marked, run_ts)
-    new_bronze = upsert(bronze, run.bronze_changes, S.PRICE_KEY, S.PRICE_COLUMNS + ["batch_id"])
     new_audit = audit.unionByName(run.audit)
     new_cursors = advanced_cursors(cursors, run, pipeline, run_ts)
     rejected = first_invalid_page(run)
-    tables = {
-        "bronze": (new_bronze, S.BRONZE),
-        "audit": (new_audit, S.AUDIT),
-        "ingest_cursors": (new_cursors, S.INGEST_CURSORS),
-    }
-    if extra_tables is not None:
-        tables.update(extra_tables(run, rejected))
-    version = store.publish(tables, appends)
+
+    # Bronze is stored by arrival month and only the months this run touches are
+    # rewritten: their stored rows are merged with the run's changes, and every
+    # other month keeps the files an earlier version wrote.
+    touched = {f"{BRONZE_PARTITION_NAME}={r[0]}" for r in
+               run.bronze_changes.select(bronze_partition()).distinct().collect()}
+    whole = reset or not store.has("bronze")
+    prior = bronze if reset else store.read("bronze", S.BRONZE, partitions=touched)
+    merged = upsert(prior, run.bronze_changes, S.PRICE_KEY, S.PRICE_COLUMNS + ["batch_id"])
+    stage = store.stage()
+    stage.write_partitions("bronze", merged, S.BRONZE, bronze_partition(), whole=whole)
+    stage.write("audit", new_audit, S.AUDIT)
+    stage.write("ingest_cursors", new_cursors, S.INGEST_CURSORS)
+    for name, (df, schema) in (extra_tables(run, rejected) if extra_tables else {}).items():
+        stage.write(name, df, schema)
+    for name, (df, schema) in (appends or {}).items():
+        stage.append(name, df, schema)
+    version = stage.commit()
     if rejected:
         log.warning("strict ingest stopped at page offset %s: %s", rejected["page_offset"], rejected["fields"])
     return IngestResult(store.read("bronze", S.BRONZE), store.read("audit", S.AUDIT),

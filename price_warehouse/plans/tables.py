@@ -15,7 +15,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,9 @@ _COMMITS = T.StructType([
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("appends", T.ArrayType(T.StringType())),
+    # Partitions rewritten by this version, as "<table>/<partition folder>"; a table
+    # listed in ``tables`` as well was written whole (older partitions no longer count).
+    T.StructField("partitions", T.ArrayType(T.StringType())),
 ])
 
 
@@ -75,6 +78,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (for example the partitions a write produced)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = getattr(spark, "_jvm", None) or spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def path_is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single file rather than a folder."""
     jvm = getattr(spark, "_jvm", None) or spark.sparkContext._jvm
@@ -113,6 +126,18 @@ def write_table(df: DataFrame, path: str, schema: T.StructType) -> None:
     typed.write.mode("errorifexists").parquet(path)
 
 
+def _partition_paths(entries: list[dict], name: str, only: set[str] | None) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for entry in reversed(entries):
+        for item in entry["partitions"] or []:
+            table, part = item.split("/", 1)
+            if table == name and part not in found and (only is None or part in only):
+                found[part] = f"{entry['folder']}/{name}/{part}"
+        if name in entry["tables"]:
+            break
+    return found
+
+
 class TableStore:
     """A set of tables published together under ``root``.
 
@@ -144,17 +169,28 @@ class TableStore:
         """True when some committed version wrote or appended to ``name``."""
         return any(name in e["tables"] or name in (e["appends"] or []) for e in self._commits())
 
-    def read(self, name: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        """A table as of the newest (or given) committed version: its last full write plus later appends."""
-        paths = []
-        for entry in reversed(self._commits()):
-            if version is not None and entry["version"] > version:
-                continue
-            if name in (entry["appends"] or []):
-                paths.append(f"{entry['folder']}/{name}")
-            if name in entry["tables"]:
-                paths.append(f"{entry['folder']}/{name}")
-                break
+    def partition_paths(self, name: str, only: set[str] | None = None) -> dict[str, str]:
+        """Newest committed folder of every partition of a partitioned table (optionally only some)."""
+        return _partition_paths(self._commits(), name, only)
+
+    def read(self, name: str, schema: T.StructType, version: int | None = None,
+             partitions: set[str] | None = None) -> DataFrame:
+        """A table as of the newest (or given) committed version.
+
+        That is its last full write plus later appends, or for a table written by
+        partitions, the newest folder of each partition (``partitions`` limits which).
+        """
+        entries = [e for e in self._commits() if version is None or e["version"] <= version]
+        if any(p.startswith(f"{name}/") for e in entries for p in (e["partitions"] or [])):
+            paths = list(_partition_paths(entries, name, partitions).values())
+        else:
+            paths = []
+            for entry in reversed(entries):
+                if name in (entry["appends"] or []):
+                    paths.append(f"{entry['folder']}/{name}")
+                if name in entry["tables"]:
+                    paths.append(f"{entry['folder']}/{name}")
+                    break
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -173,11 +209,13 @@ class TableStore:
             staged.append(name, df, schema)
         return staged.commit()
 
-    def _commit(self, version: int, folder: str, tables: list[str], appends: list[str]) -> int:
+    def _commit(self, version: int, folder: str, tables: list[str], appends: list[str],
+                partitions: list[str]) -> int:
         if version != self.version() + 1:
             raise RuntimeError(f"{self.root} moved to version {self.version()} while version {version} was staged")
         entry = {"version": version, "folder": folder, "tables": sorted(tables),
-                 "committed_at": datetime.now(timezone.utc), "appends": sorted(appends)}
+                 "committed_at": datetime.now(timezone.utc), "appends": sorted(appends),
+                 "partitions": sorted(partitions)}
         row = rows_frame(self.spark, [tuple(entry[f.name] for f in _COMMITS.fields)], _COMMITS)
         row.coalesce(1).write.mode("append").parquet(self.commit_log)
         self._commits().append(entry)
@@ -193,6 +231,7 @@ class StagedVersion:
         self.folder = f"{store.root}/v{self.version:08d}-{uuid.uuid4().hex[:12]}"
         self.tables: list[str] = []
         self.appends: list[str] = []
+        self.partitions: list[str] = []
 
     def write(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
         """Write one table of this version (replacing earlier versions) and return it read back."""
@@ -206,6 +245,20 @@ class StagedVersion:
         write_table(df, f"{self.folder}/{name}", schema)
         self.appends.append(name)
 
+    def write_partitions(self, name: str, df: DataFrame, schema: T.StructType, partition: Column,
+                         whole: bool = False) -> None:
+        """Write rows of some partitions of a table; partitions not written keep their older folders.
+
+        ``partition`` computes each row's partition value (it is not stored in the
+        files). ``whole`` marks a full rewrite: partitions absent from ``df`` vanish.
+        """
+        path = f"{self.folder}/{name}"
+        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        typed.withColumn("part", partition).write.partitionBy("part").mode("errorifexists").parquet(path)
+        self.partitions.extend(f"{name}/{p}" for p in child_folders(self.store.spark, path))
+        if whole:
+            self.tables.append(name)
+
     def commit(self) -> int:
         """Make every table of this version visible at once."""
-        return self.store._commit(self.version, self.folder, self.tables, self.appends)
+        return self.store._commit(self.version, self.folder, self.tables, self.appends, self.partitions)
