@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from price_warehouse import schemas as S
-from price_warehouse.functions import redact_url
 from price_warehouse.operators import analytics as A
 from price_warehouse.operators import dimensions as D
 from price_warehouse.operators import fetches as FE

@@ -94,11 +94,3 @@ def gate_batches(batches: DataFrame, validity: DataFrame) -> DataFrame:
     gated = running_aggregate(
         flagged, "batch_id", (~F.col("valid")).cast("int"), "_bad_so_far", how="max")
     return gated.withColumn("applied", F.col("_bad_so_far") == 0).drop("_bad_so_far")
-
-
-def first_rejected(gated: DataFrame) -> DataFrame:
-    """The first invalid batch (zero or one row) with its page and the fields that failed."""
-    return (gated.where(~F.col("valid"))
-            .groupBy().agg(F.min(F.struct("batch_id", "fetch_id", "page_offset")).alias("b"))
-            .where(F.col("b").isNotNull())
-            .select("b.*"))

@@ -98,8 +98,3 @@ def assign_surrogate_keys(
         *new_members.columns,
         (F.lit(stored_max) + F.col("_rank")).cast(target.schema[sk_col].dataType).alias(sk_col),
     )
-
-
-def min_text(col: str) -> Column:
-    """Smallest text in binary order (Spark compares strings by UTF-8 bytes)."""
-    return F.min(F.col(col))

@@ -112,7 +112,7 @@ def revision_history(kept_rows: DataFrame) -> DataFrame:
 
 
 def _sql():
-    # Imported lazily: the reference statements compose the typed-record and bronze statements.
+    # Imported lazily: these DuckDB statements compose the typed-record and bronze statements.
     from price_warehouse.operators.records import LANDED_RECORDS_SQL
     from price_warehouse.plans.bronze import CURRENT_PRICES_SQL, MARKED_BATCH_ROWS_SQL
     return LANDED_RECORDS_SQL, CURRENT_PRICES_SQL, MARKED_BATCH_ROWS_SQL

@@ -123,3 +123,27 @@ def test_replayed_page_changes_no_price(spark):
     a = spark_rows(B.current_prices(pages_df, records_df))
     b = spark_rows(B.current_prices(replayed_df, replayed_records))
     assert {r[:7] for r in a} == {r[:7] for r in b}
+
+
+def test_fact_plus_rejects_equal_bronze_and_join_back(spark, data_root):
+    import os
+
+    from price_warehouse.plans.jobs import run_silver_load
+
+    pages_df = spark.read.parquet(os.path.join(data_root, "odd", "feed_pages.parquet"))
+    records_df = spark.read.parquet(os.path.join(data_root, "odd", "feed_records.parquet"))
+    bronze = B.current_prices(pages_df, records_df)
+    silver = run_silver_load(spark, bronze, TableStore(spark, new_location(spark, "silver-law")), RUN_TS)
+    assert silver.fact.count() + silver.rejects.count() == bronze.count()
+    d = silver.dims
+    back = (silver.fact
+            .join(d["dim_date"].select("date_id", F.col("full_date").alias("arrival_date")), "date_id")
+            .join(d["dim_market"].select(F.col("market_sk").alias("market_id"), F.col("market_name").alias("market"),
+                                         "district", "state"), "market_id")
+            .join(d["dim_commodity"].select(F.col("commodity_sk").alias("commodity_id"), "commodity_code"),
+                  "commodity_id")
+            .join(d["dim_variety"].select(F.col("variety_sk").alias("variety_id"), F.col("variety_name").alias("variety")),
+                  "variety_id"))
+    cols = [*S.PRICE_KEY, "min_price", "max_price", "modal_price"]
+    placed = bronze.join(silver.rejects.select(*S.PRICE_KEY), S.PRICE_KEY, "left_anti").select(*cols)
+    assert back.select(*cols).exceptAll(placed).count() == 0 and placed.exceptAll(back.select(*cols)).count() == 0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import os
 
 from price_warehouse import schemas as S
 from price_warehouse.plans.jobs import run_strict_ingest
