@@ -20,7 +20,7 @@ from price_warehouse.operators import analytics as A
 from price_warehouse.operators import dimensions as D
 from price_warehouse.operators import fetches as FE
 from price_warehouse.operators import quality as Q
-from price_warehouse.operators.batches import batch_validity, gate_batches, mark_kept
+from price_warehouse.operators.batches import batch_summary, gate_batches, mark_kept
 from price_warehouse.operators.dedup import first_in_page, skipped_duplicates
 from price_warehouse.operators.facts import load_fact, resolve_keys, unresolved
 from price_warehouse.operators.ordinals import running_aggregate
@@ -159,7 +159,7 @@ def strict_page_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: whether it is valid and whether a strict run applies it."""
     pages, records = _feed(spark, data_dir)
     batches, rows = _current_batch_rows(pages, records)
-    gated = gate_batches(batches, batch_validity(mark_kept(rows)))
+    gated = gate_batches(batches, batch_summary(mark_kept(rows)))
     return gated.select("fetch_id", "page_offset", "valid", "applied")
 
 

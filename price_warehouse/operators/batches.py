@@ -76,20 +76,27 @@ def mark_kept(typed: DataFrame, key: list[str] = PRICE_KEY, batch_col: str = "fe
             .withColumn("kept", F.coalesce(F.col("pos") == F.col("kept_pos"), F.lit(False))))
 
 
-def batch_validity(marked: DataFrame) -> DataFrame:
-    """Per batch: invalid when a record has a bad key field or a kept record has any bad field."""
+def batch_summary(marked: DataFrame) -> DataFrame:
+    """Per batch, in one aggregate: valid, raw_records and duplicate_records.
+
+    A batch is invalid when a record has a bad key field or a kept record has any
+    bad field; duplicates are key-valid records that the in-page dedup skipped.
+    """
     bad = F.col("key_invalid") | (F.col("kept") & F.col("other_invalid"))
-    return marked.groupBy("fetch_id").agg(F.max(bad).alias("_bad")).select(
-        "fetch_id", (~F.col("_bad")).alias("valid"))
+    return marked.groupBy("fetch_id").agg(
+        (~F.max(bad)).alias("valid"),
+        F.count(F.lit(1)).alias("raw_records"),
+        F.count_if(~F.col("key_invalid") & ~F.col("kept")).alias("duplicate_records"),
+    )
 
 
-def gate_batches(batches: DataFrame, validity: DataFrame) -> DataFrame:
-    """Add ``valid`` and ``applied``: a batch applies only if no batch up to it is invalid.
+def gate_batches(batches: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add the batch summary and ``applied``: a batch applies only if no batch up to it is invalid.
 
     The "any invalid so far" flag is a blocked running max over batch_id, so the
     gate never gathers the batch table into one task.
     """
-    flagged = batches.join(validity, "fetch_id", "left").withColumn(
+    flagged = batches.join(summary, "fetch_id", "left").withColumn(
         "valid", F.coalesce(F.col("valid"), F.lit(True)))
     gated = running_aggregate(
         flagged, "batch_id", (~F.col("valid")).cast("int"), "_bad_so_far", how="max")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from price_warehouse.operators.batches import (
     batch_records,
-    batch_validity,
+    batch_summary,
     gate_batches,
     mark_kept,
     number_batches,
@@ -85,7 +85,7 @@ def strict_ingest(
     """
     batches, typed = pipeline_batches(pages, records, pipeline, start_offset, first_batch_id)
     marked = mark_kept(typed)
-    gated = gate_batches(batches, batch_validity(marked))
+    gated = gate_batches(batches, batch_summary(marked))
     return apply_gate(gated, marked, run_ts)
 
 
@@ -98,17 +98,13 @@ def apply_gate(gated: DataFrame, marked: DataFrame, run_ts: datetime) -> StrictI
     applied_ids = gated.where("applied").select("fetch_id")
     applied_rows = marked.join(applied_ids, "fetch_id", "left_semi").where(~F.col("key_invalid"))
     changes = fold_to_bronze(applied_rows)
-    audit = batch_audit_rows(gated, marked, run_ts)
+    audit = batch_audit_rows(gated, run_ts)
     return StrictIngest(gated, marked, changes, audit)
 
 
-def batch_audit_rows(gated: DataFrame, marked: DataFrame, run_ts: datetime) -> DataFrame:
+def batch_audit_rows(gated: DataFrame, run_ts: datetime) -> DataFrame:
     """One audit row per applied batch: raw = duplicates + ingested (inserted plus updated)."""
-    counts = marked.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("raw_records"),
-        F.count_if(~F.col("key_invalid") & ~F.col("kept")).alias("duplicate_records"),
-    )
-    applied = gated.where("applied").join(counts, "fetch_id", "inner")
+    applied = gated.where("applied")
     return applied.select(
         F.col("batch_id").cast("long"),
         "pipeline_name",

@@ -20,7 +20,7 @@ from price_warehouse import schemas as S
 from price_warehouse.operators import dimensions as D
 from price_warehouse.operators.facts import load_fact, resolve_keys, unresolved
 from price_warehouse.operators.merge import upsert
-from price_warehouse.operators.batches import batch_validity, gate_batches, mark_kept
+from price_warehouse.operators.batches import batch_summary, gate_batches, mark_kept
 from price_warehouse.plans.bronze import StrictIngest, apply_gate, pipeline_batches
 from price_warehouse.plans.legacy import lenient_rows, restamp_merge, stamp
 from price_warehouse.plans.tables import TableStore, empty_table, ensure_checkpoint_dir, rows_frame
@@ -126,7 +126,7 @@ def run_strict_ingest(
     # lets a lost executor's work be re-read instead of recomputed from the feed.
     ensure_checkpoint_dir(spark)
     marked = mark_kept(typed).checkpoint()
-    gated = gate_batches(batches, batch_validity(marked)).checkpoint()
+    gated = gate_batches(batches, batch_summary(marked)).checkpoint()
     run = apply_gate(gated, marked, run_ts)
     new_audit = audit.unionByName(run.audit)
     new_cursors = advanced_cursors(cursors, run, pipeline, run_ts)
