@@ -124,6 +124,12 @@ def short_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.short(FE.delivery_sizes(pages, records))
 
 
+def fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline and page: how long and how many failed attempts it took to get the page delivered."""
+    pages, records = _feed(spark, data_dir)
+    return FE.page_latency(pages, records)
+
+
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records whose fetch is unknown or did not succeed."""
     pages, records = _feed(spark, data_dir)

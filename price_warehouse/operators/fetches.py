@@ -47,6 +47,27 @@ def delivery_sizes(pages: DataFrame, records: DataFrame) -> DataFrame:
                     trimmed_bigint("total").alias("total")))
 
 
+def page_latency(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """Per pipeline and page: first attempt, first successful delivery, failed attempts before it, delay.
+
+    A page that was never delivered keeps a NULL delivery time and delay; the
+    failed attempts then count every attempt. Sizes retry budgets and pacing.
+    """
+    has_records = records.select("fetch_id").distinct().withColumn("_has", F.lit(True))
+    attempts = pages.join(has_records, "fetch_id", "left").withColumn(
+        "_delivered", is_successful(pages) & F.col("_has").isNotNull())
+    first = attempts.groupBy("pipeline_name", "page_offset").agg(
+        F.min("fetched_at").alias("first_attempt_at"),
+        F.min(F.when(F.col("_delivered"), F.col("fetched_at"))).alias("first_delivery_at"))
+    counted = attempts.join(first, ["pipeline_name", "page_offset"], "inner").groupBy(
+        "pipeline_name", "page_offset", "first_attempt_at", "first_delivery_at").agg(
+        F.count_if(~F.col("_delivered") & (F.col("first_delivery_at").isNull()
+                                           | (F.col("fetched_at") < F.col("first_delivery_at"))))
+        .alias("failed_attempts"))
+    delay = F.unix_micros("first_delivery_at") - F.unix_micros("first_attempt_at")
+    return counted.withColumn("delay_seconds", (delay / F.lit(1_000_000.0)).cast("double"))
+
+
 def replayed(deliveries: DataFrame) -> DataFrame:
     """Pages delivered two or more times by one pipeline, with each delivery's size in fetch order."""
     grouped = deliveries.groupBy("pipeline_name", "page_offset").agg(
@@ -127,3 +148,23 @@ FROM feed_records r LEFT JOIN feed_pages p USING (fetch_id)
 WHERE p.fetch_id IS NULL OR NOT coalesce(p.http_status = 200 AND p.status = 'ok', false)
 GROUP BY r.fetch_id, p.fetch_id
 """
+
+# fetch_latency: per page, first attempt, first delivery, failed attempts before it and delay (DuckDB).
+PAGE_LATENCY_SQL = """
+WITH attempts AS (
+  SELECT p.*, (http_status = 200 AND status = 'ok' AND fetch_id IN (SELECT fetch_id FROM feed_records)) IS TRUE
+         AS delivered
+  FROM feed_pages p
+),
+firsts AS (
+  SELECT pipeline_name, page_offset, min(fetched_at) AS first_attempt_at,
+         min(fetched_at) FILTER (WHERE delivered) AS first_delivery_at
+  FROM attempts GROUP BY pipeline_name, page_offset
+)
+SELECT f.pipeline_name, f.page_offset, f.first_attempt_at, f.first_delivery_at,
+       count(*) FILTER (WHERE NOT a.delivered AND (f.first_delivery_at IS NULL OR a.fetched_at < f.first_delivery_at))
+         AS failed_attempts,
+       (epoch_us(f.first_delivery_at) - epoch_us(f.first_attempt_at)) / 1000000.0 AS delay_seconds
+FROM firsts f JOIN attempts a USING (pipeline_name, page_offset)
+GROUP BY f.pipeline_name, f.page_offset, f.first_attempt_at, f.first_delivery_at
+"""
