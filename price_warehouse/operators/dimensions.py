@@ -120,7 +120,9 @@ def load_dim_variety(stored: DataFrame, bronze: DataFrame, dim_commodity: DataFr
 
 
 def load_dim_date(stored: DataFrame, bronze: DataFrame) -> DimensionLoad:
-    days = calendar(day_spine(arrival_bounds(bronze)))
+    """Add the spine days not yet stored; the spine spans the stored days and the new rows' days."""
+    known = bronze.select("arrival_date").unionByName(stored.select(F.col("full_date").alias("arrival_date")))
+    days = calendar(day_spine(arrival_bounds(known)))
     new = insert_if_absent(stored, days, ["date_id"]).select(*stored.columns)
     return DimensionLoad(stored.unionByName(new), new)
 

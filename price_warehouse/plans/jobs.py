@@ -15,10 +15,11 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from price_warehouse import schemas as S
 from price_warehouse.operators import dimensions as D
-from price_warehouse.operators.facts import load_fact, resolve_keys, unresolved
+from price_warehouse.operators.facts import fact_month, load_fact, resolve_keys, unresolved
 from price_warehouse.operators.merge import upsert
 from price_warehouse.operators.batches import batch_summary, gate_batches, mark_kept
 from price_warehouse.plans.bronze import StrictIngest, apply_gate, pipeline_batches
@@ -135,8 +136,12 @@ def run_strict_ingest(
     # Bronze is stored by arrival month and only the months this run touches are
     # rewritten: their stored rows are merged with the run's changes, and every
     # other month keeps the files an earlier version wrote.
+    # The months come from the checkpointed records of applied batches, so the fold
+    # itself runs once, in the write below.
+    applied_rows = run.marked.where(~F.col("key_invalid")).join(
+        run.batches.where("applied").select("fetch_id"), "fetch_id", "left_semi")
     touched = {f"{BRONZE_PARTITION_NAME}={r[0]}" for r in
-               run.bronze_changes.select(bronze_partition()).distinct().collect()}
+               applied_rows.select(bronze_partition()).distinct().collect()}
     whole = reset or not store.has("bronze")
     prior = bronze if reset else store.read("bronze", S.BRONZE, partitions=touched)
     merged = upsert(prior, run.bronze_changes, S.PRICE_KEY, S.PRICE_COLUMNS + ["batch_id"])
@@ -230,27 +235,43 @@ def _log_row(run_id, started, finished, status, counts=None, error=None):
 
 
 
+SILVER_PROGRESS = T.StructType([
+    T.StructField("last_batch_id", T.LongType()),
+    T.StructField("max_arrival_id", T.LongType()),
+])
+
+
 def run_silver_load(
     spark: SparkSession,
     bronze: DataFrame,
     store: TableStore,
     run_ts: datetime,
     stored_dims: dict | None = None,
+    incremental: bool = False,
 ) -> SilverResult:
     """Load the star schema from bronze on top of the store's dimensions, fact and run log.
 
     Appends a RUNNING log row before loading and a SUCCESS or FAILED row after.
-    Dimensions are insert-only; the fact is upserted on its key. All tables of a
-    load are written into one staged version and committed together; the fact is
-    resolved against the dimensions as written, so nothing is computed twice.
-    ``stored_dims`` seeds commodity or market dimensions for a store that has none.
-    Inserted and upserted row counts are observed while the tables are written.
+    Dimensions are insert-only; the fact is upserted on its key and stored by month,
+    and only the months the load touches are rewritten. All tables of a load are
+    written into one staged version and committed together; the fact is resolved
+    against the dimensions as written, so nothing is computed twice.
+
+    By default every bronze row is (re)loaded. With ``incremental`` only bronze rows
+    whose batch id is above the last one loaded are read, so a load costs what
+    changed, not the size of bronze. ``stored_dims`` seeds commodity or market
+    dimensions for a store that has none. Inserted and upserted row counts are
+    observed while the tables are written.
     """
     log_table = store.read("silver_load_log", S.SILVER_RUN_LOG)
     run_id = (log_table.agg(F.max("run_id")).first()[0] or 0) + 1
     started = datetime.now(timezone.utc)
     _append_log(spark, store, _log_row(run_id, started, None, "RUNNING"))
     seeds = stored_dims or {}
+    progress = store.read("silver_progress", SILVER_PROGRESS).collect()
+    last_batch = progress[0]["last_batch_id"] if progress else None
+    id_base = progress[0]["max_arrival_id"] if progress else None
+    changes = bronze.where(F.col("batch_id") > last_batch) if incremental and last_batch is not None else bronze
 
     def stored(name, schema):
         return seeds[name] if name in seeds and not store.has(name) else store.read(name, schema)
@@ -264,18 +285,36 @@ def run_silver_load(
     try:
         stage = store.stage()
         commodity = stage.write("dim_commodity", counted(
-            "dim_commodity", D.load_dim_commodity(stored("dim_commodity", S.DIM_COMMODITY), bronze)), S.DIM_COMMODITY)
+            "dim_commodity", D.load_dim_commodity(stored("dim_commodity", S.DIM_COMMODITY), changes)), S.DIM_COMMODITY)
         market = stage.write("dim_market", counted(
-            "dim_market", D.load_dim_market(stored("dim_market", S.DIM_MARKET), bronze)), S.DIM_MARKET)
-        variety_load, _ = D.load_dim_variety(stored("dim_variety", S.DIM_VARIETY), bronze, commodity)
+            "dim_market", D.load_dim_market(stored("dim_market", S.DIM_MARKET), changes)), S.DIM_MARKET)
+        variety_load, _ = D.load_dim_variety(stored("dim_variety", S.DIM_VARIETY), changes, commodity)
         variety = stage.write("dim_variety", counted("dim_variety", variety_load), S.DIM_VARIETY)
         date = stage.write("dim_date", counted(
-            "dim_date", D.load_dim_date(stored("dim_date", S.DIM_DATE), bronze)), S.DIM_DATE)
-        resolved = resolve_keys(bronze, commodity, market, variety, date)
-        fact = load_fact(store.read("fact_prices", S.FACT_PRICES), resolved, run_ts)
-        stage.write("fact_prices", fact.kept.unionByName(
-            fact.upserted.observe(observed["fact_prices"], F.count(F.lit(1)).alias("n"))), S.FACT_PRICES)
-        stage.write("fact_rejects", unresolved(resolved), S.FACT_REJECTS)
+            "dim_date", D.load_dim_date(stored("dim_date", S.DIM_DATE), changes)), S.DIM_DATE)
+        resolved = resolve_keys(changes, commodity, market, variety, date)
+        whole = not incremental or not store.has("fact_prices")
+        if whole:
+            prior = store.read("fact_prices", S.FACT_PRICES)
+        else:
+            months = {f"{BRONZE_PARTITION_NAME}={r[0]}" for r in
+                      resolved.where(F.col("date_id").isNotNull()).select(fact_month()).distinct().collect()}
+            prior = store.read("fact_prices", S.FACT_PRICES, partitions=months)
+        fact = load_fact(prior, resolved, run_ts, None if whole else (id_base or 0))
+        upserted = fact.upserted.observe(observed["fact_prices"], F.count(F.lit(1)).alias("n"),
+                                         F.max("arrival_id").alias("max_id"))
+        stage.write_partitions("fact_prices", fact.kept.unionByName(upserted), S.FACT_PRICES, fact_month(),
+                               whole=whole)
+        if whole:
+            stage.write("fact_rejects", unresolved(resolved), S.FACT_REJECTS)
+        else:
+            stage.append("fact_rejects", unresolved(resolved), S.FACT_REJECTS)
+        loaded = observed["fact_prices"].get
+        newest = changes.agg(F.max("batch_id")).first()[0]
+        stage.write("silver_progress", rows_frame(spark, [(
+            max(x for x in (newest, last_batch, 0) if x is not None),
+            max(x for x in (loaded["max_id"], id_base, 0) if x is not None),
+        )], SILVER_PROGRESS), SILVER_PROGRESS)
         stage.commit()
         counts = {n: o.get["n"] for n, o in observed.items()}
     except Exception as exc:

@@ -59,3 +59,43 @@ def test_a_run_that_applies_nothing_leaves_an_empty_bronze(spark):
     assert result.rejected is not None and result.bronze.count() == 0 and result.audit.count() == 0
     cursor = result.cursors.where(F.col("pipeline_name") == S.CURRENT_PIPELINE).first()
     assert cursor.last_offset == 0
+
+
+def _star(result):
+    d = result.dims
+    return (result.fact
+            .join(d["dim_date"].select("date_id", "full_date"), "date_id")
+            .join(d["dim_market"].select(F.col("market_sk").alias("market_id"), "market_name", "district", "state"),
+                  "market_id")
+            .join(d["dim_commodity"].select(F.col("commodity_sk").alias("commodity_id"), "commodity_code"),
+                  "commodity_id")
+            .join(d["dim_variety"].select(F.col("variety_sk").alias("variety_id"), "variety_name"), "variety_id"))
+
+
+def test_incremental_silver_loads_equal_one_full_load(spark):
+    from price_warehouse.plans.jobs import run_silver_load
+
+    first = [{"offset": 0, "records": [record(market=f"M{i}", date=f"0{1 + i}/01/2024", modal_price=str(10 + i))
+                                       for i in range(4)]}]
+    later = first + [{"offset": 4, "records": [record(market="M1", date="02/01/2024", modal_price="99"),
+                                               record(market="M7", commodity="Potato", code="24",
+                                                      date="03/05/2024", modal_price="7")]}]
+    bronze_store = TableStore(spark, new_location(spark, "inc-bronze"))
+    silver_store = TableStore(spark, new_location(spark, "inc-silver"))
+    pages_df, records_df = landed_feed(spark, first)
+    b1 = run_strict_ingest(spark, pages_df, records_df, bronze_store, RUN_TS).bronze
+    one = run_silver_load(spark, b1, silver_store, RUN_TS, incremental=True)
+    ids_before = {tuple(r[:4]): r.arrival_id for r in _star(one).select(
+        "full_date", "market_name", "commodity_code", "variety_name", "arrival_id").collect()}
+    pages_df, records_df = landed_feed(spark, later)
+    b2 = run_strict_ingest(spark, pages_df, records_df, bronze_store, RUN_TS).bronze
+    two = run_silver_load(spark, b2, silver_store, RUN_TS, incremental=True)
+    assert two.run_log.where("status = 'SUCCESS' AND run_id = 2").first().rows_fact_prices == 2
+    full = run_silver_load(spark, b2, TableStore(spark, new_location(spark, "full-silver")), RUN_TS)
+    cols = ["full_date", "market_name", "district", "state", "commodity_code", "variety_name",
+            "min_price", "max_price", "modal_price", "source_batch_id"]
+    assert sorted(_star(two).select(*cols).collect()) == sorted(_star(full).select(*cols).collect())
+    ids_after = {tuple(r[:4]): r.arrival_id for r in _star(two).select(
+        "full_date", "market_name", "commodity_code", "variety_name", "arrival_id").collect()}
+    assert all(ids_after[k] == v for k, v in ids_before.items())
+    assert len(set(ids_after.values())) == len(ids_after)

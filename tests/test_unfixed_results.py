@@ -83,3 +83,16 @@ def test_legacy_current_diff_statuses(spark, data_root):
     assert statuses <= {"same", "values_differ", "legacy_rejects", "current_rejects", "both_reject", "text_differs"}
     assert "text_differs" not in statuses
     assert diff.count() == diff.select("pos").distinct().count()
+
+
+def test_silver_load_log_second_load_inserts_no_dimension_rows(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    log = {r.run_id: r for r in C.silver_load_log(spark, data_dir).collect()}
+    bronze_rows = C.upsert_prices(spark, data_dir).count()
+    first, second = log[1], log[2]
+    assert first.status == second.status == "SUCCESS" and first.error_message is None
+    assert first.rows_dim_commodity > 0 and first.rows_dim_market > 0 and first.rows_dim_date > 0
+    assert (second.rows_dim_commodity, second.rows_dim_market, second.rows_dim_variety, second.rows_dim_date) == \
+        (0, 0, 0, 0)
+    assert first.rows_fact_prices == second.rows_fact_prices == bronze_rows - C.fact_rejects(spark, data_dir).count()
+    assert all(r.run_finished_at >= r.run_started_at for r in log.values())
