@@ -68,3 +68,23 @@ def test_quarantine_stream_reports_each_bad_record_once(spark, tmp_path):
         query.awaitTermination()
     rejects = TableStore(spark, store_path).read("quarantine", S.QUARANTINE).collect()
     assert [(r.fetch_id, r.pos, r.invalid_fields) for r in rejects] == [(4, 14, ["arrival_date"])]
+
+
+def test_stream_blocked_at_a_bad_page_equals_one_batch_run(spark, tmp_path):
+    rows = [record(market=f"M{i}", date=f"{1 + i}/2/2024", modal_price=str(50 + i)) for i in range(8)]
+    pages = [{"offset": 0, "limit": 4, "total": "8", "records": rows[0:4]},
+             {"offset": 4, "limit": 4, "total": "8", "records": [record(date="bad")] + rows[5:8]},
+             {"offset": 4, "limit": 4, "total": "8", "records": rows[4:8]}]
+    pages_df, records_df = landed_feed(spark, pages)
+    records_path, pages_path = str(tmp_path / "feed_records"), str(tmp_path / "feed_pages")
+    records_df.write.parquet(records_path)
+    location = new_location(spark, "blocked-stream")
+    for row in sorted(pages_df.collect(), key=lambda r: r.fetch_id):
+        spark.createDataFrame([row], S.FEED_PAGES).write.mode("append").parquet(pages_path)
+        query = start_ingest_stream(spark, pages_path, records_path, TableStore(spark, f"{location}/store"),
+                                    f"{location}/checkpoint", RUN_TS)
+        query.awaitTermination()
+    streamed = TableStore(spark, f"{location}/store").read("bronze", S.BRONZE)
+    batch = run_strict_ingest(spark, pages_df, records_df, TableStore(spark, new_location(spark, "b")), RUN_TS)
+    assert sorted(streamed.collect()) == sorted(batch.bronze.collect())
+    assert batch.bronze.count() == 4
