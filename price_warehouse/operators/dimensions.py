@@ -77,7 +77,7 @@ def market_members(bronze: DataFrame) -> DataFrame:
 
 def variety_members(bronze: DataFrame, dim_commodity: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct (variety_name, commodity_sk) of rows whose code resolves, and the rows that do not."""
-    codes = dim_commodity.select("commodity_code", "commodity_sk")
+    codes = first_ids(dim_commodity, ["commodity_code"], "commodity_sk")
     resolved = bronze.join(codes, "commodity_code", "inner")
     members = resolved.select(F.col("variety").alias("variety_name"), "commodity_sk").distinct()
     rejects = bronze.join(codes, "commodity_code", "left_anti")
@@ -127,8 +127,18 @@ def load_dim_date(stored: DataFrame, bronze: DataFrame) -> DimensionLoad:
     return DimensionLoad(stored.unionByName(new), new)
 
 
+def first_ids(dim: DataFrame, key: list[str], sk_col: str) -> DataFrame:
+    """One id per natural key: the smallest, i.e. first inserted.
+
+    Stored dimensions are never changed, and a stored table may hold the same
+    natural key twice under two ids; a lookup must still find exactly one.
+    """
+    return dim.groupBy(*key).agg(F.min(sk_col).alias(sk_col))
+
+
 def with_commodity_sk(bronze: DataFrame, dim_commodity: DataFrame) -> DataFrame:
-    return bronze.join(dim_commodity.select("commodity_code", "commodity_sk"), "commodity_code", "left")
+    codes = first_ids(dim_commodity, ["commodity_code"], "commodity_sk")
+    return bronze.join(codes, "commodity_code", "left")
 
 
 def with_date_id(bronze: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -137,7 +147,8 @@ def with_date_id(bronze: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def with_market_sk(bronze: DataFrame, dim_market: DataFrame) -> DataFrame:
-    markets = dim_market.select(F.col("market_name").alias("market"), "district", "state", "market_sk")
+    markets = first_ids(dim_market, ["market_name", "district", "state"], "market_sk").withColumnRenamed(
+        "market_name", "market")
     return bronze.join(markets, ["market", "district", "state"], "left")
 
 
@@ -188,7 +199,8 @@ dim_m AS ({dim_m}),
 dim_v AS (
   SELECT CAST(row_number() OVER (ORDER BY variety_name, commodity_sk) AS INTEGER) AS variety_sk,
          variety_name, commodity_sk
-  FROM (SELECT DISTINCT b.variety AS variety_name, c.commodity_sk FROM b JOIN dim_c c USING (commodity_code))
+  FROM (SELECT DISTINCT b.variety AS variety_name, c.commodity_sk FROM b
+        JOIN (SELECT commodity_code, min(commodity_sk) AS commodity_sk FROM dim_c GROUP BY ALL) c USING (commodity_code))
 ),
 spine AS (
   SELECT CAST(unnest(generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY)) AS DATE) AS full_date
@@ -206,8 +218,10 @@ dim_d AS (
 resolved AS (
   SELECT b.*, c.commodity_sk, m.market_sk, v.variety_sk, d.date_id
   FROM b
-  LEFT JOIN dim_c c ON c.commodity_code = b.commodity_code
-  LEFT JOIN dim_m m ON m.market_name = b.market AND m.district = b.district AND m.state = b.state
+  LEFT JOIN (SELECT commodity_code, min(commodity_sk) AS commodity_sk FROM dim_c GROUP BY ALL) c
+    ON c.commodity_code = b.commodity_code
+  LEFT JOIN (SELECT market_name, district, state, min(market_sk) AS market_sk FROM dim_m GROUP BY ALL) m
+    ON m.market_name = b.market AND m.district = b.district AND m.state = b.state
   LEFT JOIN dim_v v ON v.variety_name = b.variety AND v.commodity_sk = c.commodity_sk
   LEFT JOIN dim_d d ON d.full_date = b.arrival_date
 ),

@@ -99,3 +99,14 @@ def test_incremental_silver_loads_equal_one_full_load(spark):
         "full_date", "market_name", "commodity_code", "variety_name", "arrival_id").collect()}
     assert all(ids_after[k] == v for k, v in ids_before.items())
     assert len(set(ids_after.values())) == len(ids_after)
+
+
+def test_a_repeated_stored_market_resolves_to_its_first_id(spark):
+    from price_warehouse.operators.dimensions import with_market_sk
+
+    # Made-up stored dimension holding one market twice (as a stored table may).
+    dim = spark.createDataFrame([(7, "M1", "D1", "S1"), (3, "M1", "D1", "S1"), (5, "M2", "D1", "S1")], S.DIM_MARKET)
+    bronze = spark.createDataFrame([("S1", "D1", "M1"), ("S1", "D1", "M2"), ("S1", "D1", "M3")],
+                                   "state string, district string, market string")
+    got = {r.market: r.market_sk for r in with_market_sk(bronze, dim).collect()}
+    assert got == {"M1": 3, "M2": 5, "M3": None}
