@@ -56,22 +56,24 @@ def upsert(target: DataFrame, changes: DataFrame, key: list[str], update_cols: l
     """Insert unseen keys whole; on a matched key overwrite ``update_cols`` (NULLs included).
 
     Columns are chosen by which side of the full join is present, never by
-    coalescing values, so a NULL in the changes overwrites a stored value.
+    coalescing values, so a NULL in the changes overwrites a stored value. Key
+    columns are never NULL (keys are validated before a merge), so this is a plain
+    equi-join on them.
     """
-    cols = target.columns
-    t = target.withColumn("_in_target", F.lit(True))
-    c = changes.select(*[F.col(x) for x in cols]).withColumn("_in_changes", F.lit(True))
-    t_alias, c_alias = t.alias("t"), c.alias("c")
-    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"c.{k}")) for k in key]
-    joined = t_alias.join(c_alias, cond, "full")
-    has_c = F.coalesce(F.col("c._in_changes"), F.lit(False))
-    has_t = F.coalesce(F.col("t._in_target"), F.lit(False))
+    others = [c for c in target.columns if c not in key]
+    t = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in others], F.lit(True).alias("_in_target"))
+    c = changes.select(*key, *[F.col(x).alias(f"_c_{x}") for x in others], F.lit(True).alias("_in_changes"))
+    joined = t.join(c, key, "full")
+    has_c = F.coalesce(F.col("_in_changes"), F.lit(False))
+    has_t = F.coalesce(F.col("_in_target"), F.lit(False))
     out = []
-    for x in cols:
-        if x in update_cols:
-            out.append(F.when(has_c, F.col(f"c.{x}")).otherwise(F.col(f"t.{x}")).alias(x))
+    for x in target.columns:
+        if x in key:
+            out.append(F.col(x))
+        elif x in update_cols:
+            out.append(F.when(has_c, F.col(f"_c_{x}")).otherwise(F.col(f"_t_{x}")).alias(x))
         else:
-            out.append(F.when(has_t, F.col(f"t.{x}")).otherwise(F.col(f"c.{x}")).alias(x))
+            out.append(F.when(has_t, F.col(f"_t_{x}")).otherwise(F.col(f"_c_{x}")).alias(x))
     return joined.select(*out)
 
 
