@@ -28,7 +28,14 @@ from price_warehouse.operators.records import column_violations, parse_landed
 from price_warehouse.plans import bronze as B
 from price_warehouse.plans import jobs as J
 from price_warehouse.plans.legacy import lenient_rows, restamp_merge, stamp
-from price_warehouse.plans.tables import TableStore, empty_table, new_location, read_table, write_table
+from price_warehouse.plans.tables import (
+    TableStore,
+    empty_table,
+    ensure_checkpoint_dir,
+    new_location,
+    read_table,
+    write_table,
+)
 from price_warehouse.sources import landed as L
 
 # Run time of the catalog jobs, passed in so their output is reproducible.
@@ -64,6 +71,12 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.current_prices(pages, records, S.CURRENT_PIPELINE)
 
 
+def _bronze_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze computed once and checkpointed, for jobs that read it in several branches (dimensions, lookups)."""
+    ensure_checkpoint_dir(spark)
+    return _bronze(spark, data_dir).checkpoint()
+
+
 def _empty(spark: SparkSession, schema) -> DataFrame:
     return empty_table(spark, schema)
 
@@ -356,7 +369,7 @@ def dim_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variety dimension from bronze; rows whose commodity does not resolve go to rejects."""
-    bronze = _bronze(spark, data_dir)
+    bronze = _bronze_once(spark, data_dir)
     commodity = D.load_dim_commodity(_empty(spark, S.DIM_COMMODITY), bronze).table
     load, rejects = D.load_dim_variety(_empty(spark, S.DIM_VARIETY), bronze, commodity)
     store = TableStore(spark, new_location(spark, "dim_variety"))
@@ -379,28 +392,28 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze row's commodity surrogate key by its code."""
-    bronze = _bronze(spark, data_dir)
+    bronze = _bronze_once(spark, data_dir)
     dims = _dims(spark, bronze)
     return D.lookup_columns(D.with_commodity_sk(bronze, dims["commodity"]), ["commodity_sk"])
 
 
 def lookup_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze row's date key by its arrival date."""
-    bronze = _bronze(spark, data_dir)
+    bronze = _bronze_once(spark, data_dir)
     dims = _dims(spark, bronze)
     return D.lookup_columns(D.with_date_id(bronze, dims["date"]), ["date_id"])
 
 
 def lookup_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze row's market surrogate key by market name, district and state."""
-    bronze = _bronze(spark, data_dir)
+    bronze = _bronze_once(spark, data_dir)
     dims = _dims(spark, bronze)
     return D.lookup_columns(D.with_market_sk(bronze, dims["market"]), ["market_sk"])
 
 
 def lookup_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze row's variety surrogate key by variety name and commodity."""
-    bronze = _bronze(spark, data_dir)
+    bronze = _bronze_once(spark, data_dir)
     dims = _dims(spark, bronze)
     with_sk = D.with_variety_sk(D.with_commodity_sk(bronze, dims["commodity"]), dims["variety"])
     return D.lookup_columns(with_sk, ["commodity_sk", "variety_sk"])
@@ -423,14 +436,14 @@ def fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows the fact load cannot place, with the lookup that failed."""
-    bronze = _bronze(spark, data_dir)
+    bronze = _bronze_once(spark, data_dir)
     dims = _dims(spark, bronze)
     return unresolved(resolve_keys(bronze, dims["commodity"], dims["market"], dims["variety"], dims["date"]))
 
 
 def monthly_commodity_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly modal-price statistics per commodity over the star schema."""
-    bronze = _bronze(spark, data_dir)
+    bronze = _bronze_once(spark, data_dir)
     dims = _dims(spark, bronze)
     resolved = resolve_keys(bronze, dims["commodity"], dims["market"], dims["variety"], dims["date"])
     fact = load_fact(_empty(spark, S.FACT_PRICES), resolved, RUN_TS).table

@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 from price_warehouse.schemas import PRICE_KEY
 
 MARKET = ["state", "district", "market"]
+
+
+def exact_mean(col: str):
+    """Mean of a decimal column as double: the exact decimal sum divided once by the count.
+
+    Summing doubles would make the last digit depend on the order rows are added in.
+    """
+    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
 SERIES = ["state", "district", "market", "commodity_code", "variety"]
 
 
@@ -31,7 +39,7 @@ def daily_commodity_stats(bronze: DataFrame) -> DataFrame:
                  F.count_distinct(*MARKET).alias("n_markets"),
                  F.min("modal_price").alias("min_modal_price"),
                  F.max("modal_price").alias("max_modal_price"),
-                 F.avg(F.col("modal_price").cast("double")).alias("avg_modal_price")))
+                 exact_mean("modal_price").alias("avg_modal_price")))
 
 
 def reporting_gaps(bronze: DataFrame) -> DataFrame:
@@ -82,7 +90,7 @@ def monthly_prices(fact: DataFrame, dim_date: DataFrame, dim_commodity: DataFram
         F.count_distinct("market_id").alias("n_markets"),
         F.min("modal_price").alias("min_modal_price"),
         F.max("modal_price").alias("max_modal_price"),
-        F.avg(F.col("modal_price").cast("double")).alias("avg_modal_price"),
+        exact_mean("modal_price").alias("avg_modal_price"),
     ).select("commodity_code", "commodity_name", "year", "month", "n_facts", "n_markets",
              "min_modal_price", "max_modal_price", "avg_modal_price")
 
@@ -185,7 +193,7 @@ QUALIFY row_number() OVER (PARTITION BY state, district, market, commodity_code,
 DAILY_COMMODITY_SQL = f"""
 SELECT commodity_code, arrival_date, count(*) AS n_rows, count(DISTINCT (state, district, market)) AS n_markets,
        min(modal_price) AS min_modal_price, max(modal_price) AS max_modal_price,
-       avg(CAST(modal_price AS DOUBLE)) AS avg_modal_price
+       CAST(sum(modal_price) AS DOUBLE) / count(modal_price) AS avg_modal_price
 FROM ({_B}) WHERE modal_price IS NOT NULL GROUP BY commodity_code, arrival_date
 """
 

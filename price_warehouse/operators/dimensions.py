@@ -287,7 +287,9 @@ MONTHLY_PRICES_SQL = f"""
 WITH {_STAR}
 SELECT c.commodity_code, c.commodity_name, d.year, d.month, count(*) AS n_facts,
        count(DISTINCT f.market_id) AS n_markets, min(f.modal_price) AS min_modal_price,
-       max(f.modal_price) AS max_modal_price, avg(CAST(f.modal_price AS DOUBLE)) AS avg_modal_price
+       max(f.modal_price) AS max_modal_price,
+       CASE WHEN count(f.modal_price) > 0 THEN CAST(sum(f.modal_price) AS DOUBLE) / count(f.modal_price) END
+         AS avg_modal_price
 FROM fact f JOIN dim_d d USING (date_id) JOIN dim_c c ON c.commodity_sk = f.commodity_id
 GROUP BY c.commodity_code, c.commodity_name, d.year, d.month
 """
