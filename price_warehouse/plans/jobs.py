@@ -333,6 +333,5 @@ _SCHEMAS = {"dim_commodity": S.DIM_COMMODITY, "dim_market": S.DIM_MARKET, "dim_v
 
 
 def _append_log(spark: SparkSession, store: TableStore, row: tuple) -> int:
-    log_table = store.read("silver_load_log", S.SILVER_RUN_LOG)
-    new = rows_frame(spark, [row], S.SILVER_RUN_LOG)
-    return store.publish({"silver_load_log": (log_table.unionByName(new), S.SILVER_RUN_LOG)})
+    """Append one run-log row as its own committed version (the log is never rewritten)."""
+    return store.publish({}, {"silver_load_log": (rows_frame(spark, [row], S.SILVER_RUN_LOG), S.SILVER_RUN_LOG)})
