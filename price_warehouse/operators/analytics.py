@@ -7,7 +7,7 @@ shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from price_warehouse.schemas import PRICE_KEY
@@ -15,7 +15,7 @@ from price_warehouse.schemas import PRICE_KEY
 MARKET = ["state", "district", "market"]
 
 
-def exact_mean(col: str):
+def exact_mean(col: str) -> Column:
     """Mean of a decimal column as double: the exact decimal sum divided once by the count.
 
     Summing doubles would make the last digit depend on the order rows are added in.

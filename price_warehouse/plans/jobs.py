@@ -13,15 +13,15 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from price_warehouse import schemas as S
 from price_warehouse.operators import dimensions as D
+from price_warehouse.operators.batches import batch_summary, gate_batches, mark_kept
 from price_warehouse.operators.facts import fact_month, load_fact, resolve_keys, unresolved
 from price_warehouse.operators.merge import upsert
-from price_warehouse.operators.batches import batch_summary, gate_batches, mark_kept
 from price_warehouse.plans.bronze import StrictIngest, apply_gate, pipeline_batches
 from price_warehouse.plans.legacy import lenient_rows, restamp_merge, stamp
 from price_warehouse.plans.tables import TableStore, empty_table, ensure_checkpoint_dir, rows_frame
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 BRONZE_PARTITION_NAME = "part"
 
 
-def bronze_partition():
+def bronze_partition() -> Column:
     """Arrival month of a bronze row, the unit in which bronze is rewritten."""
     return F.date_format("arrival_date", "yyyy-MM")
 
@@ -43,6 +43,8 @@ class PageRejected(RuntimeError):
 
 @dataclass
 class IngestResult:
+    """Tables a strict run published (read back from the store) and its first invalid page, if any."""
+
     bronze: DataFrame
     audit: DataFrame
     cursors: DataFrame
@@ -177,6 +179,8 @@ def first_invalid_page(run: StrictIngest) -> dict | None:
 
 @dataclass
 class LegacyResult:
+    """Tables a legacy run published, read back from the store."""
+
     table: DataFrame
     quarantine: DataFrame
     cursors: DataFrame
@@ -221,6 +225,8 @@ def run_legacy_ingest(
 
 @dataclass
 class SilverResult:
+    """The star after a silver load (dimensions by name, fact, rejects) and its run log."""
+
     dims: dict
     fact: DataFrame
     rejects: DataFrame
