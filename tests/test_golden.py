@@ -163,3 +163,16 @@ def test_catalog_over_a_written_folder(spark, tmp_path):
     folder = write_feed(pages, records, str(tmp_path / "feed"))
     assert _bronze_rows(C.upsert_prices(spark, folder)) == GOLDEN_BRONZE
     assert _bronze_rows(C.incremental_ingest(spark, folder)) == GOLDEN_BRONZE
+
+
+def test_column_rules_report_nulls_then_lengths_then_overflows(spark, tmp_path):
+    # Made-up records: a null state, a market name over 100 characters, a price of 10^10.
+    pages, records = landed_feed(spark, [{"offset": 0, "records": [
+        record(state=None, market="m" * 101, max_price="10000000000"),
+        record(grade="g" * 100, min_price="9999999999.994"),
+        record(date=..., variety="v" * 101, modal_price="9999999999.995"),
+    ]}])
+    folder = write_feed(pages, records, str(tmp_path / "feed"))
+    got = {r.pos: r.violations for r in C.check_columns(spark, folder).collect()}
+    assert got == {0: ["state:null", "market:length", "max_price:overflow"],
+                   2: ["arrival_date:null", "variety:length", "modal_price:overflow"]}
