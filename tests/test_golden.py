@@ -176,3 +176,18 @@ def test_column_rules_report_nulls_then_lengths_then_overflows(spark, tmp_path):
     got = {r.pos: r.violations for r in C.check_columns(spark, folder).collect()}
     assert got == {0: ["state:null", "market:length", "max_price:overflow"],
                    2: ["arrival_date:null", "variety:length", "modal_price:overflow"]}
+
+
+def test_lenient_rules_and_quarantine(spark, tmp_path):
+    from price_warehouse.plans.legacy import lenient_rows
+
+    pages, records = landed_feed(spark, [{"offset": 0, "pipeline": S.LEGACY_PIPELINE, "records": [
+        record(min_price=..., max_price=" ", modal_price="0"),
+        record(market="M2", commodity=..., grade=...),
+        record(market="M3", date="31/02/2024", modal_price="NR"),
+    ]}])
+    rows = {r.pos: r for r in lenient_rows(pages, records).collect()}
+    assert rows[0].accepted and (rows[0].min_price, rows[0].max_price, str(rows[0].modal_price)) == (None, None, "0.00")
+    assert rows[1].accepted and rows[1].commodity is None and rows[1].grade is None
+    assert not rows[2].accepted and rows[2].reject_fields == ["arrival_date", "modal_price"]
+    assert rows[2].market == "M3" and rows[2].arrival_date is None
