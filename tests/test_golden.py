@@ -191,3 +191,25 @@ def test_lenient_rules_and_quarantine(spark, tmp_path):
     assert rows[1].accepted and rows[1].commodity is None and rows[1].grade is None
     assert not rows[2].accepted and rows[2].reject_fields == ["arrival_date", "modal_price"]
     assert rows[2].market == "M3" and rows[2].arrival_date is None
+
+
+def test_fetch_diagnostics_on_a_made_up_fetch_log(spark, tmp_path):
+    full = [record(market=f"M{i}") for i in range(4)]
+    pages, records = landed_feed(spark, [
+        {"offset": 0, "records": full, "total": " 10"},                       # 1: ok
+        {"offset": 4, "records": full[:2], "total": "10"},                    # 2: short page
+        {"offset": 4, "records": [], "http_status": None, "status": None},    # 3: no response
+        {"offset": 4, "records": full, "total": "10"},                        # 4: full refetch
+        {"offset": 8, "records": [], "http_status": 503, "status": None},     # 5: HTTP error
+        {"offset": 8, "records": [], "status": "error"},                      # 6: error status
+        {"offset": 0, "records": full, "total": "10"},                        # 7: replay
+        {"offset": 12, "records": [], "total": "10"},                         # 8: empty page
+    ])
+    folder = write_feed(pages, records, str(tmp_path / "feed"))
+    assert {(r.page_offset, tuple(r.fetch_ids), tuple(r.record_counts)) for r in C.replayed_pages(spark, folder).collect()} \
+        == {(0, (1, 7), (4, 4)), (4, (2, 4), (2, 4))}
+    assert [(r.fetch_id, r.records, r.total) for r in C.short_pages(spark, folder).collect()] == [(2, 2, 10)]
+    health = {r.outcome: (r.attempts, r.pages) for r in C.fetch_health(spark, folder).collect()}
+    assert health == {"ok": (4, 2), "no_response": (1, 1), "http_503": (1, 1), "status_error": (1, 1), "empty": (1, 1)}
+    urls = [r.source_api for r in C.redact_request_urls(spark, folder).collect()]
+    assert urls and all("?" not in u and "api-key" not in u for u in urls)
