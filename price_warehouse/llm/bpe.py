@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from price_warehouse.llm.batches import small, with_mapped, with_small_batches
 from price_warehouse.llm.perfect_hash import PerfectHash
 from price_warehouse.llm.word_ids import CACHED_WORDS, WordIds
 
@@ -113,11 +114,11 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     ``ranks_path`` must be readable by every executor. A null text has no ids. Repeated
     rows and null keys are kept; other columns are ignored.
     """
-    docs = docs.select(F.col(key), F.col(text).alias("_text"))
+    docs = with_small_batches(docs).select(F.col(key), F.col(text).alias("_text"))
 
     def batches(parts):
         own = vocabulary(ranks_path)
-        for part in parts:
+        for part in small(parts):
             ids = pa.array(own.encode(part.column(1).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([part.column(0), ids], names=[key, "ids"])
 
@@ -126,11 +127,7 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for; null ids give no bytes."""
-    @F.pandas_udf("binary")
-    def to_bytes(column):
-        return column.map(lambda x: vocabulary(ranks_path).decode(x or b""))
-
-    return encoded.withColumn("decoded", to_bytes(ids))
+    return with_mapped(encoded, "decoded", "binary", pa.binary(), lambda x: vocabulary(ranks_path).decode(x or b""), ids)
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -138,11 +135,11 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, key: str = "doc_id", te
 
     The two steps run in one pass, so neither ids nor decoded bytes leave the task.
     """
-    docs = docs.select(F.col(key), F.col(text).alias("_text"))
+    docs = with_small_batches(docs).select(F.col(key), F.col(text).alias("_text"))
 
     def batches(parts):
         own = vocabulary(ranks_path)
-        for part in parts:
+        for part in small(parts):
             rows = [(len(ids) // 4, sha256(ids).hexdigest(), sha256(own.decode(ids)).hexdigest())
                     for ids in own.encode(part.column(1).to_pylist())]
             counts, of_ids, of_bytes = zip(*rows, strict=True) if rows else ((), (), ())

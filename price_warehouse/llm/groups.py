@@ -6,13 +6,14 @@ pairs, and a large group is compared in pairs of blocks that different tasks tak
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from price_warehouse.llm.batches import runs
 from price_warehouse.llm.storage import saved
 
 
@@ -79,24 +80,3 @@ def compared_in_blocks(rows: DataFrame, size: int, compare: Callable[[pa.Table],
             yield report(table, linked)
 
     return dealt.mapInArrow(batches, schema)
-
-
-def runs(parts: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """Rows with the same value of an integer column that stand together, as one table each."""
-    held: list[pa.Table] = []
-    for part in parts:
-        table = pa.Table.from_batches([part])
-        if not len(table):
-            continue
-        values = table[column].to_numpy()
-        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
-        if held and held[-1][column][0].as_py() != values[0]:
-            yield pa.concat_tables(held).combine_chunks()
-            held = []
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            held.append(table.slice(start, end - start))
-            if end < len(values):
-                yield pa.concat_tables(held).combine_chunks()
-                held = []
-    if held:
-        yield pa.concat_tables(held).combine_chunks()

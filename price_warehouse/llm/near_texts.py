@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from price_warehouse.llm.batches import small, with_small_batches
 from price_warehouse.llm.groups import compared_in_blocks, components, roots
 from price_warehouse.llm.storage import saved
 
@@ -68,7 +69,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(parts):
-    for part in parts:
+    for part in small(parts):
         found = [shingles(text) for text in part.column(1).to_pylist()]
         values = np.concatenate([signature(x) for x in found] or [np.zeros(0, np.uint32)]).view(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -78,7 +79,7 @@ def _signatures(parts):
 
 
 def _sets(parts):
-    for part in parts:
+    for part in small(parts):
         yield pa.RecordBatch.from_arrays(
             [part.column(0), pa.array([shingles(t).view(np.int64) for t in part.column(1).to_pylist()], pa.list_(pa.int64()))],
             names=["text_id", "shingles"])
@@ -144,7 +145,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     the smallest key. Texts without words, null ones among them, link with nothing. Rows
     that repeat a key are compared like any others.
     """
-    docs = docs.select(F.col(key).alias("key"), F.md5(F.coalesce(F.col(text), F.lit(""))).alias("text_id"), F.col(text).alias("text"))
+    docs = with_small_batches(docs).select(F.col(key).alias("key"), F.md5(F.coalesce(F.col(text), F.lit(""))).alias("text_id"), F.col(text).alias("text"))
     rows = docs.select("key", "text_id")
     copies = rows.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("key").alias("first"))
     signed = docs.select("text_id", "text").mapInArrow(_signatures, "text_id string, n long, signature array<int>").filter("n > 0")

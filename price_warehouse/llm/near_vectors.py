@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from price_warehouse.llm.groups import compared_in_blocks, components, roots, runs
+from price_warehouse.llm.batches import runs
+from price_warehouse.llm.groups import compared_in_blocks, components, roots
 from price_warehouse.llm.storage import saved
 
 WINDOW = 1024

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from price_warehouse.llm.batches import small, with_small_batches
 from price_warehouse.llm.word_ids import library_ids
 
 #: A piece: document number, first id in the document, ids as bytes.
@@ -91,7 +92,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
     ``offset`` in that sequence. A null or empty text is its end id alone. Repeated rows are
     packed as separate documents; other columns are ignored.
     """
-    docs = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    docs = with_small_batches(docs).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     kind = docs.schema["_key"].dataType
     names = ["_key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
@@ -112,7 +113,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
             return found
 
         schema = None
-        for part in parts:
+        for part in small(parts):
             schema = schema or pa.schema([("_key", part.schema.field(0).type), *((n, pa.binary() if n == "ids" else pa.int64()) for n in names[1:])])
             keys, found = part.column(0).to_pylist(), []
             for doc_key, ids in zip(keys, library_ids(tokenizer_path).batch(part.column(1).to_pylist()), strict=True):

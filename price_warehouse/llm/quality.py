@@ -13,10 +13,11 @@ import re
 from collections import Counter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from price_warehouse.llm.batches import with_mapped
 from price_warehouse.llm.storage import saved
 
 WINDOW = 5
@@ -88,11 +89,20 @@ def vote_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.n
 
 
 def _fitted(spark: SparkSession, votes: DataFrame) -> DataFrame:
-    """For each combination in the column ``votes``, the probability ``good``: a table bounded by the number of rules."""
-    seen = votes.groupBy("votes").count().collect()
-    table = np.array([r["votes"] for r in seen]).reshape(len(seen), -1)
+    """For each combination in the column ``_votes``, the probability ``_good``: a table bounded by the number of rules."""
+    seen = votes.groupBy("_votes").count().collect()
+    table = np.array([r["_votes"] for r in seen]).reshape(len(seen), -1)
     good = vote_model(table, np.array([r["count"] for r in seen], float))
-    return spark.createDataFrame([(r["votes"], float(p)) for r, p in zip(seen, good, strict=True)], "votes array<int>, good double")
+    return F.broadcast(spark.createDataFrame([(r["_votes"], float(p)) for r, p in zip(seen, good, strict=True)], "_votes array<int>, _good double"))
+
+
+def _counted(docs: DataFrame, text: str, rules: dict[str, str]) -> tuple[DataFrame, str]:
+    """Add ``_counts`` and ``_votes``; also the base check, all in terms of ``_counts``."""
+    def on_counts(expression: str) -> str:
+        return re.sub(rf"\b({'|'.join(COUNTS)})\b", lambda name: f"_counts[{COUNTS.index(name[0])}]", expression)
+
+    docs = with_mapped(docs, "_counts", "array<bigint>", pa.list_(pa.int64()), text_counts, text)
+    return docs.withColumn("_votes", F.expr(f"array({', '.join(map(on_counts, rules.values()))})")), on_counts(BASE_FAILED)
 
 
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: dict[str, str] = RULES) -> DataFrame:
@@ -102,11 +112,12 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: dict[
     text has no words and fails. Repeated rows and null keys are kept apart; other columns
     are ignored.
     """
-    counted = docs.select(F.col(key).alias("_key"), _counts(F.col(text)).alias("counts")).select("_key", "counts.*")
-    counted = saved(counted.withColumn("votes", F.expr(f"array({', '.join(rules.values())})")), "quality_votes")
-    return (counted.join(_fitted(docs.sparkSession, counted), "votes").withColumn("base_failed", F.expr(BASE_FAILED))
-            .select(F.col("_key").alias(key), *COUNTS, "good", "base_failed",
-                    (~F.col("base_failed") & (F.col("good") >= 0.5)).alias("kept")))
+    counted, failed = _counted(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), "_text", rules)
+    counted = saved(counted.select("_key", "_counts", "_votes"), "quality_votes")
+    return (counted.join(_fitted(docs.sparkSession, counted), "_votes").withColumn("base_failed", F.expr(failed))
+            .select(F.col("_key").alias(key), *(F.col("_counts")[i].alias(c) for i, c in enumerate(COUNTS)),
+                    F.col("_good").alias("good"), "base_failed",
+                    (~F.col("base_failed") & (F.col("_good") >= 0.5)).alias("kept")))
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: dict[str, str] = RULES) -> DataFrame:
@@ -115,15 +126,6 @@ def keep_good(docs: DataFrame, text: str = "text", rules: dict[str, str] = RULES
     Texts are counted again once the votes are weighed, so that none is shuffled or stored.
     """
     names = docs.columns
-    rows = docs.select(F.struct("*").alias("_row"), _counts(F.col(text)).alias("_counts")).select("_row", "_counts.*")
-    rows = rows.withColumn("votes", F.expr(f"array({', '.join(rules.values())})"))
-    return (rows.join(_fitted(docs.sparkSession, rows.select("votes")), "votes")
-            .filter(f"good >= 0.5 AND NOT ({BASE_FAILED})").select(*(F.col("_row")[n].alias(n) for n in names)))
-
-
-def _count_frame(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_counts(t) for t in texts], columns=list(COUNTS), dtype="int64")
-
-
-def _counts(text: Column) -> Column:
-    return F.pandas_udf(_count_frame, ", ".join(f"{c} long" for c in COUNTS))(text)
+    counted, failed = _counted(docs, text, rules)
+    votes, _ = _counted(docs.select(text), text, rules)
+    return (counted.join(_fitted(docs.sparkSession, votes), "_votes").filter(f"_good >= 0.5 AND NOT ({failed})").select(names))

@@ -9,10 +9,12 @@ from __future__ import annotations
 import os
 from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from price_warehouse.llm import bpe, near_texts, near_vectors, packing, quality, repeats, secrets, token_shards, url_filter, warc
+from price_warehouse.llm.batches import with_mapped
 from price_warehouse.plans.tables import new_location
 
 #: Web addresses that are known to be fine or not: a host with its subdomains, and how the path begins.
@@ -102,8 +104,9 @@ def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document covered by strings of 200 bytes that occur elsewhere too, and a digest of the rest."""
     found = repeats.repeated_spans(_table(spark, folder, "documents").select("doc_id", "text"))
-    digest = F.pandas_udf(lambda texts, spans: texts.combine(spans, lambda t, s: sha256(repeats.remaining(t, s)).hexdigest()), "string")
+    found = with_mapped(found, "kept_sha256", "string", pa.string(), lambda t, s: sha256(repeats.remaining(t, s)).hexdigest(),
+                        "text", "repeated")
     return found.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.expr("aggregate(repeated, 0L, (n, s) -> n + s.last - s.first)").alias("n_removed"),
-        F.size("repeated").cast("long").alias("n_spans"), digest("text", "repeated").alias("kept_sha256"))
+        F.size("repeated").cast("long").alias("n_spans"), "kept_sha256")

@@ -5,10 +5,10 @@ every byte of the longest text. So the windows are first dealt to small groups i
 equal ones meet: neighbouring windows that have their smallest hash of 32 bytes in the same
 place form a stretch, and the hash is its group. Stretches alone in their group hold nothing
 repeated, equal stretches are repeated whole, and only the others, around the ends of a
-repeated passage, are compared: their suffixes are sorted column by column. Each round puts
-one more symbol in front of every suffix known so far, which keeps them in order (the
-collection's Burrows-Wheeler transform), and neighbours with a common prefix of the wanted
-length are repeated.
+repeated passage, are compared, as a collection of windows that is sorted column by column.
+Each round puts one more symbol in front of what is known of every window. A stable sort by
+that symbol keeps all of them in order, neighbours that were equal and got the same symbol
+stay equal, and windows that equal no other leave the collection.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from price_warehouse.llm.groups import runs
+from price_warehouse.llm.batches import runs, small, with_mapped, with_small_batches
 from price_warehouse.llm.storage import saved
 
 LENGTH = 200
 GRAM = 32
 #: Longer texts are hashed in parts of this many bytes; a place in a part fits in 24 bits.
 PART = (1 << 24) - LENGTH
-#: Stretches whose suffixes are sorted together; a single larger group is sorted as a whole.
+#: Stretches whose windows are sorted together; a single larger group is sorted as a whole.
 SORTED_TOGETHER = 2000
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, 6, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -54,43 +54,47 @@ def stretches(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _stretch_rows(parts):
-    for part in parts:
-        for row in range(len(part)):
-            a, b, text = (part.column(i)[row].as_py() for i in range(3))
-            for group, digest, start, n in stretches((text or "").encode()):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(group), a)), pa.array(np.full(len(group), b)), pa.array(group), pa.array(digest),
-                     pa.array(start), pa.array(n)], names=["a", "b", "group", "digest", "start", "n"])
+    for part in small(parts):
+        found = [(a, b, *columns) for a, b, text in zip(*(c.to_pylist() for c in part.columns), strict=True)
+                 for columns in stretches(text.encode())]
+        if found:
+            columns = [np.repeat(np.array([x[i] for x in found]), [len(x[2]) for x in found]) for i in (0, 1)]
+            columns += [np.concatenate([x[i] for x in found]) for i in range(2, 6)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "group", "digest", "start", "n"])
 
 
 def repeated_windows(strings: list[bytes]) -> list[np.ndarray]:
-    """For each string, which of its windows occur more than once in all strings together."""
+    """For each string, which of its windows occur more than once in all strings together.
+
+    ``order`` holds the windows by what has been read of them so far, from their ends;
+    windows that are equal so far share a ``group``.
+    """
     text = np.frombuffer(b"".join(strings), np.uint8)
-    sizes = np.array([len(x) for x in strings], np.int32)
-    ends = np.cumsum(sizes, dtype=np.int32)
-    order, before = ends, sizes  # where each suffix starts, and the symbols before it in its string
-    for _ in range(int(sizes.max(initial=0))):
-        more = before > 0
-        order, before = order[more] - 1, before[more] - 1
-        by_symbol = np.argsort(text[order], kind="stable")
-        order, before = np.concatenate([ends, order[by_symbol]]), np.concatenate([sizes, before[by_symbol]])
-    whole = np.zeros(len(text) + 1, bool)
-    for end, size in zip(ends.tolist(), sizes.tolist(), strict=True):
-        whole[end - size : end - LENGTH + 1] = True
-    order = order[whole[order]]
-    windows = np.lib.stride_tricks.sliding_window_view(text, LENGTH) if len(order) else None
-    repeated = np.zeros(len(text) + 1, bool)
-    for i in range(0, len(order) - 1, 50_000):
-        some = order[i : i + 50_001]
-        own = windows[some]
-        same = np.flatnonzero((own[1:] == own[:-1]).all(1))
-        repeated[some[same]] = repeated[some[same + 1]] = True
-    return [repeated[end - size : end - LENGTH + 1] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
+    sizes = np.array([len(x) for x in strings], np.int64)
+    firsts = np.cumsum(sizes) - sizes
+    window = np.zeros(len(text), bool)
+    for first, size in zip(firsts.tolist(), sizes.tolist(), strict=True):
+        window[first : first + size - LENGTH + 1] = True
+    order = np.flatnonzero(window)
+    group = np.zeros(len(order), np.int32)
+    for column in range(LENGTH - 1, -1, -1):
+        symbols = text[order + column]
+        by_symbol = np.argsort(symbols, kind="stable")
+        order, group, symbols = order[by_symbol], group[by_symbol], symbols[by_symbol]
+        begins = np.ones(len(order) + 1, bool)
+        begins[1:-1] = (symbols[1:] != symbols[:-1]) | (group[1:] != group[:-1])
+        group = np.cumsum(begins[:-1], dtype=np.int32)
+        if column % 8 == 0:
+            shared = ~(begins[:-1] & begins[1:])
+            order, group = order[shared], group[shared]
+    window[:] = False
+    window[order] = True
+    return [window[first : first + size - LENGTH + 1] for first, size in zip(firsts.tolist(), sizes.tolist(), strict=True)]
 
 
 def _pieces(parts):
     """Cut the bytes of its stretches out of each text."""
-    for part in parts:
+    for part in small(parts):
         for row in part.to_pylist():
             data = row["text"].encode()
             found = row["stretches"]
@@ -141,7 +145,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     or another. Spans are in order and apart from each other. Null and short texts have none.
     Rows are told apart by their texts, so repeated and null keys do not matter.
     """
-    hashed = docs.withColumns({"_a": F.xxhash64(text), "_b": F.xxhash64(F.lit(1), F.col(text))})
+    hashed = with_small_batches(docs).withColumns({"_a": F.xxhash64(text), "_b": F.xxhash64(F.lit(1), F.col(text))})
     texts = hashed.filter(F.octet_length(text) >= LENGTH).select(F.col("_a").alias("a"), F.col("_b").alias("b"), F.col(text).alias("text"))
     found = texts.mapInArrow(_stretch_rows, "a long, b long, group long, digest long, start long, n long")
     shared = (found.groupBy("group").agg(F.count("*").alias("all"), F.min("digest").alias("x"), F.max("digest").alias("y"))
@@ -162,11 +166,10 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spans = spans.distinct().groupBy("a", "b").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     joined = hashed.join(spans.withColumnsRenamed({"a": "_a", "b": "_b"}), ["_a", "_b"], "left").drop("_a", "_b")
 
-    @F.pandas_udf("array<struct<first: bigint, last: bigint>>")
-    def merged(column):
-        return column.map(lambda x: [{"first": a, "last": b} for a, b in _merged([(s["first"], s["last"]) for s in x])])
-
-    return joined.withColumn("repeated", merged(F.coalesce("spans", F.expr("array()")))).drop("spans")
+    spans = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+    return with_mapped(joined, "repeated", "array<struct<first: bigint, last: bigint>>", spans,
+                       lambda x: [{"first": a, "last": b} for a, b in _merged([(s["first"], s["last"]) for s in x or ()])],
+                       "spans").drop("spans")
 
 
 def remaining(text: str | None, spans: list) -> bytes:
@@ -180,8 +183,7 @@ def remaining(text: str | None, spans: list) -> bytes:
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut the repeated strings out of every text; characters that a cut splits go too."""
-    @F.pandas_udf("string")
-    def cut(texts, spans):
-        return texts.combine(spans, lambda t, s: remaining(t, s).decode(errors="ignore") if len(s) else t)
+    def cut(text: str | None, spans: list) -> str | None:
+        return remaining(text, spans).decode(errors="ignore") if spans else text
 
-    return repeated_spans(docs, key, text).withColumn(text, cut(text, "repeated")).drop("repeated")
+    return with_mapped(repeated_spans(docs, key, text), text, "string", pa.string(), cut, text, "repeated").drop("repeated")

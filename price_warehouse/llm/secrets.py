@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from price_warehouse.llm.automaton import compiled
+from price_warehouse.llm.batches import small, with_mapped, with_small_batches
 
 
 @dataclass(frozen=True)
@@ -80,11 +81,11 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[
 
     Repeated rows and null keys are kept; other columns are ignored.
     """
-    docs = docs.select(F.col(key), F.col(text).alias("_text"))
+    docs = with_small_batches(docs).select(F.col(key), F.col(text).alias("_text"))
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def batches(parts):
-        for part in parts:
+        for part in small(parts):
             found = [[dict(zip(("start", "end", "kind"), x, strict=True)) for x in find_secrets(t, rules)]
                      for t in part.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, spans)], names=[key, "secrets"])
@@ -95,11 +96,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[
 
 def redact(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mark``; overlapping ones are replaced together."""
-    @F.pandas_udf("string")
-    def cleaned(texts):
-        return texts.map(lambda t: _redacted(t, rules, mark))
-
-    return docs.withColumn(text, cleaned(F.col(text)))
+    return with_mapped(docs, text, "string", pa.string(), lambda t: _redacted(t, rules, mark), text)
 
 
 def _redacted(text: str | None, rules: tuple[Rule, ...], mark: str) -> str | None:

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from price_warehouse.llm.batches import small, with_small_batches
 from price_warehouse.llm.perfect_hash import PerfectHash
 from price_warehouse.llm.word_ids import library_ids
 
@@ -83,7 +84,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, k
     other; a null text is its end id alone.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    docs = with_small_batches(docs).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     FileSystem.from_uri(path)[0].create_dir(FileSystem.from_uri(path)[1], recursive=True)
 
     def shards(parts):
@@ -92,7 +93,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, k
         name, own = f"{folder}/shard-{task.partitionId():05}", f".{task.taskAttemptId()}"
         keys, lengths = [], []
         with files.open_output_stream(f"{name}.ids{own}") as out:
-            for part in parts:
+            for part in small(parts):
                 keys += part.column(0).to_pylist()
                 for ids in library_ids(tokenizer_path).batch(part.column(1).to_pylist()):
                     ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from price_warehouse.llm.batches import small, with_small_batches
+
 END = b"\r\n\r\n"
 #: Bytes of a record's block at most, and records in an archive at most; together they bound an archive's size.
 SEGMENT_BYTES = 1 << 16
@@ -35,7 +37,7 @@ def classified(pages: DataFrame, key: str = "page_id", html: str = "html") -> Da
     payload's first. Rows that repeat the first key are all stored.
     """
     payload = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
-    pages = (pages.select(F.col(key).alias("key"), payload.alias("payload"))
+    pages = (with_small_batches(pages).select(F.col(key).alias("key"), payload.alias("payload"))
              .withColumns({"size": F.octet_length("payload"), "digest": F.sha2("payload", 256)}))
     shared = (pages.filter(F.col("size") >= LEAST_REVISITED).groupBy("digest")
               .agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
@@ -78,7 +80,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", html: str
                    date: str = "2025-01-01T00:00:00Z") -> None:
     """Write every page to archives in the new folder ``path``; a null page has an empty payload."""
     def batches(parts):
-        for part in parts:
+        for part in small(parts):
             for page in part.to_pylist():
                 records = list(page_records(page["key"], page["payload"], page["size"], page["digest"], page["refers_to"], date))
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
@@ -140,7 +142,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def pages(parts):
         schema = pa.schema([("uri", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()),
                             ("size", pa.int64()), ("digest", pa.string()), ("refers_to", pa.string())])
-        for part in parts:
+        for part in small(parts):
             rows = []
             for page in part.to_pylist():
                 block, payload = page["block"], payload_of(page["block"])

@@ -15,7 +15,7 @@ from itertools import chain, islice
 import numpy as np
 
 #: Distinct words that one Python worker keeps; the cache starts anew beyond it.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 
