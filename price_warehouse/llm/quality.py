@@ -91,7 +91,7 @@ def vote_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.n
 def _fitted(spark: SparkSession, votes: DataFrame) -> DataFrame:
     """For each combination in the column ``_votes``, the probability ``_good``: a table bounded by the number of rules."""
     seen = votes.groupBy("_votes").count().collect()
-    table = np.array([r["_votes"] for r in seen]).reshape(len(seen), -1)
+    table = np.array([r["_votes"] for r in seen]).reshape(len(seen), len(seen[0]["_votes"]) if seen else 0)
     good = vote_model(table, np.array([r["count"] for r in seen], float))
     return F.broadcast(spark.createDataFrame([(r["_votes"], float(p)) for r, p in zip(seen, good, strict=True)], "_votes array<int>, _good double"))
 
