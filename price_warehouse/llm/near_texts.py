@@ -162,7 +162,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     sets = docs.select("text_id", "text").join(candidates.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"])
     sets = saved(sets.mapInArrow(_sets, "text_id string, shingles array<long>"), "shingle_sets")
 
-    links = groups = None
+    groups = None
     for length in lengths:
         met = candidates.select("text_id", trees(length).alias("group"))
         if groups is None:
@@ -175,8 +175,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
                     .filter("a != b").groupBy("n", "members").agg(F.min("group").alias("group")).select("group"))
         together = met.join(unlinked, "group").select("group", "text_id").join(sets, "text_id").withColumnRenamed("text_id", "member")
         found = saved(compared_in_blocks(together, BLOCK, _similar(similarity), _first_links, "a string, b string"), "text_links")
-        links = found if links is None else links.union(found)
-        groups = saved(components(links), "text_groups")
+        if groups is None or not found.isEmpty():
+            links = found if groups is None else found.union(groups.filter("member != component"))
+            groups = saved(components(links), "text_groups")
 
     members = (groups.withColumnRenamed("component", "group").join(sets.withColumnRenamed("text_id", "member"), "member")
                .join(copies.select(F.col("text_id").alias("member"), "copies"), "member"))
