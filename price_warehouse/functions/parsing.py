@@ -65,7 +65,7 @@ def price_decimal_sql(trimmed: str) -> str:
 def price_overflows_sql(c: str) -> str:
     """True when the text is a number whose value rounded to cents has ten or more integer digits."""
     t = strip_ws_sql(c)
-    return f"({t} RLIKE {NUMBER_SHAPE} AND try_cast({t} AS {PRICE_SQL_TYPE}) IS NULL)"
+    return f"({t} RLIKE {NUMBER_SHAPE} AND coalesce(abs(try_cast({t} AS {PRICE_SQL_TYPE})) >= 1000000000, true))"
 
 
 def trimmed_bigint_sql(c: str) -> str:

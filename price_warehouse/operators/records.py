@@ -248,7 +248,8 @@ def _violation_sql() -> str:
               for c in ["state", "district", "market", "commodity", "variety", "grade"]]
     for c in PRICE_COLUMNS:
         t = _TRIM.format(f"raw_{c}")
-        rules.append(f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') AND TRY_CAST({t} AS DECIMAL(12,2)) IS NULL "
+        rules.append(f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') "
+                     f"AND coalesce(abs(TRY_CAST({t} AS DECIMAL(12,2))) >= 1000000000, true) "
                      f"THEN '{c}:overflow' END")
     return "list_filter([" + ", ".join(rules) + "], lambda x: x IS NOT NULL)"
 

@@ -87,23 +87,28 @@ def http_fetch(base_url: str, api_key: str, offset: int, limit: int, timeout: fl
 
 
 def replay_fetch(folder: str, pipeline: str):
-    """A fetch function serving pages from landed tables (latest successful delivery per page)."""
+    """A fetch function serving any positions of the feed from landed tables, each as last delivered."""
     import pyarrow.compute as pc
     import pyarrow.dataset as ds
 
     def fetch(offset: int, limit: int) -> tuple[int, dict | None, str | None]:
         pages = ds.dataset(f"{folder}/feed_pages.parquet").to_table(
-            columns=["fetch_id", "page_offset", "http_status", "status", "total"],
-            filter=(pc.field("pipeline_name") == pipeline) & (pc.field("page_offset") == offset)
+            columns=["fetch_id", "page_offset", "limit_used", "total"],
+            filter=(pc.field("pipeline_name") == pipeline) & (pc.field("page_offset") < offset + limit)
             & (pc.field("http_status") == 200) & (pc.field("status") == "ok")).to_pylist()
+        pages = {p["fetch_id"]: p for p in pages if p["page_offset"] + p["limit_used"] > offset}
         if not pages:
-            return 200, {"status": "ok", "total": None, "records": []}, None
-        last = max(pages, key=lambda p: p["fetch_id"])
+            lengths = ds.dataset(f"{folder}/feed_pages.parquet").to_table(
+                columns=["total"], filter=(pc.field("pipeline_name") == pipeline) & pc.field("total").is_valid())["total"].to_pylist()
+            return 200, {"status": "ok", "total": max(lengths, key=int, default="0"), "records": []}, None
         rows = ds.dataset(f"{folder}/feed_records.parquet").to_table(
-            filter=pc.field("fetch_id") == last["fetch_id"]).to_pylist()
-        texts = {r["rec_index"]: r["record"] for r in rows}
-        records = [_parse_body(texts[i].encode()) for i in sorted(texts)][:limit]
-        return 200, {"status": "ok", "total": last["total"], "records": records}, None
+            filter=pc.field("fetch_id").isin(list(pages))).to_pylist()
+        texts = {pages[r["fetch_id"]]["page_offset"] + r["rec_index"]: r["record"]
+                 for r in sorted(rows, key=lambda r: r["fetch_id"])}
+        records = []
+        while len(records) < limit and (text := texts.get(offset + len(records))) is not None:
+            records.append(_parse_body(text.encode()))
+        return 200, {"status": "ok", "total": pages[max(pages)]["total"], "records": records}, None
 
     return fetch
 
@@ -124,47 +129,57 @@ class PricePagesReader(DataSourceReader):
         timeout = float(opts.get("timeout", "30"))
         return lambda offset, limit: http_fetch(opts["url"], opts.get("api_key", ""), offset, limit, timeout)
 
+    def _attempt(self, fetch, offset: int, limit: int) -> tuple[int, int | None, dict | None, str | None]:
+        """Fetch a page, again after a timeout or lost connection, each time after twice the wait."""
+        retries, wait = int(self.options.get("retries", "5")), float(self.options.get("retry_wait", "1"))
+        for attempts in range(1, retries + 1):
+            try:
+                return attempts, *fetch(offset, limit)
+            except (TimeoutError, socket.timeout, urllib.error.URLError, ConnectionError) as err:
+                error = str(getattr(err, "reason", err))
+            if attempts < retries:
+                time.sleep(min(30, wait * 2 ** (attempts - 1)))
+        return retries, None, None, error
+
     def partitions(self):
         end = self.end
         if end is None:
             # The feed length comes from the first page, as a sequential reader would learn it.
-            _, body, _ = self._fetcher()(self.start, 1)
+            _, status, body, error = self._attempt(self._fetcher(), self.start, 1)
             total = (body or {}).get("total")
-            end = int(str(total).strip()) if total not in (None, "") else self.start
+            if total in (None, ""):
+                raise RuntimeError(f"the feed did not report its length: HTTP status {status}, {error or (body or {}).get('message')}")
+            end = int(str(total).strip())
         step = self.limit * self.pages_per_partition
-        starts = list(range(self.start, end, step))
-        if len(starts) > self.max_partitions:
+        if -(-(end - self.start) // step) > self.max_partitions:
             step = -(-(end - self.start) // self.max_partitions // self.limit) * self.limit
-            starts = list(range(self.start, end, step))
-        return [_Range(s, min(s + step, end)) for s in starts]
+        return [_Range(s, min(s + step, end)) for s in range(self.start, end, step)]
 
     def read(self, partition: _Range):
+        """Pages of a range of positions: each begins after the records that the one before it delivered.
+
+        A page that fails is reported and passed over, and the next one is fetched all the
+        same. Only an empty page ends the range early, as the feed ends there.
+        """
         fetch = self._fetcher()
-        retries = int(self.options.get("retries", "5"))
-        wait = float(self.options.get("retry_wait", "1"))
         pause = float(self.options.get("pause", "0.5"))
         pipeline = self.options.get("pipeline", S.CURRENT_PIPELINE)
         source = self.options.get("url", self.options.get("replay", ""))
-        for offset in range(partition.start, partition.end, self.limit):
-            attempts, status, body, error = 0, None, None, None
-            while attempts < retries:
-                attempts += 1
-                try:
-                    status, body, error = fetch(offset, self.limit)
-                    break
-                except (TimeoutError, socket.timeout, urllib.error.URLError, ConnectionError) as err:
-                    status, body, error = None, None, str(getattr(err, "reason", err))
-                    if attempts < retries:
-                        time.sleep(wait)
-            records = [_record_text(r) for r in (body or {}).get("records", []) or []]
-            total = (body or {}).get("total")
-            yield (pipeline, offset, self.limit, source, datetime.now(timezone.utc), attempts, status,
-                   (body or {}).get("status"), (body or {}).get("message", error),
-                   None if total is None else str(total), records)
+        offset = partition.start
+        while offset < partition.end:
+            limit = min(self.limit, partition.end - offset)
+            attempts, status, body, error = self._attempt(fetch, offset, limit)
+            body = body or {}
+            records = [_record_text(r) for r in body.get("records", []) or []]
+            total = body.get("total")
+            yield (pipeline, offset, limit, source, datetime.now(timezone.utc), attempts, status,
+                   body.get("status"), body.get("message", error), None if total is None else str(total), records)
+            delivered = status == 200 and body.get("status") == "ok"
+            if delivered and not records:
+                break
+            offset += len(records) if delivered else limit
             if pause:
                 time.sleep(pause)
-            if body is None or body.get("status") != "ok" or not records:
-                break
 
 
 class PricePagesDataSource(DataSource):
@@ -189,12 +204,21 @@ def register(spark) -> None:
 def land_pages(pages: DataFrame, first_fetch_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """Fetched pages as landed ``feed_pages`` and ``feed_records`` rows, fetch ids in page order.
 
+    Nothing after the first page that failed is landed, so a resume offset never moves past
+    a hole; the next run fetches from there.
+
     Fetch ids are numbered per block of feed positions (see ``operators.ordinals``),
     so no single task orders every page of a large landing.
     """
     from price_warehouse.operators.batches import POSITIONS_PER_BLOCK
     from price_warehouse.operators.ordinals import numbered_in_order
+    from price_warehouse.plans.tables import ensure_checkpoint_dir
 
+    ensure_checkpoint_dir(pages.sparkSession)
+    pages = pages.checkpoint()  # every page is fetched once, however often its rows are read
+    gap = pages.filter("NOT (http_status <=> 200 AND status <=> 'ok')").agg(F.min("page_offset")).first()[0]
+    if gap is not None:
+        pages = pages.filter(F.col("page_offset") <= gap)
     blocked = pages.withColumn("_blk", F.floor(F.col("page_offset") / F.lit(POSITIONS_PER_BLOCK)))
     numbered = numbered_in_order(blocked, ["_blk", "page_offset", "fetched_at"], "_n").withColumn(
         "fetch_id", F.col("_n") + F.lit(first_fetch_id - 1))

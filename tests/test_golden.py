@@ -166,11 +166,11 @@ def test_catalog_over_a_written_folder(spark, tmp_path):
 
 
 def test_column_rules_report_nulls_then_lengths_then_overflows(spark, tmp_path):
-    # Made-up records: a null state, a market name over 100 characters, a price of 10^10.
+    # Made-up records: a null state, a market name over 100 characters, prices around 10^9, the least with ten digits.
     pages, records = landed_feed(spark, [{"offset": 0, "records": [
-        record(state=None, market="m" * 101, max_price="10000000000"),
-        record(grade="g" * 100, min_price="9999999999.994"),
-        record(date=..., variety="v" * 101, modal_price="9999999999.995"),
+        record(state=None, market="m" * 101, max_price="1234567890"),
+        record(grade="g" * 100, min_price="999999999.994"),
+        record(date=..., variety="v" * 101, modal_price="999999999.995"),
     ]}])
     folder = write_feed(pages, records, str(tmp_path / "feed"))
     got = {r.pos: r.violations for r in C.check_columns(spark, folder).collect()}

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from price_warehouse import catalog as C
 from price_warehouse.plans import bronze as B
-from price_warehouse.sources.paged_api import PricePagesReader, _parse_body, _Range, _record_text, land_pages
+from price_warehouse.sources.paged_api import PAGE, PricePagesReader, _parse_body, _Range, _record_text, land_pages
 
 
 def _reader(fetch, **options):
@@ -30,15 +32,34 @@ def test_timeouts_are_retried_then_the_page_loads():
     assert len(rows) == 1 and rows[0][5] == 5 and rows[0][6] == 200 and len(rows[0][10]) == 2
 
 
-def test_http_errors_and_bad_status_are_not_retried():
-    calls = []
-
+def test_http_errors_are_reported_and_later_pages_fetched():
     def fetch(offset, limit):
-        calls.append(offset)
-        return 429, None, "HTTP 429"
+        return (503, None, "HTTP 503") if offset == 2 else (200, {"status": "ok", "total": "6", "records": [{"State": "S"}] * limit}, None)
 
     rows = list(_reader(fetch).read(_Range(0, 6)))
-    assert calls == [0] and rows[0][6] == 429 and rows[0][8] == "HTTP 429"
+    assert [(r[1], r[5], r[6], len(r[10])) for r in rows] == [(0, 1, 200, 2), (2, 1, 503, 0), (4, 1, 200, 2)]
+
+
+def test_short_pages_lose_no_records():
+    def fetch(offset, limit):
+        return 200, {"status": "ok", "total": "4", "records": [{"State": str(offset)}]}, None
+
+    rows = list(_reader(fetch).read(_Range(0, 4)))
+    assert [r[10] for r in rows] == [[f'{{"State": "{i}"}}'] for i in range(4)]
+
+
+def test_a_feed_without_a_length_is_an_error():
+    with pytest.raises(RuntimeError, match="503"):
+        _reader(lambda offset, limit: (503, None, "HTTP 503")).partitions()
+
+
+def test_landing_stops_at_a_page_that_failed(spark):
+    def page(offset, status, records):
+        return ("p", offset, 2, "s", datetime.datetime(2025, 1, 1), 1, status, "ok" if status == 200 else None, None, "6", records)
+
+    pages = spark.createDataFrame([page(0, 200, ["{}", "{}"]), page(2, 503, []), page(4, 200, ["{}"])], PAGE)
+    landed, records = land_pages(pages)
+    assert sorted(r.page_offset for r in landed.collect()) == [0, 2] and records.count() == 2
 
 
 def test_a_partition_stops_at_the_first_empty_page():
