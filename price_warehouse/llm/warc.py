@@ -10,6 +10,7 @@ WARC record, so Spark commits them like any other table, on any file system it k
 
 from __future__ import annotations
 
+import gzip
 import uuid
 from collections.abc import Iterator
 from hashlib import sha256
@@ -88,7 +89,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", html: str
     columns = ["key", "payload", "size", "digest", "refers_to"]
     (classified(pages, key, html).select(*columns).mapInArrow(batches, "record binary")
      .select(F.col("record").cast("string").alias("value"))
-     .write.option("lineSep", END.decode()).option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path))
+     .write.option("lineSep", END.decode()).option("maxRecordsPerFile", ARCHIVE_RECORDS)
+     .option("compression", "gzip").text(path))
 
 
 _FIELDS = {"WARC-Type": "type", "WARC-Record-ID": "record_id", "WARC-Target-URI": "uri", "WARC-Payload-Digest": "digest",
@@ -96,6 +98,10 @@ _FIELDS = {"WARC-Type": "type", "WARC-Record-ID": "record_id", "WARC-Target-URI"
            "WARC-Segment-Origin-ID": "origin_id", "WARC-Segment-Total-Length": "total_length"}
 
 
+def _unzipped(archive: bytes) -> bytes:
+    return gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
+
+
 def archive_records(archive: bytes) -> Iterator[dict]:
     """Fields and block of each record of an archive, found by the lengths that they state."""
     start = 0
@@ -137,7 +143,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         schema = pa.schema([*((n, pa.string()) for n in text), ("block", pa.binary())])
         for part in parts:
             for archive in part.column(0):
-                yield pa.RecordBatch.from_pylist(list(archive_records(archive.as_py())), schema)
+                yield pa.RecordBatch.from_pylist(list(archive_records(_unzipped(archive.as_py()))), schema)
 
     def pages(parts):
         schema = pa.schema([("uri", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()),
