@@ -1,4 +1,4 @@
-"""Token ids of whole texts from a cache of the ids of their words.
+"""Token ids of whole texts from a cache of the ids of their words or shorter runs.
 
 In byte-level BPE a token never continues from a non-space character into a space. So a
 text can be cut before every space that follows a non-space character, each distinct
@@ -9,6 +9,7 @@ words of a corpus repeat, so few pieces ever reach the tokenizer.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterable
 from itertools import chain, islice
 
@@ -70,10 +71,64 @@ class WordIds:
         self._cache.update(zip(whole, self._encode([" " + w for w in whole]), strict=True))
 
 
-_LOADED: dict[str, WordIds] = {}
+#: Letters, and all characters whose class the pattern below knows: ASCII, Latin letters and punctuation.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_KNOWN = re.compile(f"[\\0-\\x7f{_LETTERS}\u2010-\u2027]*+")
+#: Where byte-level tokenizers cut a text before they encode it, for texts of these characters.
+_RUNS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\\t-\\r 0-9{_LETTERS}]+|[\\t-\\r ]+(?![^\\t-\\r ])|[\\t-\\r ]+")
+#: Longer runs are not kept.
+CACHED_LENGTH = 100
 
 
-def library_ids(path: str) -> WordIds:
+def _written_bytes() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible characters stand for themselves, the other bytes are numbered from 256 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = iter(range(256, 512))
+    return [chr(b if b in visible else next(hidden)) for b in range(256)]
+
+
+class RunIds(dict):
+    """Ids of the runs that a text is cut into, from the tokenizer's model alone.
+
+    That skips the alignment with the text, which takes most of the time for short strings.
+    """
+
+    def __init__(self, model):
+        super().__init__()
+        self._model, self._written = model, _written_bytes()
+
+    def __missing__(self, run: str) -> bytes:
+        ids = [token.id for token in self._model.tokenize("".join(map(self._written.__getitem__, run.encode())))]
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(run) <= CACHED_LENGTH:
+            if len(self) > CACHED_WORDS:
+                self.clear()
+            self[run] = found
+        return found
+
+
+class LibraryIds:
+    """Encodes texts with a tokenizer of the ``tokenizers`` library, by runs where their characters allow it."""
+
+    def __init__(self, tokenizer, encode: Callable[[list[str]], list[bytes]]):
+        self._runs, self._words = RunIds(tokenizer.model), WordIds(encode)
+
+    def batch(self, texts: Iterable[str | None]) -> Iterable[bytes]:
+        """Ids of each text; a null text counts as empty."""
+        for text in texts:
+            if _KNOWN.fullmatch(text or ""):
+                yield b"".join(map(self._runs.__getitem__, _RUNS.findall(text or "")))
+            else:
+                yield from self._words.batch([text])
+
+
+_LOADED: dict[str, LibraryIds] = {}
+
+
+def library_ids(path: str) -> LibraryIds:
     """Encoder for a tokenizer file of the ``tokenizers`` library, once for each Python worker.
 
     Special tokens are neither added nor recognised in a text.
@@ -93,5 +148,5 @@ def library_ids(path: str) -> WordIds:
             ends = np.cumsum([4 * len(x) for x in ids]).tolist()
             return [joined[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
-        _LOADED[path] = WordIds(encode)
+        _LOADED[path] = LibraryIds(tokenizer, encode)
     return _LOADED[path]

@@ -166,3 +166,17 @@ def test_repeated_strings_are_exactly_those_of_brute_force(spark):
         for span in row.repeated:
             found[span.first : span.last] = True
         assert (found == covered).all(), row.doc_id
+
+
+def test_ids_by_runs_equal_those_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    from price_warehouse.llm.word_ids import library_ids
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    texts = ["", " ", "a\n\nb c", "a \n b", "it's don't 'S 've", "x  \t\n  y ", "12ab !?#x 3.5%\n9 z", "<|endoftext|> a", "éà Ñu ß",
+             "“a” – b…", "a\x85b\xa0 c \x1c \x1d", "日本 語 a  b", "ªº²½ a×b", "\0\x7f", "x" * 500 + " " * 300 + "y"]
+    ids = [np.frombuffer(x, "<u4").tolist() for x in library_ids(path).batch([*texts, None])]
+    assert ids == [whole.encode(x, add_special_tokens=False).ids for x in [*texts, ""]]
