@@ -27,6 +27,7 @@ from price_warehouse.operators.ordinals import running_aggregate
 from price_warehouse.operators.records import column_violations, parse_landed
 from price_warehouse.plans import bronze as B
 from price_warehouse.plans import jobs as J
+from price_warehouse.plans import monitoring as M
 from price_warehouse.plans.legacy import lenient_rows, restamp_merge, stamp
 from price_warehouse.plans.tables import (
     TableStore,
@@ -54,11 +55,11 @@ def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 RAW_FIELDS = [f"raw_{c}" for c in S.RECORD_COLUMNS]
 
 
-def _landed(pages: DataFrame, records: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
-    """Parsed records of successful fetches (all pipelines) with pipeline_name, page_offset and pos."""
-    fetches = L.successful_fetches(pages).select(
+def _landed(pages: DataFrame, records: DataFrame, extra: list[str] | tuple = (), pipeline: str | None = None) -> DataFrame:
+    """Parsed records of successful fetches, of one pipeline or all, with pipeline_name, page_offset and pos."""
+    fetches = L.successful_fetches(pages, pipeline).select(
         "fetch_id", "pipeline_name", "page_offset", F.col("total_records").alias("total"))
-    return (parse_landed(records, extra=extra).join(fetches, "fetch_id", "inner")
+    return (parse_landed(L.records_of(records, fetches), extra=extra).join(fetches, "fetch_id", "inner")
             .withColumn("pos", F.col("page_offset") + F.col("rec_index")))
 
 
@@ -212,8 +213,7 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys found at two or more feed positions of the current pipeline."""
     pages, records = _feed(spark, data_dir)
-    rows = _landed(pages, records).where(
-        (F.col("pipeline_name") == S.CURRENT_PIPELINE) & (F.size("invalid_fields") == 0))
+    rows = _landed(pages, records, pipeline=S.CURRENT_PIPELINE).where(F.size("invalid_fields") == 0)
     return Q.repeated_keys(rows)
 
 
@@ -261,8 +261,7 @@ def market_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records arriving more than four weeks behind the latest day already reported."""
     pages, records = _feed(spark, data_dir)
-    rows = _landed(pages, records).where(
-        (F.col("pipeline_name") == S.CURRENT_PIPELINE) & F.col("arrival_date").isNotNull())
+    rows = _landed(pages, records, pipeline=S.CURRENT_PIPELINE).where(F.col("arrival_date").isNotNull())
     per_pos = Q.distinct_positions(rows, ["pos", "state", "district", "market", "commodity_code", "variety",
                                           "arrival_date"])
     return Q.late_rows(per_pos)
@@ -298,8 +297,7 @@ def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct price keys per state in the current pipeline's feed."""
     pages, records = _feed(spark, data_dir)
-    rows = _landed(pages, records).where(
-        (F.col("pipeline_name") == S.CURRENT_PIPELINE) & (F.size("invalid_fields") == 0))
+    rows = _landed(pages, records, pipeline=S.CURRENT_PIPELINE).where(F.size("invalid_fields") == 0)
     return A.distinct_keys_per_state(rows)
 
 
@@ -309,8 +307,29 @@ def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cointegration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engle-Granger test of each market's daily prices against its commodity's reference series."""
-    return A.cointegration_with_reference(_bronze(spark, data_dir))
+    """Engle-Granger test of neighbouring markets' daily prices of the same commodity."""
+    return A.cointegrated_neighbours(_bronze_once(spark, data_dir))
+
+
+def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread and variation of each series' modal price over the last 7 and 30 days."""
+    return M.volatility(_bronze(spark, data_dir))
+
+
+def state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, commodity and month: markets that reported, to spot blackouts."""
+    return M.coverage(_bronze_once(spark, data_dir))
+
+
+def commodity_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per commodity that compares each market only with itself."""
+    return M.price_index(_bronze(spark, data_dir))
+
+
+def stored_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, unused, renamed and missing members of the stored dimensions, before a load."""
+    return M.dimension_findings(_bronze_once(spark, data_dir), L.read_commodity_dim(spark, data_dir),
+                                L.read_market_dim(spark, data_dir))
 
 
 # ---------------------------------------------------------------- star schema over bronze
@@ -523,9 +542,10 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lenient_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legacy records typed leniently, with accepted and the fields that quarantined the rest."""
+    """Legacy records typed leniently; those that stay invalid also go to a quarantine table with their reasons."""
     pages, records = _feed(spark, data_dir)
-    return lenient_rows(pages, records).select("pos", *S.RECORD_COLUMNS, "accepted", "reject_fields")
+    return J.quarantine_legacy(spark, pages, records, TableStore(spark, new_location(spark, "lenient"))).select(
+        "pos", *S.RECORD_COLUMNS, "accepted", "reject_fields")
 
 
 def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -559,7 +579,7 @@ def legacy_current_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed position fetched by both pipelines: how the legacy and current typing compare."""
     pages, records = _feed(spark, data_dir)
     cur = Q.one_per_position(
-        _landed(pages, records, ["record"]).where(F.col("pipeline_name") == S.CURRENT_PIPELINE)
+        _landed(pages, records, ["record"], S.CURRENT_PIPELINE)
         .select("fetch_id", "pos", "record", *S.RECORD_COLUMNS, "invalid_fields"))
     old = lenient_rows(pages, records)
     c = cur.select("pos", F.col("record").alias("current_record"), F.col("invalid_fields").alias("current_invalid"),

@@ -130,47 +130,43 @@ ENGLE_GRANGER_CRITICAL_5PCT = -3.34
 MIN_COMMON_DAYS = 30
 
 
-def cointegration_with_reference(bronze: DataFrame, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
-    """Engle-Granger test of each market's daily modal price against its commodity's reference series.
-
-    The reference is the daily median modal price of the commodity across all
-    markets. Pairing every market with the reference (instead of with every other
-    market) keeps the work linear in markets. Step 1 regresses the market on the
-    reference by OLS from aggregated sums; step 2 runs a Dickey-Fuller regression
-    without lags on the residuals in day order. A market series has at most one row
-    per day, so the lag window is bounded by the day span.
+def cointegrated_neighbours(bronze: DataFrame, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
+    """Engle-Granger test of each market against the next one of its state that trades the same commodity.
+
+    Markets stand in the order of district and name. Cointegration carries over from pair to
+    pair, so a chain of neighbours shows which markets move together without testing all
+    pairs. Step 1 regresses the market's daily mean price on its neighbour's, step 2 runs a
+    Dickey-Fuller regression without lags on the residuals in day order.
+
+    Every pair has a row. ``status`` is ``tested``, ``few_days`` (under ``min_days`` in common) or
+    ``no_variation`` (the regression has no solution); only tested pairs have ``adf_stat``.
     """
     series = (bronze.where(F.col("modal_price").isNotNull())
-              .groupBy(*MARKET, "commodity_code", "arrival_date")
-              .agg(F.avg(F.col("modal_price").cast("double")).alias("y")))
-    reference = (series.groupBy("commodity_code", "arrival_date")
-                 .agg(F.percentile_approx("y", 0.5, 10_000).alias("x")))
-    pairs = series.join(reference, ["commodity_code", "arrival_date"], "inner")
-    group = MARKET + ["commodity_code"]
-    fit = pairs.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_days"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    denom = F.col("n_days") * F.col("sxx") - F.col("sx") * F.col("sx")
-    fit = (fit.where(F.col("n_days") >= min_days)
-           .withColumn("beta", F.when(denom != 0, (F.col("n_days") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom))
-           .withColumn("alpha", (F.col("sy") - F.col("beta") * F.col("sx")) / F.col("n_days"))
-           .select(*group, "n_days", "alpha", "beta"))
-    resid = (pairs.join(fit, group, "inner")
-             .withColumn("e", F.col("y") - F.col("alpha") - F.col("beta") * F.col("x")))
-    w = Window.partitionBy(*group).orderBy("arrival_date")
-    lagged = resid.withColumn("e1", F.lag("e").over(w)).where(F.col("e1").isNotNull()).withColumn(
-        "de", F.col("e") - F.col("e1"))
-    df = lagged.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("m"), F.sum(F.col("de") * F.col("e1")).alias("s_de_e1"),
-        F.sum(F.col("e1") * F.col("e1")).alias("s_e1"), F.sum(F.col("de") * F.col("de")).alias("s_de"))
-    gamma = F.col("s_de_e1") / F.col("s_e1")
-    sse = F.col("s_de") - 2 * gamma * F.col("s_de_e1") + gamma * gamma * F.col("s_e1")
-    se = F.sqrt(F.greatest(sse, F.lit(0.0)) / (F.col("m") - 1) / F.col("s_e1"))
-    stat = (df.where((F.col("s_e1") > 0) & (F.col("m") > 2))
-            .select(*group, (gamma / se).alias("adf_stat")))
-    return (fit.join(stat, group, "inner")
-            .withColumn("cointegrated", F.col("adf_stat") < ENGLE_GRANGER_CRITICAL_5PCT)
-            .select("commodity_code", *MARKET, "n_days", "alpha", "beta", "adf_stat", "cointegrated"))
+              .groupBy(*MARKET, "commodity_code", "arrival_date").agg(exact_mean("modal_price").alias("y")))
+    chain = Window.partitionBy("commodity_code", "state").orderBy("district", "market")
+    pairs = (series.select("commodity_code", *MARKET).distinct()
+             .withColumn("_next", F.lead(F.struct("district", "market")).over(chain)).where("_next IS NOT NULL")
+             .select("commodity_code", *MARKET, F.col("_next.district").alias("other_district"), F.col("_next.market").alias("other_market")))
+    other = series.withColumnsRenamed({"district": "other_district", "market": "other_market", "y": "x"})
+    pair = pairs.columns
+    common = (series.join(pairs, ["commodity_code", *MARKET])
+              .join(other, ["commodity_code", "state", "other_district", "other_market", "arrival_date"]))
+    fit = common.groupBy(*pair).agg(F.count("*").alias("n_days"), F.regr_intercept("y", "x").alias("alpha"),
+                                    F.regr_slope("y", "x").alias("beta"))
+    days = Window.partitionBy(*pair).orderBy("arrival_date")
+    residuals = common.join(fit, pair).withColumn("e", F.col("y") - F.col("alpha") - F.col("beta") * F.col("x"))
+    steps = residuals.withColumn("e1", F.lag("e").over(days)).where("e1 IS NOT NULL").withColumn("de", F.expr("e - e1"))
+    sums = steps.groupBy(*pair).agg(F.count("*").alias("m"), F.sum(F.expr("de * e1")).alias("s_de_e1"),
+                                    F.sum(F.expr("e1 * e1")).alias("s_e1"), F.sum(F.expr("de * de")).alias("s_de"))
+    gamma = F.try_divide("s_de_e1", "s_e1")
+    error = F.sqrt(F.try_divide(F.try_divide(F.greatest(F.col("s_de") - gamma * F.col("s_de_e1"), F.lit(0.0)), F.col("m") - 1), F.col("s_e1")))
+    stat = sums.select(*pair, F.try_divide(gamma, error).alias("_stat"))
+    n_days = F.coalesce("n_days", F.lit(0))
+    status = F.when(n_days < min_days, "few_days").when(F.col("_stat").isNull(), "no_variation").otherwise("tested")
+    return (pairs.join(fit, pair, "left").join(stat, pair, "left").withColumn("status", status)
+            .withColumn("adf_stat", F.when(F.col("status") == "tested", F.col("_stat")))
+            .select(*pair, n_days.alias("n_days"), "alpha", "beta", "status", "adf_stat",
+                    (F.col("adf_stat") < ENGLE_GRANGER_CRITICAL_5PCT).alias("cointegrated")))
 
 
 def _bronze_sql() -> str:

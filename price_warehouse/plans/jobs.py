@@ -23,7 +23,7 @@ from price_warehouse.operators.batches import batch_summary, gate_batches, mark_
 from price_warehouse.operators.facts import fact_month, load_fact, resolve_keys, unresolved
 from price_warehouse.operators.merge import upsert
 from price_warehouse.plans.bronze import StrictIngest, apply_gate, pipeline_batches
-from price_warehouse.plans.legacy import lenient_rows, restamp_merge, stamp
+from price_warehouse.plans.legacy import lenient_rows, quarantined, restamp_merge, stamp
 from price_warehouse.plans.tables import TableStore, empty_table, ensure_checkpoint_dir, rows_frame
 
 log = logging.getLogger(__name__)
@@ -199,12 +199,10 @@ def run_legacy_ingest(
     table = store.read("legacy_bronze", S.LEGACY_BRONZE)
     cursors = store.read("ingest_cursors", S.INGEST_CURSORS)
     start = stored_offset(cursors, pipeline)
-    rows = lenient_rows(pages, records, pipeline).where(F.col("page_offset") >= start)
+    rows = lenient_rows(pages.where(F.col("page_offset") >= start), records, pipeline)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine = rows.where(~F.col("accepted")).select(
-            F.lit(pipeline).alias("pipeline_name"), "fetch_id", "pos", "record",
-            F.col("reject_fields").alias("invalid_fields"))
+        quarantine = quarantined(rows, pipeline)
         changes = restamp_merge(stamp(rows.where("accepted"), run_ts))
         merged = upsert(table, changes, S.LEGACY_KEY, S.PRICE_COLUMNS + ["_ingested_datetime"])
         next_offset = rows.agg(F.max("pos")).first()[0]
@@ -223,6 +221,16 @@ def run_legacy_ingest(
                         store.read("ingest_cursors", S.INGEST_CURSORS), version)
 
 
+def quarantine_legacy(spark: SparkSession, pages: DataFrame, records: DataFrame, store: TableStore) -> DataFrame:
+    """Type the legacy pipeline's records into a table, and its rejects into ``quarantine`` beside it."""
+    rows = lenient_rows(pages, records)
+    stage = store.stage()
+    typed = stage.write("typed_records", rows, rows.schema)
+    stage.write("quarantine", quarantined(typed), S.QUARANTINE)
+    stage.commit()
+    return typed
+
+
 @dataclass
 class SilverResult:
     """The star after a silver load (dimensions by name, fact, rejects) and its run log."""
@@ -326,7 +334,7 @@ def run_silver_load(
     except Exception as exc:
         # Record the failure in the run log, then let it propagate.
         _append_log(spark, store, _log_row(run_id, started, datetime.now(timezone.utc), "FAILED", {},
-                                           str(exc)[:2000]))
+                                           str(exc)))
         raise
     version = _append_log(spark, store, _log_row(run_id, started, datetime.now(timezone.utc), "SUCCESS", counts))
     dims = {n: store.read(n, _SCHEMAS[n]) for n in ["dim_commodity", "dim_market", "dim_variety", "dim_date"]}

@@ -12,7 +12,7 @@ from price_warehouse.operators.merge import fold_pages
 from price_warehouse.operators.quality import one_per_position
 from price_warehouse.operators.records import parse_landed
 from price_warehouse.schemas import LEGACY_BRONZE, LEGACY_KEY, LEGACY_PIPELINE, PRICE_COLUMNS, RECORD_COLUMNS
-from price_warehouse.sources.landed import successful_fetches
+from price_warehouse.sources.landed import records_of, successful_fetches
 
 
 def lenient_rows(pages: DataFrame, records: DataFrame, pipeline: str = LEGACY_PIPELINE) -> DataFrame:
@@ -23,7 +23,7 @@ def lenient_rows(pages: DataFrame, records: DataFrame, pipeline: str = LEGACY_PI
     """
     fetches = successful_fetches(pages, pipeline).select(
         "fetch_id", "page_offset", redact_url("request_url").alias("source_api"))
-    typed = parse_landed(records, lenient=True, extra=["record"]).join(fetches, "fetch_id", "inner").withColumn(
+    typed = parse_landed(records_of(records, fetches), lenient=True, extra=["record"]).join(fetches, "fetch_id", "inner").withColumn(
         "pos", F.col("page_offset") + F.col("rec_index"))
     rows = one_per_position(typed.select("fetch_id", "pos", "page_offset", "source_api", "record",
                                          *RECORD_COLUMNS, "invalid_fields"))
@@ -31,6 +31,12 @@ def lenient_rows(pages: DataFrame, records: DataFrame, pipeline: str = LEGACY_PI
         "invalid_fields", "reject_fields")
 
 
+def quarantined(rows: DataFrame, pipeline: str = LEGACY_PIPELINE) -> DataFrame:
+    """The rejected ones of leniently typed rows, with their raw text and the fields at fault."""
+    return rows.where(~F.col("accepted")).select(
+        F.lit(pipeline).alias("pipeline_name"), "fetch_id", "pos", "record", F.col("reject_fields").alias("invalid_fields"))
+
+
 def stamp(accepted: DataFrame, run_ts: datetime) -> DataFrame:
     """Add the run's ingest time (passed in, never read from a clock) and the source label."""
     return accepted.withColumns({

@@ -254,7 +254,9 @@ class StagedVersion:
         """
         path = f"{self.folder}/{name}"
         typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        typed.withColumn("part", partition).write.partitionBy("part").mode("errorifexists").parquet(path)
+        # Few files for each partition, and several tasks for a large one.
+        typed = typed.withColumn("part", partition).hint("rebalance", F.col("part"))
+        typed.write.partitionBy("part").mode("errorifexists").parquet(path)
         self.partitions.extend(f"{name}/{p}" for p in child_folders(self.store.spark, path))
         if whole:
             self.tables.append(name)

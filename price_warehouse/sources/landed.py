@@ -68,6 +68,11 @@ def successful_fetches(pages: DataFrame, pipeline: str | None = None) -> DataFra
     return ok.withColumn("total_records", trimmed_bigint("total"))
 
 
+def records_of(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Records of the given fetches, picked before anything costly such as parsing is done to them."""
+    return records.join(fetches.select("fetch_id"), "fetch_id", "left_semi")
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (fetch_id, rec_index): records landed twice are whole-row copies.
 

@@ -1,6 +1,7 @@
 """Streaming quarantine: route every delivered record that fails typing to a rejects table.
 
-``feed_records`` is read as a stream. Each micro-batch is typed with the strict
+``feed_records`` and ``feed_pages`` are read as one stream, so a page row that lands after
+its records starts a micro-batch of its own. Each micro-batch is typed with the strict
 rules and matched to the page rows landed so far (``feed_pages``, read fresh for
 every micro-batch, since it is small next to the records):
 
@@ -77,11 +78,13 @@ def start_quarantine_stream(
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             pages = spark.read.schema(S.FEED_PAGES).parquet(pages_path)
-            quarantine_batch(spark, batch, epoch_id, pages, store)
+            quarantine_batch(spark, batch.where("NOT page_row"), epoch_id, pages, store)
         finally:
             batch.unpersist()
 
-    stream = landed_stream(spark, records_path, S.FEED_RECORDS, files_per_trigger)
+    landed = landed_stream(spark, records_path, S.FEED_RECORDS, files_per_trigger).withColumn("page_row", F.lit(False))
+    arrived = landed_stream(spark, pages_path, S.FEED_PAGES, files_per_trigger).select("fetch_id", F.lit(True).alias("page_row"))
+    stream = landed.unionByName(arrived, allowMissingColumns=True)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -88,3 +88,17 @@ def test_stream_blocked_at_a_bad_page_equals_one_batch_run(spark, tmp_path):
     batch = run_strict_ingest(spark, pages_df, records_df, TableStore(spark, new_location(spark, "b")), RUN_TS)
     assert sorted(streamed.collect()) == sorted(batch.bronze.collect())
     assert batch.bronze.count() == 4
+
+
+def test_quarantine_stream_reports_rejects_whose_page_row_lands_last(spark, tmp_path):
+    pages_df, records_df = landed_feed(spark, _feed())
+    pages_path, records_path = str(tmp_path / "feed_pages"), str(tmp_path / "feed_records")
+    location = new_location(spark, "quarantine-late-page")
+    store = TableStore(spark, f"{location}/store")
+    records_df.write.parquet(records_path)
+    for fetch, reported in (("fetch_id != 4", []), ("fetch_id = 4", [(4, 14)])):
+        pages_df.where(fetch).coalesce(1).write.mode("append").parquet(pages_path)
+        for _ in range(2):  # the second run starts from the checkpoint and finds nothing new
+            start_quarantine_stream(spark, pages_path, records_path, store, f"{location}/checkpoint").awaitTermination()
+            rejects = TableStore(spark, f"{location}/store").read("quarantine", S.QUARANTINE).collect()
+            assert [(r.fetch_id, r.pos) for r in rejects] == reported

@@ -55,25 +55,30 @@ def test_cointegration_separates_a_shared_trend_from_an_independent_walk(spark):
     from datetime import date, timedelta
     from decimal import Decimal
 
-    from price_warehouse.operators.analytics import cointegration_with_reference
+    from price_warehouse.operators.analytics import cointegrated_neighbours
 
     # Made-up prices: markets A-D share one random-walk trend plus their own stationary
-    # noise; market E follows an independent random walk.
+    # noise; the markets of state T follow independent random walks.
     rng = random.Random(11)
-    trend, walk, rows = 1000.0, 1000.0, []
+    trend, walks, rows = 1000.0, [1000.0] * 21, []
     for day in range(150):
         trend += rng.gauss(0, 25)
-        walk += rng.gauss(0, 25)
+        walks = [walk + rng.gauss(0, 25) for walk in walks]
         d = date(2024, 1, 1) + timedelta(days=day)
-        prices = {m: trend + 40 * i + rng.gauss(0, 10) for i, m in enumerate("ABCD")}
-        prices["E"] = walk
-        for market, price in prices.items():
-            rows.append(("S", "D", market, "Onion", "V", "FAQ", d, None, None, Decimal(f"{price:.2f}"), 1, 1))
-    result = {r.market: r for r in cointegration_with_reference(spark.createDataFrame(rows, S.BRONZE)).collect()}
-    shared = [result[m] for m in "ABCD" if m in result]
-    assert len(shared) >= 3 and all(r.cointegrated and 0.8 < r.beta < 1.2 for r in shared)
-    assert not result["E"].cointegrated
-    assert all(r.n_days == 150 for r in result.values())
+        prices = {("S", m): trend + 40 * i + rng.gauss(0, 10) for i, m in enumerate("ABCD")}
+        prices |= {("T", f"{i:02}"): walk for i, walk in enumerate(walks)}
+        for (state, market), price in prices.items():
+            rows.append((state, "D", market, "Onion", "V", "FAQ", d, None, None, Decimal(f"{price:.2f}"), 1, 1))
+    rows.append(("S", "D", "F", "Onion", "V", "FAQ", date(2024, 1, 1), None, None, Decimal("5"), 1, 1))
+    found = cointegrated_neighbours(spark.createDataFrame(rows, S.BRONZE)).collect()
+    result = {r.market + r.other_market: r for r in found if r.state == "S"}
+    assert set(result) == {"AB", "BC", "CD", "DF"}
+    assert all(result[p].cointegrated and 0.8 < result[p].beta < 1.2 and result[p].n_days == 150 for p in ("AB", "BC", "CD"))
+    assert (result["DF"].status, result["DF"].n_days, result["DF"].adf_stat) == ("few_days", 1, None)
+    # One in twenty independent pairs passes a test at the 5 % level by chance.
+    independent = [r for r in found if r.state == "T"]
+    assert len(independent) == 20 and all(r.status == "tested" for r in independent)
+    assert sum(r.cointegrated for r in independent) <= 4
 
 
 def test_legacy_current_diff_statuses(spark, data_root):
