@@ -24,7 +24,8 @@ from price_warehouse.operators.facts import fact_month, load_fact, resolve_keys,
 from price_warehouse.operators.merge import upsert
 from price_warehouse.plans.bronze import StrictIngest, apply_gate, pipeline_batches
 from price_warehouse.plans.legacy import lenient_rows, quarantined, restamp_merge, stamp
-from price_warehouse.plans.tables import TableStore, empty_table, ensure_checkpoint_dir, rows_frame
+from price_warehouse.plans.tables import TableStore, empty_table, rows_frame, saved
+from price_warehouse.sources.paged_api import land_pages
 
 log = logging.getLogger(__name__)
 
@@ -124,21 +125,17 @@ def run_strict_ingest(
     first_batch_id = (audit.agg(F.max("batch_id")).first()[0] or 0) + 1
     batches, typed = pipeline_batches(pages, records, pipeline, start, first_batch_id)
     # The typed pending records and the (small) gated batch table feed the bronze
-    # merge, the audit, the cursor and the rejection report. Checkpointing them to
-    # the shared checkpoint folder computes them once, keeps later plans short and
-    # lets a lost executor's work be re-read instead of recomputed from the feed.
-    ensure_checkpoint_dir(spark)
-    marked = mark_kept(typed).checkpoint()
-    gated = gate_batches(batches, batch_summary(marked)).checkpoint()
+    # merge, the audit, the cursor and the rejection report.
+    marked = saved(mark_kept(typed), "typed_records")
+    gated = saved(gate_batches(batches, batch_summary(marked)), "gated_batches")
     run = apply_gate(gated, marked, run_ts)
-    new_audit = audit.unionByName(run.audit)
     new_cursors = advanced_cursors(cursors, run, pipeline, run_ts)
     rejected = first_invalid_page(run)
 
     # Bronze is stored by arrival month and only the months this run touches are
     # rewritten: their stored rows are merged with the run's changes, and every
     # other month keeps the files an earlier version wrote.
-    # The months come from the checkpointed records of applied batches, so the fold
+    # The months come from the saved records of applied batches, so the fold
     # itself runs once, in the write below.
     applied_rows = run.marked.where(~F.col("key_invalid")).join(
         run.batches.where("applied").select("fetch_id"), "fetch_id", "left_semi")
@@ -149,7 +146,7 @@ def run_strict_ingest(
     merged = upsert(prior, run.bronze_changes, S.PRICE_KEY, S.PRICE_COLUMNS + ["batch_id"])
     stage = store.stage()
     stage.write_partitions("bronze", merged, S.BRONZE, bronze_partition(), whole=whole)
-    stage.write("audit", new_audit, S.AUDIT)
+    (stage.write if reset else stage.append)("audit", run.audit, S.AUDIT)
     stage.write("ingest_cursors", new_cursors, S.INGEST_CURSORS)
     for name, (df, schema) in (extra_tables(run, rejected) if extra_tables else {}).items():
         stage.write(name, df, schema)
@@ -162,6 +159,32 @@ def run_strict_ingest(
                         store.read("ingest_cursors", S.INGEST_CURSORS), version, rejected)
 
 
+def fetch_and_ingest(
+    spark: SparkSession,
+    fetch: Callable[[int], DataFrame],
+    store: TableStore,
+    run_ts: datetime,
+    pipeline: str = S.CURRENT_PIPELINE,
+) -> IngestResult:
+    """Fetch the feed from the stored cursor on, land its pages in the store and apply them.
+
+    ``fetch`` returns the pages from an offset on, as the ``price_pages`` source does when
+    given that ``start``. Nothing behind a failed request is landed, and the cursor only
+    passes what was applied, so the next run fetches the rest. An invalid page raises
+    :class:`PageRejected` once the pages before it are published.
+    """
+    start = stored_offset(store.read("ingest_cursors", S.INGEST_CURSORS), pipeline)
+    last_fetch = store.read("feed_pages", S.FEED_PAGES).agg(F.max("fetch_id")).first()[0] or 0
+    pages, records = land_pages(fetch(start), last_fetch + 1)
+    stage = store.stage()
+    pages = stage.append("feed_pages", pages, S.FEED_PAGES)
+    records = stage.append("feed_records", records, S.FEED_RECORDS)
+    stage.commit()
+    result = run_strict_ingest(spark, pages, records, store, run_ts, pipeline)
+    result.raise_for_status()
+    return result
+
+
 def first_invalid_page(run: StrictIngest) -> dict | None:
     """Page, fetch and failing fields of the first invalid batch of a run (one small row)."""
     first = (run.batches.where(~F.col("valid"))

@@ -126,6 +126,17 @@ def write_table(df: DataFrame, path: str, schema: T.StructType) -> None:
     typed.write.mode("errorifexists").parquet(path)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the warehouse and read it back.
+
+    Later steps neither compute the rows again nor read columns that they don't use, and a
+    lost executor costs a re-read.
+    """
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _partition_paths(entries: list[dict], name: str, only: set[str] | None) -> dict[str, str]:
     found: dict[str, str] = {}
     for entry in reversed(entries):
@@ -141,8 +152,8 @@ def _partition_paths(entries: list[dict], name: str, only: set[str] | None) -> d
 class TableStore:
     """A set of tables published together under ``root``.
 
-    The commit log has one small row per version; it is read once and then kept
-    on the driver, so looking up a table costs no Spark job.
+    The commit log has one small row per version. It is kept on the driver, so looking up
+    a table costs no Spark job, and read again before each commit.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -211,6 +222,7 @@ class TableStore:
 
     def _commit(self, version: int, folder: str, tables: list[str], appends: list[str],
                 partitions: list[str]) -> int:
+        self._entries = None  # another writer may have committed since the log was read
         if version != self.version() + 1:
             raise RuntimeError(f"{self.root} moved to version {self.version()} while version {version} was staged")
         entry = {"version": version, "folder": folder, "tables": sorted(tables),
@@ -240,10 +252,15 @@ class StagedVersion:
         self.tables.append(name)
         return self.store.spark.read.schema(schema).parquet(path)
 
-    def append(self, name: str, df: DataFrame, schema: T.StructType) -> None:
-        """Add rows to a table: readers see its last full write plus every committed append."""
-        write_table(df, f"{self.folder}/{name}", schema)
+    def append(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
+        """Add rows to a table and return them read back.
+
+        Readers see the table's last full write plus every committed append.
+        """
+        path = f"{self.folder}/{name}"
+        write_table(df, path, schema)
         self.appends.append(name)
+        return self.store.spark.read.schema(schema).parquet(path)
 
     def write_partitions(self, name: str, df: DataFrame, schema: T.StructType, partition: Column,
                          whole: bool = False) -> None:

@@ -153,7 +153,8 @@ class PricePagesReader(DataSourceReader):
         step = self.limit * self.pages_per_partition
         if -(-(end - self.start) // step) > self.max_partitions:
             step = -(-(end - self.start) // self.max_partitions // self.limit) * self.limit
-        return [_Range(s, min(s + step, end)) for s in range(self.start, end, step)]
+        # With nothing new to fetch, a single empty range.
+        return [_Range(s, min(s + step, end)) for s in range(self.start, end, step)] or [_Range(end, end)]
 
     def read(self, partition: _Range):
         """Pages of a range of positions: each begins after the records that the one before it delivered.
