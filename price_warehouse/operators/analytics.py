@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from price_warehouse.plans.tables import ensure_checkpoint_dir
 from price_warehouse.schemas import PRICE_KEY
 
 MARKET = ["state", "district", "market"]
@@ -130,22 +131,55 @@ ENGLE_GRANGER_CRITICAL_5PCT = -3.34
 MIN_COMMON_DAYS = 30
 
 
+def _next_with_common_days(series: DataFrame, min_days: int) -> DataFrame:
+    """For each market and commodity, ``_shared``: the first market behind it with ``min_days`` of the same days.
+
+    Each turn looks twice as far ahead as the one before, for the markets that found none yet,
+    so their number of turns grows with the logarithm of the markets of a state.
+    """
+    market = ["commodity_code", *MARKET]
+    state = Window.partitionBy("commodity_code", "state")
+    left = (series.groupBy(*market).agg(F.count("*").alias("_days")).where(F.col("_days") >= min_days)
+            .select(*market, F.row_number().over(state.orderBy("district", "market")).alias("_place"), F.count("*").over(state).alias("_last"))
+            .where("_last > 1")).checkpoint()
+    others = left.select("commodity_code", "state", F.struct("district", "market").alias("_shared"), F.col("_place").alias("_other"))
+    other_days = series.select("commodity_code", "state", F.struct("district", "market").alias("_shared"), "arrival_date")
+    found, ahead = left.select(*market, F.struct("district", "market").alias("_shared")).limit(0), 1
+    while not left.isEmpty():
+        near = (left.join(others, ["commodity_code", "state"])
+                .where(F.col("_other").between(F.col("_place") + ahead, F.col("_place") + 2 * ahead - 1)).select(*market, "_shared"))
+        shared = (near.join(series.select(*market, "arrival_date"), market)
+                  .join(other_days, ["commodity_code", "state", "_shared", "arrival_date"])
+                  .groupBy(*market, "_shared").count().where(F.col("count") >= min_days)
+                  .groupBy(*market).agg(F.min("_shared").alias("_shared")))
+        ahead *= 2
+        looked = left.join(shared, market, "left").checkpoint()
+        found = found.union(looked.where("_shared IS NOT NULL").select(*market, "_shared"))
+        left = looked.where(F.col("_shared").isNull() & (F.col("_place") + ahead <= F.col("_last"))).drop("_shared")
+    return found
+
+
 def cointegrated_neighbours(bronze: DataFrame, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
     """Engle-Granger test of each market against the next one of its state that trades the same commodity.
 
-    Markets stand in the order of district and name. Cointegration carries over from pair to
-    pair, so a chain of neighbours shows which markets move together without testing all
-    pairs. Step 1 regresses the market's daily mean price on its neighbour's, step 2 runs a
-    Dickey-Fuller regression without lags on the residuals in day order.
+    Markets stand in the order of district and name, and the next one is the first behind a
+    market that has prices on at least ``min_days`` of the same days. Cointegration carries
+    over from pair to pair, so such neighbours show which markets move together without
+    testing all pairs. Step 1 regresses the market's daily mean price on its neighbour's,
+    step 2 runs a Dickey-Fuller regression without lags on the residuals in day order.
 
-    Every pair has a row. ``status`` is ``tested``, ``few_days`` (under ``min_days`` in common) or
-    ``no_variation`` (the regression has no solution); only tested pairs have ``adf_stat``.
+    Every market but the last has a row. ``status`` is ``tested``, ``few_days`` (no market behind it
+    shares ``min_days`` days; the row names the one right behind it) or ``no_variation`` (the
+    regression has no solution); only tested pairs have ``adf_stat``.
     """
+    ensure_checkpoint_dir(bronze.sparkSession)
     series = (bronze.where(F.col("modal_price").isNotNull())
-              .groupBy(*MARKET, "commodity_code", "arrival_date").agg(exact_mean("modal_price").alias("y")))
+              .groupBy(*MARKET, "commodity_code", "arrival_date").agg(exact_mean("modal_price").alias("y"))).checkpoint()
     chain = Window.partitionBy("commodity_code", "state").orderBy("district", "market")
-    pairs = (series.select("commodity_code", *MARKET).distinct()
-             .withColumn("_next", F.lead(F.struct("district", "market")).over(chain)).where("_next IS NOT NULL")
+    follows = (series.select("commodity_code", *MARKET).distinct()
+               .withColumn("_next", F.lead(F.struct("district", "market")).over(chain)).where("_next IS NOT NULL"))
+    pairs = (follows.join(_next_with_common_days(series, min_days), ["commodity_code", *MARKET], "left")
+             .withColumn("_next", F.coalesce("_shared", "_next"))
              .select("commodity_code", *MARKET, F.col("_next.district").alias("other_district"), F.col("_next.market").alias("other_market")))
     other = series.withColumnsRenamed({"district": "other_district", "market": "other_market", "y": "x"})
     pair = pairs.columns

@@ -81,6 +81,21 @@ def test_cointegration_separates_a_shared_trend_from_an_independent_walk(spark):
     assert sum(r.cointegrated for r in independent) <= 4
 
 
+def test_cointegration_pairs_pass_over_markets_without_common_days(spark):
+    from datetime import date, timedelta
+    from decimal import Decimal
+
+    from price_warehouse.operators.analytics import cointegrated_neighbours
+
+    # Made-up prices: B has few days, C and E trade in another season than A, D and F.
+    days = {"A": range(40), "B": range(5), "C": range(100, 140), "D": range(40), "E": range(100, 140), "F": range(40)}
+    rows = [("S", "D", market, "Onion", "V", "FAQ", date(2024, 1, 1) + timedelta(days=day), None, None,
+             Decimal(100 + day * (7 + i) % 13), 1, 1) for i, (market, own) in enumerate(days.items()) for day in own]
+    found = cointegrated_neighbours(spark.createDataFrame(rows, S.BRONZE)).collect()
+    assert {(r.market + r.other_market, r.n_days, r.status) for r in found} == {
+        ("AD", 40, "tested"), ("BC", 0, "few_days"), ("CE", 40, "tested"), ("DF", 40, "tested"), ("EF", 0, "few_days")}
+
+
 def test_legacy_current_diff_statuses(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     diff = C.legacy_current_diff(spark, data_dir)
