@@ -24,6 +24,19 @@ def test_links_and_groups_of_vectors_equal_brute_force(spark):
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
 
 
+def test_pairs_in_a_dense_crowd_are_found(spark):
+    # Any two vectors have a cosine near 0.8, and each of the last 2000 one near 0.92 with its own partner.
+    pick = np.random.default_rng(8)
+    noise = pick.standard_normal((6000, 256)) / 16
+    noise[4000:] = 0.6 * noise[:2000] + 0.8 * noise[4000:]
+    vectors = 2 * np.eye(256)[0] + noise
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors.near_duplicates(rows).collect()}
+    assert (links > 0).sum() > 3000 and [found[i] for i in range(len(vectors))] == links.tolist()
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "é" * 90_000
     pages = [(1, "short"), (2, long), (3, long), (4, None), (5, "a\r\n\r\nWARC/1.1\r\n" * 20), (6, "short"), (None, long)]
