@@ -22,11 +22,15 @@ from price_warehouse.llm.batches import small, with_mapped, with_small_batches
 
 @dataclass(frozen=True)
 class Rule:
-    """``find`` says what a match is; a match that ``keep`` does not fit whole is dropped."""
+    """``find`` says what a match is; a match that ``keep`` does not fit whole is dropped.
+
+    ``begin`` is a short pattern that fits the beginning of every match, for long ones.
+    """
 
     kind: str
     find: str
     keep: str | None = None
+    begin: str | None = None
 
 
 def either_case(word: str) -> str:
@@ -36,12 +40,20 @@ def either_case(word: str) -> str:
 _NAMES = "|".join(map(either_case, ("password", "passwd", "secret", "token", "api_?key")))
 _ASSIGNED = f"({_NAMES})[\"']? *[:=] *[\"']?[A-Za-z0-9+/_.=-]"
 
+_KEY_HEADER = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+# Line ends may be written as \n in quoted text, and lines may be quoted or indented.
+_KEY_BREAK = "([ \t\r\n\"',>]|\\\\[rn])"
+_KEY_FIELD = "(Proc-Type|DEK-Info): *([A-Za-z0-9,]+-?)+"
+# Up to the END line, or over the lines of a key that is cut off before it.
+_KEY_REST = (f"([A-Za-z0-9+/=]|{_KEY_BREAK}|{_KEY_FIELD})*-----END [A-Z ]*PRIVATE KEY-----"
+             f"|({_KEY_BREAK}+{_KEY_FIELD})*({_KEY_BREAK}+[A-Za-z0-9+/]{{16,}}=*)+")
+
 RULES = (
     Rule("assign", _ASSIGNED + "+", _ASSIGNED + "{6,}"),
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{16,}"),
     # A shorter run has no match at all, and a longer one is a single match.
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", f"{_KEY_HEADER}({_KEY_REST})?", begin=_KEY_HEADER),
     Rule("code_host", "gh[opsur]_[A-Za-z0-9]+", "gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", "xox[abprs]-[A-Za-z0-9-]+", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_claims", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
@@ -50,7 +62,7 @@ RULES = (
 
 @lru_cache(maxsize=8)
 def _scanner(rules: tuple[Rule, ...]):
-    return (compiled([r.find for r in rules], anywhere=True, backward=True),
+    return (compiled([r.begin or r.find for r in rules], anywhere=True, backward=True),
             [compiled([r.find]) for r in rules], [r.keep and compiled([r.keep]) for r in rules])
 
 

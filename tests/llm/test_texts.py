@@ -64,6 +64,19 @@ def test_redaction_leaves_the_rest(spark):
     assert texts == {0: "say [secret] and go", 1: None, None: "no key"}
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made-up key blocks: random characters between the lines that mark a key.
+    pick = random.Random(4)
+    lines = ["".join(pick.choices("ABCXYZabcxyz0189+/", k=n)) for n in (64, 64, 64, 22)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""]
+    whole = "\n".join([begin, *lines[:3], lines[3] + "==", end])
+    keys = [whole, whole.replace("\n", "\r\n"), whole.replace("\n", "\\n"), whole.replace("\n", "\n  "), whole.replace("\n", ""),
+            "\n".join([begin, *fields, *lines, end]), "\n".join([begin, *lines]), begin]
+    docs = spark.createDataFrame([(i, f"see {key}\nThe end. {key}") for i, key in enumerate(keys)], "doc_id long, text string")
+    assert {r.text for r in secrets.redact(docs).collect()} == {"see [secret]\nThe end. [secret]"}
+
+
 def test_bpe_equals_the_reference_encoder_and_decodes_exactly(spark):
     path, texts = f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken", _odd_texts()
     with open(path, "rb") as lines:
