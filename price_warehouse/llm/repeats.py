@@ -105,6 +105,14 @@ def _pieces(parts):
                 names=["a", "b", "group", "start", "copies", "bytes"])
 
 
+def cut_out(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The bytes of each distinct stretch, once, however many copies there are of its text."""
+    one = (stretches.select("one.a", "one.b", F.struct("group", "one.start", "one.n", "copies").alias("stretch"))
+           .groupBy("a", "b").agg(F.collect_list("stretch").alias("stretches")))
+    return (one.join(texts.dropDuplicates(["a", "b"]), ["a", "b"])
+            .mapInArrow(_pieces, "a long, b long, group long, start long, copies long, bytes binary"))
+
+
 def _compared(parts):
     held: list[dict] = []
 
@@ -154,10 +162,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     counted = found.filter("mixed").groupBy("group", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("a", "b", "start", "n")).alias("one"))
     counted = saved(counted, "distinct_stretches")
-    one = (counted.select("one.a", "one.b", F.struct("group", "one.start", "one.n", "copies").alias("stretch"))
-           .groupBy("a", "b").agg(F.collect_list("stretch").alias("stretches")))
-    pieces = one.join(texts, ["a", "b"]).mapInArrow(_pieces, "a long, b long, group long, start long, copies long, bytes binary")
-    partly = (pieces.repartition("group").sortWithinPartitions("group")
+    partly = (cut_out(counted, texts).repartition("group").sortWithinPartitions("group")
               .mapInArrow(_compared, "a long, b long, first long, last long"))
 
     again = found.filter("mixed").join(counted.filter("copies > 1").select("group", "digest"), ["group", "digest"])

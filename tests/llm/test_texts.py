@@ -181,6 +181,13 @@ def test_repeated_strings_are_exactly_those_of_brute_force(spark):
         assert (found == covered).all(), row.doc_id
 
 
+def test_stretches_of_copied_texts_are_cut_out_once(spark):
+    text = "".join(random.Random(6).choices("abcdefg ", k=600))
+    texts = spark.createDataFrame([(1, 2, text)] * 50, "a long, b long, text string")
+    stretches = spark.createDataFrame([(7, 8, 50, (1, 2, 10, 30))], "group long, digest long, copies long, one struct<a: long, b: long, start: long, n: long>")
+    assert [bytes(r.bytes).decode() for r in repeats.cut_out(stretches, texts).collect()] == [text[10:239]]
+
+
 def test_ids_by_runs_equal_those_of_the_whole_text():
     from tokenizers import Tokenizer
 
