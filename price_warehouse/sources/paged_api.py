@@ -9,7 +9,7 @@
 * a request is retried only on timeouts and connection errors (``retries``
   attempts, ``retry_wait`` seconds apart); an HTTP error or a body whose status is
   not ``ok`` is returned as that page's outcome, never retried;
-* a partition stops at the first empty page (the end of the feed);
+* a partition stops at the first empty page (the end of the feed, or a gap to fetch again);
 * the request URL is stored with its query string (which carries the API key) cut.
 
 With the ``replay`` option the pages are served from a folder of landed tables
@@ -87,7 +87,10 @@ def http_fetch(base_url: str, api_key: str, offset: int, limit: int, timeout: fl
 
 
 def replay_fetch(folder: str, pipeline: str):
-    """A fetch function serving any positions of the feed from landed tables, each as last delivered."""
+    """A fetch function serving any positions of the feed from landed tables, each as last delivered.
+
+    ``next`` in a body is where to go on if no landed page delivered the position asked for.
+    """
     import pyarrow.compute as pc
     import pyarrow.dataset as ds
 
@@ -97,10 +100,15 @@ def replay_fetch(folder: str, pipeline: str):
             filter=(pc.field("pipeline_name") == pipeline) & (pc.field("page_offset") < offset + limit)
             & (pc.field("http_status") == 200) & (pc.field("status") == "ok")).to_pylist()
         pages = {p["fetch_id"]: p for p in pages if p["page_offset"] + p["limit_used"] > offset}
+        ahead = ds.dataset(f"{folder}/feed_pages.parquet").to_table(
+            columns=["page_offset"],
+            filter=(pc.field("pipeline_name") == pipeline) & (pc.field("page_offset") >= offset + limit)
+            & (pc.field("http_status") == 200) & (pc.field("status") == "ok"))["page_offset"]
+        ahead = [pc.min(ahead).as_py()] if len(ahead) else []
         if not pages:
             lengths = ds.dataset(f"{folder}/feed_pages.parquet").to_table(
                 columns=["total"], filter=(pc.field("pipeline_name") == pipeline) & pc.field("total").is_valid())["total"].to_pylist()
-            return 200, {"status": "ok", "total": max(lengths, key=int, default="0"), "records": []}, None
+            return 200, {"status": "ok", "total": max(lengths, key=int, default="0"), "records": [], "next": min(ahead, default=None)}, None
         rows = ds.dataset(f"{folder}/feed_records.parquet").to_table(
             filter=pc.field("fetch_id").isin(list(pages))).to_pylist()
         texts = {pages[r["fetch_id"]]["page_offset"] + r["rec_index"]: r["record"]
@@ -108,7 +116,8 @@ def replay_fetch(folder: str, pipeline: str):
         records = []
         while len(records) < limit and (text := texts.get(offset + len(records))) is not None:
             records.append(_parse_body(text.encode()))
-        return 200, {"status": "ok", "total": pages[max(pages)]["total"], "records": records}, None
+        following = min([p for p in texts if p > offset] + ahead, default=None)
+        return 200, {"status": "ok", "total": pages[max(pages)]["total"], "records": records, "next": following}, None
 
     return fetch
 
@@ -160,7 +169,8 @@ class PricePagesReader(DataSourceReader):
         """Pages of a range of positions: each begins after the records that the one before it delivered.
 
         A page that fails is reported and passed over, and the next one is fetched all the
-        same. Only an empty page ends the range early, as the feed ends there.
+        same. Only an empty page ends the range early; a replay goes on at the ``next``
+        position that was delivered.
         """
         fetch = self._fetcher()
         pause = float(self.options.get("pause", "0.5"))
@@ -172,6 +182,9 @@ class PricePagesReader(DataSourceReader):
             attempts, status, body, error = self._attempt(fetch, offset, limit)
             body = body or {}
             records = [_record_text(r) for r in body.get("records", []) or []]
+            if "replay" in self.options and not records and body.get("next") is not None:
+                offset = body["next"]
+                continue
             total = body.get("total")
             yield (pipeline, offset, limit, source, datetime.now(timezone.utc), attempts, status,
                    body.get("status"), body.get("message", error), None if total is None else str(total), records)
@@ -205,8 +218,8 @@ def register(spark) -> None:
 def land_pages(pages: DataFrame, first_fetch_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """Fetched pages as landed ``feed_pages`` and ``feed_records`` rows, fetch ids in page order.
 
-    Nothing after the first page that failed is landed, so a resume offset never moves past
-    a hole; the next run fetches from there.
+    Nothing after the first page that failed, or was empty before the end of the feed, is
+    landed, so a resume offset never moves past a hole; the next run fetches from there.
 
     Fetch ids are numbered per block of feed positions (see ``operators.ordinals``),
     so no single task orders every page of a large landing.
@@ -217,7 +230,12 @@ def land_pages(pages: DataFrame, first_fetch_id: int = 1) -> tuple[DataFrame, Da
 
     ensure_checkpoint_dir(pages.sparkSession)
     pages = pages.checkpoint()  # every page is fetched once, however often its rows are read
-    gap = pages.filter("NOT (http_status <=> 200 AND status <=> 'ok')").agg(F.min("page_offset")).first()[0]
+    # The feed reaches at least as far as its reported total and the last record that came.
+    end = pages.agg(F.greatest(F.max(F.expr("try_cast(trim(total) AS bigint)")),
+                               F.max(F.expr("CASE WHEN size(records) > 0 THEN page_offset + size(records) END")))).first()[0] or 0
+    delivered = F.expr("http_status <=> 200 AND status <=> 'ok'")
+    empty = (F.coalesce(F.size("records"), F.lit(0)) <= 0) & (F.col("page_offset") < end)
+    gap = pages.filter(~delivered | empty).agg(F.min("page_offset")).first()[0]
     if gap is not None:
         pages = pages.filter(F.col("page_offset") <= gap)
     blocked = pages.withColumn("_blk", F.floor(F.col("page_offset") / F.lit(POSITIONS_PER_BLOCK)))

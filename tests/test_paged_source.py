@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from price_warehouse import catalog as C
 from price_warehouse.plans import bronze as B
 from price_warehouse.sources.paged_api import PAGE, PricePagesReader, _parse_body, _Range, _record_text, land_pages
+from tests.helpers import landed_feed, record, write_feed
 
 
 def _reader(fetch, **options):
@@ -62,6 +63,25 @@ def test_landing_stops_at_a_page_that_failed(spark):
     assert sorted(r.page_offset for r in landed.collect()) == [0, 2] and records.count() == 2
 
 
+def test_landing_stops_at_an_empty_page_before_the_end(spark):
+    def page(offset, records):
+        return ("p", offset, 2, "s", datetime.datetime(2025, 1, 1), 1, 200, "ok", None, "6", records)
+
+    pages = spark.createDataFrame([page(0, ["{}", "{}"]), page(2, []), page(4, ["{}", "{}"]), page(6, [])], PAGE)
+    landed, records = land_pages(pages)
+    assert sorted(r.page_offset for r in landed.collect()) == [0, 2] and records.count() == 2
+
+
+def test_replay_goes_on_behind_positions_that_were_never_delivered(spark, tmp_path):
+    # Made-up feed without the positions 1 and 4 to 7.
+    pages = [{"offset": 0, "limit": 2, "records": [record(market="M0")]}, {"offset": 2, "limit": 2, "records": [record(market="M2")] * 2},
+             {"offset": 8, "limit": 2, "records": [record(market="M8")]}]
+    folder = write_feed(*landed_feed(spark, [{"total": "9", **p} for p in pages]), str(tmp_path))
+    reader = PricePagesReader({"replay": folder, "limit": "2", "pause": "0"}, None)
+    rows = [r for part in reader.partitions() for r in reader.read(part)]
+    assert [(r[1], len(r[10])) for r in rows] == [(0, 1), (2, 2), (8, 1)]
+
+
 def test_a_partition_stops_at_the_first_empty_page():
     def fetch(offset, limit):
         records = [{"State": "S"}] * limit if offset < 4 else []
