@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from price_warehouse.llm import bpe, near_texts, near_vectors, packing, quality, repeats, secrets, token_shards, url_filter, warc
+from price_warehouse.llm import alignment, bpe, licenses, near_texts, near_vectors, packing, quality, repeats, secrets, token_shards, url_filter, warc
 from price_warehouse.llm.batches import with_mapped
 from price_warehouse.plans.tables import new_location
 
@@ -110,3 +110,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.expr("aggregate(repeated, 0L, (n, s) -> n + s.last - s.first)").alias("n_removed"),
         F.size("repeated").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in each document, and how common its pairs of tokens are."""
+    documents, index = alignment.align(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    scored = alignment.with_scores(documents.withColumn("groups_sha256", digest).drop("groups"), index)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of each document: where the common ones stand, the labels of all, and how much they restrict use."""
+    common = "filter(places, p -> p.label IN ('cc-by', 'gpl', 'reserved'))"
+    found = licenses.scan(_table(spark, folder, "documents")).withColumn("common", F.expr(common))
+    return found.select(
+        "doc_id", "n_words", F.size("common").cast("long").alias("n_base"), F.array_min("common.word").alias("first_word"),
+        F.array_max("common.word").alias("last_word"), F.array_join(F.array_sort(F.array_distinct("common.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
