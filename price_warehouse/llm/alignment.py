@@ -273,7 +273,7 @@ def align(docs: DataFrame, first: str, second: str, key: str = "doc_id", text: s
             yield posted()
 
     both = saved(docs.mapInArrow(batches, f"_key {kind}, {', '.join(f'{n} long' for n in numbers)}, groups string, "
-                                          "a long, b long, documents long, words binary"), "token_links")
+                                          "a long, b long, documents long, words binary"), "token_links", compression="zstd")
     return (both.filter("place IS NOT NULL").select(F.col("_key").alias(key), *numbers, "groups"),
             both.filter("a IS NOT NULL").select("block", "a", "b", "documents", "words"))
 
@@ -297,6 +297,8 @@ def with_scores(documents: DataFrame, index: DataFrame) -> DataFrame:
     counts = saved(pair_counts(index), "pair_counts")
     highest = counts.groupBy("a").agg(F.max("documents").alias("highest"))
     scores = counts.join(highest, "a").select("a", "b", F.col("documents").alias("count"), (F.col("documents") == F.col("highest")).cast("long").alias("best"))
+    # The number of pairs grows with the corpus, so the scores are never sent to every task.
+    scores = scores.hint("merge")
 
     def scored(parts):
         for table in runs(parts, "block"):
