@@ -10,7 +10,7 @@ return what they published, read back from storage.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from price_warehouse.plans.tables import (
     ensure_checkpoint_dir,
     new_location,
     read_table,
+    saved,
     write_table,
 )
 from price_warehouse.sources import landed as L
@@ -150,6 +151,12 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.unknown_fetch_references(pages, records)
 
 
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of feed positions that a pipeline never received, and how much of each its cursor has passed."""
+    pages, records = L.read_feed_pages(spark, data_dir), L.read_feed_records(spark, data_dir)
+    return FE.missing_ranges(pages, records, L.read_ingest_cursors(spark, data_dir))
+
+
 # ---------------------------------------------------------------- batches, dedup, merge
 
 def dedup_first_in_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +195,15 @@ def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bronze(spark, data_dir)
 
 
+def bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each current price with the batches between which it stood, written as a table.
+
+    :func:`plans.bronze.bronze_as_of` reads bronze as it stood after any batch from it.
+    """
+    pages, records = _feed(spark, data_dir)
+    return _publish_one(spark, "bronze_history", B.price_history(pages, records), S.PRICE_HISTORY)
+
+
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per applied batch of the current pipeline: raw, duplicate and ingested counts."""
     pages, records = _feed(spark, data_dir)
@@ -503,6 +519,30 @@ def silver_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star_rows(_silver(spark, _strict_bronze(spark, data_dir), stored))
 
 
+def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price fact after a second load: what had arrived before the saved cursor is loaded first, then all pages.
+
+    The second load adds new facts and updates revised ones; all others keep their load time,
+    and every id stays as it was.
+    """
+    pages, records = _feed(spark, data_dir)
+    start = J.stored_offset(L.read_ingest_cursors(spark, data_dir), S.CURRENT_PIPELINE)
+    earlier = _publish_one(spark, "bronze", B.current_prices(pages.where(F.col("page_offset") < start), records), S.BRONZE)
+    store = TableStore(spark, new_location(spark, "silver"))
+    J.run_silver_load(spark, earlier, store, RUN_TS)
+    return J.run_silver_load(spark, _stored_bronze(spark, data_dir), store, RUN_TS + timedelta(days=1), incremental=True).fact
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, how many of its records were invalid, repeated, superseded, unplaced or loaded into the fact."""
+    pages, records = _feed(spark, data_dir)
+    batches, typed = _current_batch_rows(pages, records)
+    typed = saved(typed, "typed_records")
+    bronze = saved(B.fold_to_bronze(typed, valid=F.size("invalid_fields") == 0), "bronze")
+    dims = _dims(spark, bronze)
+    return M.reconciled(batches, typed, resolve_keys(bronze, dims["commodity"], dims["market"], dims["variety"], dims["date"]))
+
+
 def silver_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run log of two silver loads over the same bronze: the second inserts no dimension rows."""
     bronze = _stored_bronze(spark, data_dir)

@@ -235,13 +235,13 @@ fact AS (
 )"""
 
 
-def _bronze_sql() -> tuple[str, str]:
+def _bronze_sql() -> tuple[str, str, str]:
     # Imported lazily: dimension statements read the bronze statements.
-    from price_warehouse.plans.bronze import CURRENT_PRICES_SQL, STRICT_BRONZE_SQL
-    return CURRENT_PRICES_SQL, STRICT_BRONZE_SQL
+    from price_warehouse.plans.bronze import CURRENT_PRICES_SQL, EARLIER_PRICES_SQL, STRICT_BRONZE_SQL
+    return CURRENT_PRICES_SQL, STRICT_BRONZE_SQL, EARLIER_PRICES_SQL
 
 
-_CURRENT, _STRICT = _bronze_sql()
+_CURRENT, _STRICT, _EARLIER = _bronze_sql()
 _STAR = _star_ctes(_CURRENT)
 _KEYS = "b.state, b.district, b.market, b.commodity_code, b.variety, b.arrival_date"
 
@@ -310,3 +310,43 @@ JOIN dim_c c ON c.commodity_sk = f.commodity_id JOIN dim_v v ON v.variety_sk = f
 STAR_ROWS_SQL = _star_rows_sql(_star_ctes(_STRICT))
 # silver_load_incremental: the same on top of the stored commodity and market dimensions (DuckDB).
 STAR_ROWS_ON_STORED_SQL = _star_rows_sql(_star_ctes(_STRICT, stored_commodity=True, stored_market=True))
+
+# silver_refresh: the fact of a star loaded from the pages before the saved cursor, then again from all pages (DuckDB).
+REFRESHED_FACT_SQL = f"""
+WITH {_star_ctes(_EARLIER)},
+b2 AS ({_CURRENT}),
+all_c AS (
+  SELECT commodity_sk, commodity_code FROM dim_c
+  UNION ALL
+  SELECT (SELECT coalesce(max(commodity_sk), 0) FROM dim_c) + row_number() OVER (ORDER BY commodity_code), commodity_code
+  FROM (SELECT commodity_code FROM b2 WHERE commodity IS NOT NULL EXCEPT SELECT commodity_code FROM dim_c)
+),
+all_m AS (
+  SELECT market_sk, market_name, district, state FROM dim_m
+  UNION ALL
+  SELECT (SELECT coalesce(max(market_sk), 0) FROM dim_m) + row_number() OVER (ORDER BY market_name, district, state),
+         market_name, district, state
+  FROM (SELECT market AS market_name, district, state FROM b2 EXCEPT SELECT market_name, district, state FROM dim_m)
+),
+all_v AS (
+  SELECT variety_sk, variety_name, commodity_sk FROM dim_v
+  UNION ALL
+  SELECT (SELECT coalesce(max(variety_sk), 0) FROM dim_v) + row_number() OVER (ORDER BY variety_name, commodity_sk),
+         variety_name, commodity_sk
+  FROM (SELECT b2.variety AS variety_name, commodity_sk FROM b2 JOIN all_c USING (commodity_code)
+        EXCEPT SELECT variety_name, commodity_sk FROM dim_v)
+),
+placed AS (
+  SELECT CAST(strftime(b2.arrival_date, '%Y%m%d') AS INTEGER) AS date_id, m.market_sk AS market_id,
+         c.commodity_sk AS commodity_id, v.variety_sk AS variety_id, b2.*
+  FROM b2 JOIN all_c c USING (commodity_code)
+  JOIN all_m m ON m.market_name = b2.market AND m.district = b2.district AND m.state = b2.state
+  JOIN all_v v ON v.variety_name = b2.variety AND v.commodity_sk = c.commodity_sk
+)
+SELECT coalesce(f.arrival_id, (SELECT coalesce(max(arrival_id), 0) FROM fact) + row_number() OVER (
+         PARTITION BY f.arrival_id IS NULL ORDER BY p.date_id, p.market_id, p.commodity_id, p.variety_id)) AS arrival_id,
+       p.date_id, p.market_id, p.commodity_id, p.variety_id, p.min_price, p.max_price, p.modal_price,
+       p.batch_id AS source_batch_id,
+       CASE WHEN f.source_batch_id = p.batch_id THEN f.loaded_at ELSE TIMESTAMP '2025-04-02 00:00:00' END AS loaded_at
+FROM placed p LEFT JOIN fact f USING (date_id, market_id, commodity_id, variety_id)
+"""

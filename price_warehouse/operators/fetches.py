@@ -6,11 +6,12 @@ aggregate of the records, so no query here shuffles the records themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from price_warehouse.functions import redact_url, trimmed_bigint
-from price_warehouse.sources.landed import fetch_record_counts, is_successful
+from price_warehouse.operators.ordinals import running_aggregate
+from price_warehouse.sources.landed import EXPLODED_PAGES_SQL, fetch_record_counts, is_successful
 
 
 def redacted_fetches(pages: DataFrame) -> DataFrame:
@@ -86,6 +87,37 @@ def short(deliveries: DataFrame) -> DataFrame:
     ).select("fetch_id", "pipeline_name", "page_offset", "limit_used", "records", "total")
 
 
+def missing_ranges(pages: DataFrame, records: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Every range of feed positions that a pipeline never received, and how much its cursor has passed.
+
+    The feed is as long as the largest total that any page reports, or as the last record
+    that came. Records are first reduced to unbroken ranges within their page; a gap lies
+    where a range begins behind the end of all ranges before it.
+    """
+    by_index = Window.partitionBy("fetch_id").orderBy("rec_index")
+    inside = (records.select("fetch_id", "rec_index").distinct()
+              .withColumn("_run", F.col("rec_index") - F.row_number().over(by_index))
+              .groupBy("fetch_id", "_run").agg(F.min("rec_index").alias("_a"), F.max("rec_index").alias("_b")))
+    ranges = (inside.join(pages.where(is_successful(pages)).select("fetch_id", "pipeline_name", "page_offset"), "fetch_id")
+              .groupBy("pipeline_name", (F.col("page_offset") + F.col("_a")).alias("first"))
+              .agg(F.max(F.col("page_offset") + F.col("_b") + 1).alias("end")))
+    length = (pages.select(trimmed_bigint("total").alias("n")).unionByName(ranges.select(F.col("end").alias("n")))
+              .agg(F.coalesce(F.max("n"), F.lit(0)).alias("_length")).withColumn("_one", F.lit(1)))
+    # The end of the feed closes the last gap of every pipeline.
+    ends = pages.select("pipeline_name", F.lit(1).alias("_one")).distinct().join(length, "_one").select(
+        "pipeline_name", F.col("_length").alias("first"), F.col("_length").alias("end"))
+    ranges = ranges.unionByName(ends).groupBy("pipeline_name", "first").agg(F.max("end").alias("end"))
+    covered = running_aggregate(ranges, "first", F.col("end"), "_covered", how="max", partition_cols=["pipeline_name"],
+                                inclusive=False)
+    gaps = (covered.select("pipeline_name", F.coalesce("_covered", F.lit(0)).alias("first_pos"), (F.col("first") - 1).alias("last_pos"))
+            .where("first_pos <= last_pos"))
+    saved = cursors.groupBy("pipeline_name").agg(F.max("last_offset").alias("_passed"))
+    passed = F.least(F.col("last_pos") + 1, F.coalesce("_passed", F.lit(0))) - F.col("first_pos")
+    return gaps.join(saved, "pipeline_name", "left").select(
+        "pipeline_name", "first_pos", "last_pos", (F.col("last_pos") - F.col("first_pos") + 1).alias("n_missing"),
+        F.greatest(passed, F.lit(0)).cast("long").alias("n_passed"))
+
+
 def unknown_fetch_references(pages: DataFrame, records: DataFrame) -> DataFrame:
     """Fetch ids of landed records whose fetch is missing or did not succeed, with landed row counts."""
     counts = fetch_record_counts(records)
@@ -168,3 +200,21 @@ SELECT f.pipeline_name, f.page_offset, f.first_attempt_at, f.first_delivery_at,
 FROM firsts f JOIN attempts a USING (pipeline_name, page_offset)
 GROUP BY f.pipeline_name, f.page_offset, f.first_attempt_at, f.first_delivery_at
 """
+
+# feed_gaps: ranges of positions that a pipeline never received, position by position (DuckDB).
+MISSING_RANGES_SQL = f"""
+WITH got AS (SELECT DISTINCT pipeline_name, pos FROM ({EXPLODED_PAGES_SQL})),
+feed AS (
+  SELECT greatest(coalesce((SELECT max(TRY_CAST(trim(total) AS BIGINT)) FROM feed_pages), 0),
+                  coalesce((SELECT max(pos) + 1 FROM got), 0)) AS length
+),
+missing AS (
+  SELECT pipeline_name, unnest(generate_series(0, length - 1)) AS pos
+  FROM (SELECT DISTINCT pipeline_name FROM feed_pages), feed
+  EXCEPT SELECT pipeline_name, pos FROM got
+),
+runs AS (SELECT *, pos - row_number() OVER (PARTITION BY pipeline_name ORDER BY pos) AS run FROM missing)
+SELECT pipeline_name, min(pos) AS first_pos, max(pos) AS last_pos, count(*) AS n_missing,
+       count(*) FILTER (WHERE pos < coalesce(last_offset, 0)) AS n_passed
+FROM runs LEFT JOIN ingest_cursors USING (pipeline_name) GROUP BY pipeline_name, run
+"""

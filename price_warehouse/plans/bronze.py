@@ -8,7 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from price_warehouse.operators.batches import (
@@ -22,7 +22,7 @@ from price_warehouse.operators.batches import (
 )
 from price_warehouse.operators.merge import fold_pages
 from price_warehouse.operators.records import TYPED_RECORDS_SQL, parse_landed
-from price_warehouse.schemas import AUDIT, BRONZE_COLUMNS, CURRENT_PIPELINE, PRICE_COLUMNS, PRICE_KEY
+from price_warehouse.schemas import AUDIT, BRONZE_COLUMNS, CURRENT_PIPELINE, PRICE_COLUMNS, PRICE_HISTORY, PRICE_KEY
 
 
 def fold_to_bronze(rows: DataFrame, valid: Column | None = None) -> DataFrame:
@@ -41,6 +41,29 @@ def current_prices(pages: DataFrame, records: DataFrame, pipeline: str = CURRENT
     return fold_to_bronze(typed, valid=F.size("invalid_fields") == 0)
 
 
+def price_history(pages: DataFrame, records: DataFrame, pipeline: str = CURRENT_PIPELINE) -> DataFrame:
+    """Bronze rows as every batch left them, each valid from its batch to the next one with its key.
+
+    ``valid_to`` is null for current rows. A key has one row for each batch that holds it,
+    found by an aggregation that combines repeats before the shuffle.
+    """
+    _, typed = pipeline_batches(pages, records, pipeline)
+    own = PRICE_COLUMNS + ["commodity", "grade"]
+    versions = (typed.where(F.size("invalid_fields") == 0).groupBy(*PRICE_KEY, "batch_id")
+                .agg(F.min_by(F.struct(*own), "pos").alias("_own")))
+    by_batch = Window.partitionBy(*PRICE_KEY).orderBy("batch_id")
+    versions = versions.withColumns({"_first": F.first("_own").over(by_batch), "valid_to": F.lead("batch_id").over(by_batch)})
+    columns = {c: F.col(f"_own.{c}") for c in PRICE_COLUMNS} | {c: F.col(f"_first.{c}") for c in ("commodity", "grade")}
+    columns |= {"valid_from": F.col("batch_id")}
+    return versions.select(*[columns.get(c, F.col(c)).alias(c) for c in PRICE_HISTORY.fieldNames()])
+
+
+def bronze_as_of(history: DataFrame, batch_id: int) -> DataFrame:
+    """Bronze as it stood after a batch, from the history of all batches."""
+    stood = (F.col("valid_from") <= batch_id) & (F.col("valid_to").isNull() | (F.col("valid_to") > batch_id))
+    return history.where(stood).withColumnRenamed("valid_from", "batch_id").select(*BRONZE_COLUMNS)
+
+
 def pipeline_batches(
     pages: DataFrame,
     records: DataFrame,
@@ -133,9 +156,9 @@ WHERE p.pipeline_name = '{pipeline}' AND p.http_status = 200 AND p.status = 'ok'
 # Successful fetches of the current pipeline that delivered records, numbered in page order (DuckDB).
 CURRENT_BATCHES_SQL = _batches_sql(CURRENT_PIPELINE)
 
-# Current price per key over all current-pipeline batches (DuckDB).
-CURRENT_PRICES_SQL = f"""
-WITH batches AS ({CURRENT_BATCHES_SQL}),
+def _current_prices_sql(batches_sql: str) -> str:
+    return f"""
+WITH batches AS ({batches_sql}),
 typed AS ({TYPED_RECORDS_SQL}),
 rows AS (
   SELECT b.batch_id, b.page_offset + t.rec_index AS pos, t.*
@@ -160,8 +183,28 @@ SELECT state, district, market, first_commodity AS commodity, variety, first_gra
 FROM ranked WHERE rn_last = 1
 """
 
+
+# Current price per key over all current-pipeline batches (DuckDB).
+CURRENT_PRICES_SQL = _current_prices_sql(CURRENT_BATCHES_SQL)
+# The same over the pages before the saved cursor only (DuckDB).
+EARLIER_PRICES_SQL = _current_prices_sql(f"""{CURRENT_BATCHES_SQL}
+  AND p.page_offset < (SELECT coalesce(max(last_offset), 0) FROM ingest_cursors WHERE pipeline_name = '{CURRENT_PIPELINE}')""")
+
 _K = "state, district, market, commodity_code, variety, arrival_date"
 
+# bronze_history: the bronze row of each key as every batch with the key left it (DuckDB).
+PRICE_HISTORY_SQL = f"""
+WITH kept AS (
+  SELECT b.batch_id, t.* FROM ({TYPED_RECORDS_SQL}) t JOIN ({CURRENT_BATCHES_SQL}) b USING (fetch_id)
+  WHERE len(t.invalid_fields) = 0
+  QUALIFY row_number() OVER (PARTITION BY batch_id, {_K} ORDER BY t.rec_index) = 1
+)
+SELECT state, district, market, first_value(commodity) OVER k AS commodity, variety, first_value(grade) OVER k AS grade,
+       arrival_date, min_price, max_price, modal_price, commodity_code, batch_id AS valid_from,
+       lead(batch_id) OVER k AS valid_to
+FROM kept WINDOW k AS (PARTITION BY {_K} ORDER BY batch_id)
+"""
+
 def _marked_sql(batches_sql: str) -> str:
     return f"""
 WITH batches AS ({batches_sql}),

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from price_warehouse import schemas as S
 from price_warehouse.operators import dimensions as D
 from price_warehouse.operators.batches import batch_summary, gate_batches, mark_kept
-from price_warehouse.operators.facts import fact_month, load_fact, resolve_keys, unresolved
+from price_warehouse.operators.facts import changed_facts, fact_month, load_fact, resolve_keys, unresolved
 from price_warehouse.operators.merge import upsert
 from price_warehouse.plans.bronze import StrictIngest, apply_gate, pipeline_batches
 from price_warehouse.plans.legacy import lenient_rows, quarantined, restamp_merge, stamp
@@ -273,7 +273,6 @@ def _log_row(run_id, started, finished, status, counts=None, error=None):
 
 
 SILVER_PROGRESS = T.StructType([
-    T.StructField("last_batch_id", T.LongType()),
     T.StructField("max_arrival_id", T.LongType()),
 ])
 
@@ -294,9 +293,10 @@ def run_silver_load(
     written into one staged version and committed together; the fact is resolved
     against the dimensions as written, so nothing is computed twice.
 
-    By default every bronze row is (re)loaded. With ``incremental`` only bronze rows
-    whose batch id is above the last one loaded are read, so a load costs what
-    changed, not the size of bronze. ``stored_dims`` seeds commodity or market
+    By default every bronze row is (re)loaded. With ``incremental`` only facts that are
+    new or come from another batch than the stored one are written, among them rows that
+    earlier loads rejected and that now resolve; all others stay untouched, load time
+    included, and so do the months without a change. ``stored_dims`` seeds commodity or market
     dimensions for a store that has none. Inserted and upserted row counts are
     observed while the tables are written.
     """
@@ -306,9 +306,7 @@ def run_silver_load(
     _append_log(spark, store, _log_row(run_id, started, None, "RUNNING"))
     seeds = stored_dims or {}
     progress = store.read("silver_progress", SILVER_PROGRESS).collect()
-    last_batch = progress[0]["last_batch_id"] if progress else None
     id_base = progress[0]["max_arrival_id"] if progress else None
-    changes = bronze.where(F.col("batch_id") > last_batch) if incremental and last_batch is not None else bronze
 
     def stored(name, schema):
         return seeds[name] if name in seeds and not store.has(name) else store.read(name, schema)
@@ -322,36 +320,28 @@ def run_silver_load(
     try:
         stage = store.stage()
         commodity = stage.write("dim_commodity", counted(
-            "dim_commodity", D.load_dim_commodity(stored("dim_commodity", S.DIM_COMMODITY), changes)), S.DIM_COMMODITY)
+            "dim_commodity", D.load_dim_commodity(stored("dim_commodity", S.DIM_COMMODITY), bronze)), S.DIM_COMMODITY)
         market = stage.write("dim_market", counted(
-            "dim_market", D.load_dim_market(stored("dim_market", S.DIM_MARKET), changes)), S.DIM_MARKET)
-        variety_load, _ = D.load_dim_variety(stored("dim_variety", S.DIM_VARIETY), changes, commodity)
+            "dim_market", D.load_dim_market(stored("dim_market", S.DIM_MARKET), bronze)), S.DIM_MARKET)
+        variety_load, _ = D.load_dim_variety(stored("dim_variety", S.DIM_VARIETY), bronze, commodity)
         variety = stage.write("dim_variety", counted("dim_variety", variety_load), S.DIM_VARIETY)
         date = stage.write("dim_date", counted(
-            "dim_date", D.load_dim_date(stored("dim_date", S.DIM_DATE), changes)), S.DIM_DATE)
-        resolved = resolve_keys(changes, commodity, market, variety, date)
+            "dim_date", D.load_dim_date(stored("dim_date", S.DIM_DATE), bronze)), S.DIM_DATE)
+        resolved = resolve_keys(bronze, commodity, market, variety, date)
         whole = not incremental or not store.has("fact_prices")
-        if whole:
-            prior = store.read("fact_prices", S.FACT_PRICES)
-        else:
-            months = {f"{BRONZE_PARTITION_NAME}={r[0]}" for r in
-                      resolved.where(F.col("date_id").isNotNull()).select(fact_month()).distinct().collect()}
+        prior, changes = store.read("fact_prices", S.FACT_PRICES), resolved
+        if not whole:
+            changes = saved(changed_facts(resolved, prior), "changed_facts")
+            months = {f"{BRONZE_PARTITION_NAME}={r[0]}" for r in changes.select(fact_month()).distinct().collect()}
             prior = store.read("fact_prices", S.FACT_PRICES, partitions=months)
-        fact = load_fact(prior, resolved, run_ts, None if whole else (id_base or 0))
+        fact = load_fact(prior, changes, run_ts, None if whole else (id_base or 0))
         upserted = fact.upserted.observe(observed["fact_prices"], F.count(F.lit(1)).alias("n"),
                                          F.max("arrival_id").alias("max_id"))
         stage.write_partitions("fact_prices", fact.kept.unionByName(upserted), S.FACT_PRICES, fact_month(),
                                whole=whole)
-        if whole:
-            stage.write("fact_rejects", unresolved(resolved), S.FACT_REJECTS)
-        else:
-            stage.append("fact_rejects", unresolved(resolved), S.FACT_REJECTS)
-        loaded = observed["fact_prices"].get
-        newest = changes.agg(F.max("batch_id")).first()[0]
-        stage.write("silver_progress", rows_frame(spark, [(
-            max(x for x in (newest, last_batch, 0) if x is not None),
-            max(x for x in (loaded["max_id"], id_base, 0) if x is not None),
-        )], SILVER_PROGRESS), SILVER_PROGRESS)
+        stage.write("fact_rejects", unresolved(resolved), S.FACT_REJECTS)
+        highest = max(x for x in (observed["fact_prices"].get["max_id"], id_base, 0) if x is not None)
+        stage.write("silver_progress", rows_frame(spark, [(highest,)], SILVER_PROGRESS), SILVER_PROGRESS)
         stage.commit()
         counts = {n: o.get["n"] for n, o in observed.items()}
     except Exception as exc:

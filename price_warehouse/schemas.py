@@ -81,6 +81,11 @@ TYPED_RECORD = T.StructType([
 BRONZE = T.StructType(TYPED_RECORD.fields + [T.StructField("batch_id", T.LongType())])
 BRONZE_COLUMNS = BRONZE.fieldNames()
 
+PRICE_HISTORY = T.StructType(TYPED_RECORD.fields + [
+    T.StructField("valid_from", T.LongType()),
+    T.StructField("valid_to", T.LongType()),
+])
+
 LEGACY_BRONZE = T.StructType(TYPED_RECORD.fields + [
     T.StructField("_ingested_datetime", T.TimestampType()),
     T.StructField("_source_api", T.StringType()),
