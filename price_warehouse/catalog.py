@@ -26,6 +26,7 @@ from price_warehouse.operators.facts import load_fact, resolve_keys, unresolved
 from price_warehouse.operators.ordinals import running_aggregate
 from price_warehouse.operators.records import column_violations, parse_landed
 from price_warehouse.plans import bronze as B
+from price_warehouse.plans import fetch_runs as R
 from price_warehouse.plans import jobs as J
 from price_warehouse.plans import monitoring as M
 from price_warehouse.plans.legacy import lenient_rows, restamp_merge, stamp
@@ -563,6 +564,20 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _strict_bronze(spark, data_dir)
 
 
+def fetch_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that each pipeline needs to fetch and load its recorded feed from its saved cursor on.
+
+    One row per run, with the pages and records loaded, the seconds waited between tries, and
+    what ended it.
+    """
+    pages, records = _feed(spark, data_dir)
+    store = TableStore(spark, new_location(spark, "fetch-runs"))
+    store.publish({"ingest_cursors": (L.read_ingest_cursors(spark, data_dir), S.INGEST_CURSORS)})
+    for pipeline, rules in R.RULES.items():
+        R.replay_runs(spark, pages, records, store, RUN_TS, pipeline, rules)
+    return store.read("fetch_runs", R.FETCH_RUNS)
+
+
 def advance_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cursor table after a first strict run, other pipelines' cursors copied unchanged."""
     pages, records = _feed(spark, data_dir)

@@ -6,7 +6,7 @@ aggregate of the records, so no query here shuffles the records themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from price_warehouse.functions import redact_url, trimmed_bigint
@@ -20,6 +20,16 @@ def redacted_fetches(pages: DataFrame) -> DataFrame:
                         redact_url("request_url").alias("source_api"))
 
 
+def fetch_outcome(has_records: Column | None = None) -> Column:
+    """Outcome of a fetch attempt; without ``has_records`` a successful one counts as 'ok'."""
+    found = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
+             .when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+             .when(F.coalesce(F.col("status"), F.lit("")) != "ok", F.lit("status_error")))
+    if has_records is not None:
+        found = found.when(~has_records, F.lit("empty"))
+    return found.otherwise(F.lit("ok"))
+
+
 def fetch_outcomes(pages: DataFrame, records: DataFrame) -> DataFrame:
     """Attempts and distinct pages per pipeline and outcome.
 
@@ -29,12 +39,7 @@ def fetch_outcomes(pages: DataFrame, records: DataFrame) -> DataFrame:
     """
     has_records = records.select("fetch_id").distinct().withColumn("_has", F.lit(True))
     joined = pages.join(has_records, "fetch_id", "left")
-    outcome = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
-               .when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
-               .when(F.coalesce(F.col("status"), F.lit("")) != "ok", F.lit("status_error"))
-               .when(F.col("_has").isNull(), F.lit("empty"))
-               .otherwise(F.lit("ok")))
-    return (joined.withColumn("outcome", outcome)
+    return (joined.withColumn("outcome", fetch_outcome(F.col("_has").isNotNull()))
             .groupBy("pipeline_name", "outcome")
             .agg(F.count(F.lit(1)).alias("attempts"), F.count_distinct("page_offset").alias("pages")))
 

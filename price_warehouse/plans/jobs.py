@@ -54,10 +54,12 @@ class IngestResult:
 
     def raise_for_status(self) -> None:
         if self.rejected:
-            r = self.rejected
-            raise PageRejected(
-                f"page at offset {r['page_offset']} (fetch {r['fetch_id']}) has invalid values in "
-                f"{', '.join(r['fields'])}; it and later pages were not applied")
+            raise PageRejected(_reason(self.rejected))
+
+
+def _reason(rejected: dict) -> str:
+    return (f"page at offset {rejected['page_offset']} (fetch {rejected['fetch_id']}) has invalid values in "
+            f"{', '.join(rejected['fields'])}; it and later pages were not applied")
 
 
 def stored_offset(cursors: DataFrame, pipeline: str) -> int:
@@ -109,7 +111,8 @@ def run_strict_ingest(
 
     Resumes from the stored cursor (``start_offset`` overrides it), numbers batches
     after the last audited one, gates at the first invalid page and publishes the
-    three tables together. The first invalid page is reported in the result.
+    three tables together. A run that stops at an invalid page is FAILED: its row in
+    ``ingest_runs`` names page and reason, and so does the result.
     ``reset`` starts from an empty bronze and audit; ``extra_tables`` returns more
     tables (given the run and its first invalid page) to publish in the same version,
     and ``appends`` adds rows to append-only tables in that version.
@@ -152,9 +155,11 @@ def run_strict_ingest(
         stage.write(name, df, schema)
     for name, (df, schema) in (appends or {}).items():
         stage.append(name, df, schema)
+    ended = ("FAILED", rejected["page_offset"], _reason(rejected)) if rejected else ("SUCCESS", None, None)
+    stage.append("ingest_runs", rows_frame(spark, [(pipeline, run_ts, *ended)], S.INGEST_RUNS), S.INGEST_RUNS)
     version = stage.commit()
     if rejected:
-        log.warning("strict ingest stopped at page offset %s: %s", rejected["page_offset"], rejected["fields"])
+        log.error("strict ingest failed: %s", _reason(rejected))
     return IngestResult(store.read("bronze", S.BRONZE), store.read("audit", S.AUDIT),
                         store.read("ingest_cursors", S.INGEST_CURSORS), version, rejected)
 

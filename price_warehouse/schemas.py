@@ -103,6 +103,14 @@ AUDIT = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+INGEST_RUNS = T.StructType([
+    T.StructField("pipeline_name", T.StringType()),
+    T.StructField("run_at", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("page_offset", T.LongType()),
+    T.StructField("error_message", T.StringType()),
+])
+
 DIM_COMMODITY = T.StructType([
     T.StructField("commodity_sk", T.IntegerType()),
     T.StructField("commodity_name", T.StringType()),
