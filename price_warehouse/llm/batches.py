@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -37,6 +38,20 @@ def with_mapped(df: DataFrame, column: str, kind: str, arrow: pa.DataType, compu
     return with_small_batches(df).mapInArrow(batches, schema)
 
 
+def text_apart(df: DataFrame, text: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The text as ``_text`` beside one struct ``_row`` of all other columns, and a function that undoes this.
+
+    Steps in between can add columns of any other name, whatever the caller's are called.
+    """
+    names = df.columns
+    apart = df.select(F.struct(*[F.col(f"`{c}`") for c in names if c != text]).alias("_row"), F.col(f"`{text}`").alias("_text"))
+
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col("_text" if c == text else f"_row.`{c}`").alias(c) for c in names])
+
+    return apart, together
+
+
 def small(parts: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that what a task derives from long texts stays small."""
     for part in parts:

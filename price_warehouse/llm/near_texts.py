@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from price_warehouse.llm.batches import small, with_small_batches
+from price_warehouse.llm.batches import small, text_apart, with_small_batches
 from price_warehouse.llm.groups import compared_in_blocks, components, roots
 from price_warehouse.llm.storage import saved
 
@@ -136,14 +136,16 @@ def _link_counts(table: pa.Table, linked: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([table["member"].combine_chunks(), pa.array(counts, pa.int64())], names=["text_id", "n"])
 
 
-def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
+                   count_links: bool = True) -> DataFrame:
     """For each row: the key, ``text_id``, ``class_id``, ``n_links`` and ``kept_text_id``.
 
     Two rows link when the Jaccard similarity of their shingles is at least ``similarity``.
     ``class_id`` is the smallest key that links lead to, ``n_links`` counts the other rows
     linked directly, copies included, and ``kept_text_id`` names the text of the row with
     the smallest key. Texts without words, null ones among them, link with nothing. Rows
-    that repeat a key are compared like any others.
+    that repeat a key are compared like any others. Without ``count_links`` only the classes are
+    found, ``n_links`` then counts copies alone, and the members of a class are not compared.
     """
     docs = with_small_batches(docs).select(F.col(key).alias("key"), F.md5(F.coalesce(F.col(text), F.lit(""))).alias("text_id"), F.col(text).alias("text"))
     rows = docs.select("key", "text_id")
@@ -181,8 +183,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     members = (groups.withColumnRenamed("component", "group").join(sets.withColumnRenamed("text_id", "member"), "member")
                .join(copies.select(F.col("text_id").alias("member"), "copies"), "member"))
-    counts = (compared_in_blocks(members, BLOCK, _similar(similarity), _link_counts, "text_id string, n long")
-              .groupBy("text_id").agg(F.sum("n").alias("others")))
+    if count_links:
+        counts = (compared_in_blocks(members, BLOCK, _similar(similarity), _link_counts, "text_id string, n long")
+                  .groupBy("text_id").agg(F.sum("n").alias("others")))
+    else:
+        counts = groups.sparkSession.createDataFrame([], "text_id string, others long")
     texts = (signed.select("text_id").join(copies, "text_id").join(groups.withColumnRenamed("member", "text_id"), "text_id", "left")
              .withColumn("component", F.coalesce("component", "text_id")).join(counts, "text_id", "left"))
     first = texts.groupBy("component").agg(F.min(F.struct(F.col("first").isNull().alias("none"), "first", "text_id")).alias("least"))
@@ -198,11 +203,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Keep the row with the smallest key of each class of similar texts, with all its columns.
 
-    Rows that repeat both key and text are one row in the result.
+    Rows that repeat both key and text are one row in the result. Texts without words, null
+    and empty ones among them, are alike only if they are equal. Long texts are compared whole.
     """
-    groups = similar_groups(docs, key, text, similarity)
-    kept = groups.filter(F.col("text_id") == F.col("kept_text_id")).filter(F.col(key).eqNullSafe(F.col("class_id")))
-    kept = kept.select(F.col(key).alias("_key"), F.col("text_id").alias("_kept_id")).distinct()
-    docs = docs.withColumn("_text_id", F.md5(F.coalesce(F.col(text), F.lit(""))))
-    return (docs.join(kept, (F.col("_text_id") == F.col("_kept_id")) & F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-            .dropDuplicates([key, "_text_id"]).drop("_text_id"))
+    groups = similar_groups(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), "_key", "_text", similarity, count_links=False)
+    kept = groups.filter(F.col("text_id") == F.col("kept_text_id")).filter(F.col("_key").eqNullSafe(F.col("class_id")))
+    kept = kept.select(F.col("_key").alias("_kept_key"), F.col("text_id").alias("_kept_id")).distinct()
+    apart, together = text_apart(docs, text)
+    apart = apart.withColumns({"_key": F.col(f"_row.`{key}`"), "_text_id": F.md5(F.coalesce("_text", F.lit("")))})
+    return together(apart.join(kept, (F.col("_text_id") == F.col("_kept_id")) & F.col("_key").eqNullSafe(F.col("_kept_key")), "left_semi")
+                    .dropDuplicates(["_key", "_text_id"]))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from price_warehouse.llm.batches import with_mapped
+from price_warehouse.llm.batches import text_apart, with_mapped
 from price_warehouse.llm.storage import saved
 
 WINDOW = 5
@@ -124,8 +124,10 @@ def keep_good(docs: DataFrame, text: str = "text", rules: dict[str, str] = RULES
     """The rows that ``judge`` keeps, with all their columns.
 
     Texts are counted again once the votes are weighed, so that none is shuffled or stored.
+    Null, empty and very short texts go; repeated rows are judged alike, and an empty table
+    stays empty. Long texts are counted whole.
     """
-    names = docs.columns
-    counted, failed = _counted(docs, text, rules)
-    votes, _ = _counted(docs.select(text), text, rules)
-    return (counted.join(_fitted(docs.sparkSession, votes), "_votes").filter(f"_good >= 0.5 AND NOT ({failed})").select(names))
+    apart, together = text_apart(docs, text)
+    counted, failed = _counted(apart, "_text", rules)
+    votes, _ = _counted(apart.select("_text"), "_text", rules)
+    return together(counted.join(_fitted(docs.sparkSession, votes), "_votes").filter(f"_good >= 0.5 AND NOT ({failed})"))

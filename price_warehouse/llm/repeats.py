@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from price_warehouse.llm.batches import runs, small, with_mapped, with_small_batches
+from price_warehouse.llm.batches import runs, small, text_apart, with_mapped, with_small_batches
 from price_warehouse.llm.storage import saved
 
 LENGTH = 200
@@ -186,9 +186,16 @@ def remaining(text: str | None, spans: list) -> bytes:
     return b"".join([*parts, data[done:]])
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Cut the repeated strings out of every text; characters that a cut splits go too."""
+def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Cut the repeated strings out of every text; characters that a cut splits go too.
+
+    All rows and columns stay. Null texts stay null, and texts shorter than ``LENGTH`` bytes as
+    they are; a row that occurs twice loses its whole text if it is long enough. Long texts are
+    read whole.
+    """
     def cut(text: str | None, spans: list) -> str | None:
         return remaining(text, spans).decode(errors="ignore") if spans else text
 
-    return with_mapped(repeated_spans(docs, key, text), text, "string", pa.string(), cut, text, "repeated").drop("repeated")
+    apart, together = text_apart(docs, text)
+    found = repeated_spans(apart, "_row", "_text")
+    return together(with_mapped(found, "_text", "string", pa.string(), cut, "_text", "repeated"))

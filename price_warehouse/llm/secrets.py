@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from price_warehouse.llm.automaton import compiled
-from price_warehouse.llm.batches import small, with_mapped, with_small_batches
+from price_warehouse.llm.batches import small, text_apart, with_mapped, with_small_batches
 
 
 @dataclass(frozen=True)
@@ -107,8 +107,12 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[
 
 
 def redact(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
-    """Replace every secret in ``text`` by ``mark``; overlapping ones are replaced together."""
-    return with_mapped(docs, text, "string", pa.string(), lambda t: _redacted(t, rules, mark), text)
+    """Replace every secret in ``text`` by ``mark``; overlapping ones are replaced together.
+
+    All rows and columns stay, repeated rows too; null texts stay null. Long texts are read whole.
+    """
+    apart, together = text_apart(docs, text)
+    return together(with_mapped(apart, "_text", "string", pa.string(), lambda t: _redacted(t, rules, mark), "_text"))
 
 
 def _redacted(text: str | None, rules: tuple[Rule, ...], mark: str) -> str | None:

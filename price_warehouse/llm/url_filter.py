@@ -52,8 +52,10 @@ def matched_rule(rules: dict[str, str]) -> tuple[Column, Column]:
 
 def word_shares(pages: DataFrame, html: str = "html") -> dict[str, float]:
     """Share of each word among all words of the pages' texts, for words of at least ``SHARE``."""
-    text = F.regexp_replace(F.lower(html), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
-    words = (pages.select(F.explode(F.split(text, "[^a-z]+")).alias("word"))
+    # What follows each tag up to the next one; a "<" that no ">" follows ends the text before it.
+    parts = F.transform(F.split(F.concat(F.lit(">"), F.lower(html)), "<"), lambda part: F.when(
+        part.rlike(r"^(script|style)\b"), "").otherwise(F.regexp_extract(part, "(?s)^[^>]*+>(.*)", 1)))
+    words = (pages.select(F.explode(F.split(F.array_join(parts, " "), "[^a-z]+")).alias("word"))
              .filter(f"length(word) BETWEEN 1 AND {LONGEST_WORD}").groupBy("word").count())
     words = saved(words, "page_words")
     total = words.agg(F.sum("count")).first()[0] or 0
