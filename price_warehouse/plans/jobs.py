@@ -24,7 +24,7 @@ from price_warehouse.operators.facts import changed_facts, fact_month, load_fact
 from price_warehouse.operators.merge import upsert
 from price_warehouse.plans.bronze import StrictIngest, apply_gate, pipeline_batches
 from price_warehouse.plans.legacy import lenient_rows, quarantined, restamp_merge, stamp
-from price_warehouse.plans.tables import TableStore, empty_table, rows_frame, saved
+from price_warehouse.plans.tables import TableStore, rows_frame, saved
 from price_warehouse.sources.paged_api import land_pages
 
 log = logging.getLogger(__name__)
@@ -103,9 +103,6 @@ def run_strict_ingest(
     pipeline: str = S.CURRENT_PIPELINE,
     start_offset: int | None = None,
     initial_cursors: DataFrame | None = None,
-    reset: bool = False,
-    extra_tables: Callable[[StrictIngest, dict | None], dict] | None = None,
-    appends: dict | None = None,
 ) -> IngestResult:
     """Apply every pending batch of ``pipeline`` to the store's bronze, audit and cursor.
 
@@ -113,17 +110,11 @@ def run_strict_ingest(
     after the last audited one, gates at the first invalid page and publishes the
     three tables together. A run that stops at an invalid page is FAILED: its row in
     ``ingest_runs`` names page and reason, and so does the result.
-    ``reset`` starts from an empty bronze and audit; ``extra_tables`` returns more
-    tables (given the run and its first invalid page) to publish in the same version,
-    and ``appends`` adds rows to append-only tables in that version.
     """
-    bronze = store.read("bronze", S.BRONZE)
     audit = store.read("audit", S.AUDIT)
     cursors = store.read("ingest_cursors", S.INGEST_CURSORS)
     if store.version() == 0 and initial_cursors is not None:
         cursors = initial_cursors
-    if reset:
-        bronze, audit = empty_table(spark, S.BRONZE), empty_table(spark, S.AUDIT)
     start = stored_offset(cursors, pipeline) if start_offset is None else start_offset
     first_batch_id = (audit.agg(F.max("batch_id")).first()[0] or 0) + 1
     batches, typed = pipeline_batches(pages, records, pipeline, start, first_batch_id)
@@ -144,17 +135,13 @@ def run_strict_ingest(
         run.batches.where("applied").select("fetch_id"), "fetch_id", "left_semi")
     touched = {f"{BRONZE_PARTITION_NAME}={r[0]}" for r in
                applied_rows.select(bronze_partition()).distinct().collect()}
-    whole = reset or not store.has("bronze")
-    prior = bronze if reset else store.read("bronze", S.BRONZE, partitions=touched)
+    whole = not store.has("bronze")
+    prior = store.read("bronze", S.BRONZE, partitions=touched)
     merged = upsert(prior, run.bronze_changes, S.PRICE_KEY, S.PRICE_COLUMNS + ["batch_id"])
     stage = store.stage()
     stage.write_partitions("bronze", merged, S.BRONZE, bronze_partition(), whole=whole)
-    (stage.write if reset else stage.append)("audit", run.audit, S.AUDIT)
+    stage.append("audit", run.audit, S.AUDIT)
     stage.write("ingest_cursors", new_cursors, S.INGEST_CURSORS)
-    for name, (df, schema) in (extra_tables(run, rejected) if extra_tables else {}).items():
-        stage.write(name, df, schema)
-    for name, (df, schema) in (appends or {}).items():
-        stage.append(name, df, schema)
     ended = ("FAILED", rejected["page_offset"], _reason(rejected)) if rejected else ("SUCCESS", None, None)
     stage.append("ingest_runs", rows_frame(spark, [(pipeline, run_ts, *ended)], S.INGEST_RUNS), S.INGEST_RUNS)
     version = stage.commit()

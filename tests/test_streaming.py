@@ -7,7 +7,7 @@ import datetime
 from price_warehouse import schemas as S
 from price_warehouse.plans.jobs import run_strict_ingest
 from price_warehouse.plans.tables import TableStore, new_location
-from price_warehouse.streaming.ingest_stream import start_ingest_stream
+from price_warehouse.streaming.ingest_stream import apply_landed_pages, start_ingest_stream
 from price_warehouse.streaming.quarantine import start_quarantine_stream
 from tests.helpers import landed_feed, record
 
@@ -102,3 +102,30 @@ def test_quarantine_stream_reports_rejects_whose_page_row_lands_last(spark, tmp_
             start_quarantine_stream(spark, pages_path, records_path, store, f"{location}/checkpoint").awaitTermination()
             rejects = TableStore(spark, f"{location}/store").read("quarantine", S.QUARANTINE).collect()
             assert [(r.fetch_id, r.pos) for r in rejects] == reported
+
+
+def test_late_pages_are_merged_without_reading_earlier_records_again(spark):
+    pages = [{"offset": o, "limit": 2, "total": "8", "records": [record(market=f"M{i % 3}", modal_price=str(100 + o), grade=f"G{o}") for i in range(o, o + 2)]}
+             for o in range(0, 8, 2)]
+    pages_df, records_df = landed_feed(spark, pages)
+    store = TableStore(spark, new_location(spark, "late-pages"))
+    # Pages land in another order than that of the feed, each with nothing but its own records at hand.
+    for epoch, fetch in enumerate((3, 1, 4, 2)):
+        own = f"fetch_id = {fetch}"
+        assert apply_landed_pages(spark, pages_df.where(own), epoch, records_df.where(own), store, RUN_TS) == epoch + 1
+        assert apply_landed_pages(spark, pages_df.where(own), epoch, records_df.where(own), store, RUN_TS) is None
+    batch = run_strict_ingest(spark, pages_df, records_df, TableStore(spark, new_location(spark, "b")), RUN_TS)
+    assert sorted(store.read("bronze", S.BRONZE).collect()) == sorted(batch.bronze.collect())
+    assert sorted(store.read("audit", S.AUDIT).collect()) == sorted(batch.audit.collect())
+    assert store.read("ingest_cursors", S.INGEST_CURSORS).collect() == batch.cursors.collect()
+
+
+def test_a_late_invalid_page_takes_back_what_came_behind_it(spark):
+    rows = [record(market=f"M{i}") for i in range(4)]
+    pages_df, records_df = landed_feed(spark, [
+        {"offset": 0, "records": rows[:2]}, {"offset": 4, "records": rows[2:]}, {"offset": 2, "records": [record(date="never")]}])
+    store = TableStore(spark, new_location(spark, "late-invalid"))
+    for epoch, (fetch, markets) in enumerate([(1, 2), (2, 4), (3, 2)]):
+        apply_landed_pages(spark, pages_df.where(f"fetch_id = {fetch}"), epoch, records_df, store, RUN_TS)
+        assert store.read("bronze", S.BRONZE).count() == markets
+    assert store.read("audit", S.AUDIT).count() == 1
