@@ -20,6 +20,7 @@ from price_warehouse.operators import analytics as A
 from price_warehouse.operators import dimensions as D
 from price_warehouse.operators import fetches as FE
 from price_warehouse.operators import quality as Q
+from price_warehouse.operators import spellings as SP
 from price_warehouse.operators.batches import batch_summary, gate_batches, mark_kept
 from price_warehouse.operators.dedup import first_in_page, skipped_duplicates
 from price_warehouse.operators.facts import load_fact, resolve_keys, unresolved
@@ -275,6 +276,11 @@ def market_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.market_collisions(_bronze(spark, data_dir))
 
 
+def market_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets with the spellings that probably mean the same place, and the one that stands for them."""
+    return SP.resolved_markets(_bronze(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records arriving more than four weeks behind the latest day already reported."""
     pages, records = _feed(spark, data_dir)
