@@ -108,10 +108,10 @@ class Automaton:
     first_final: int
     dead: int | None
 
-    def longest(self, data: bytes, start: int) -> int:
-        """End of the longest match that begins at ``start``; -1 if there is none."""
+    def longest(self, data: bytes, start: int, stop: int | None = None) -> int:
+        """End of the longest match that begins at ``start`` and ends by ``stop``; -1 if there is none."""
         state, end = 0, -1
-        for i in range(start, len(data)):
+        for i in range(start, len(data) if stop is None else stop):
             state = self.rows[state][data[i]]
             if state == self.dead:
                 break

@@ -9,6 +9,9 @@ repeated passage, are compared, as a collection of windows that is sorted column
 Each round puts one more symbol in front of what is known of every window. A stable sort by
 that symbol keeps all of them in order, neighbours that were equal and got the same symbol
 stay equal, and windows that equal no other leave the collection.
+
+A passage with very many different surroundings makes a group too large for one task. Its
+windows are dealt out one by one, by their own digests, and counted.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from price_warehouse.llm.batches import runs, small, text_apart, with_mapped, with_small_batches
@@ -28,7 +31,7 @@ LENGTH = 200
 GRAM = 32
 #: Longer texts are hashed in parts of this many bytes; a place in a part fits in 24 bits.
 PART = (1 << 24) - LENGTH
-#: Stretches whose windows are sorted together; a single larger group is sorted as a whole.
+#: Different stretches whose windows are sorted together; the windows of a larger group are counted by digest.
 SORTED_TOGETHER = 2000
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, 6, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -136,6 +139,30 @@ def _compared(parts):
     yield spans()
 
 
+def _window_rows(parts):
+    """Place and digest of each window of each stretch."""
+    for part in small(parts):
+        a, b, _, start, copies, pieces = (c.to_pylist() for c in part.columns)
+        counts = [len(x) - LENGTH + 1 for x in pieces]
+        digests = b"".join(xxhash.xxh3_128_digest(x[i : i + LENGTH]) for x, n in zip(pieces, counts, strict=True) for i in range(n))
+        halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        stretch = np.repeat(np.array(start, np.int64), counts)
+        place = stretch + np.concatenate([np.arange(n) for n in counts] or [np.zeros(0, np.int64)])
+        columns = [np.repeat(np.array(x, np.int64), counts) for x in (a, b, copies)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, stretch, place, halves[:, 0], halves[:, 1])],
+                                         names=["a", "b", "copies", "stretch", "place", "x", "y"])
+
+
+def counted_windows(pieces: DataFrame) -> DataFrame:
+    """Spans of the repeated windows of groups of any size, from counts of each window's digest."""
+    windows = saved(pieces.mapInArrow(_window_rows, "a long, b long, copies long, stretch long, place long, x long, y long"), "windows")
+    repeated = windows.groupBy("x", "y").agg(F.sum("copies").alias("all")).filter("all > 1")
+    own = Window.partitionBy("a", "b", "stretch").orderBy("place")
+    return (windows.filter("copies = 1").join(repeated, ["x", "y"]).withColumn("run", F.col("place") - F.row_number().over(own))
+            .groupBy("a", "b", "stretch", "run").agg(F.min("place").alias("first"), (F.max("place") + LENGTH).alias("last"))
+            .select("a", "b", "first", "last"))
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for first, last in sorted(spans):
@@ -162,8 +189,11 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     counted = found.filter("mixed").groupBy("group", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("a", "b", "start", "n")).alias("one"))
     counted = saved(counted, "distinct_stretches")
-    partly = (cut_out(counted, texts).repartition("group").sortWithinPartitions("group")
+    large = saved(counted.groupBy("group").count().filter(F.col("count") > SORTED_TOGETHER).select("group"), "large_groups")
+    partly = (cut_out(counted.join(large, "group", "left_anti"), texts).repartition("group").sortWithinPartitions("group")
               .mapInArrow(_compared, "a long, b long, first long, last long"))
+    if not large.isEmpty():
+        partly = partly.union(counted_windows(cut_out(counted.join(large, "group"), texts)))
 
     again = found.filter("mixed").join(counted.filter("copies > 1").select("group", "digest"), ["group", "digest"])
     whole = found.filter("NOT mixed").select("a", "b", "start", "n").union(again.select("a", "b", "start", "n"))

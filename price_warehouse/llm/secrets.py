@@ -81,7 +81,7 @@ def find_secrets(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tupl
         for rule in begins.found[state]:
             if start >= done[rule]:
                 done[rule] = end = finders[rule].longest(data, start)
-                if keepers[rule] is None or keepers[rule].longest(data[:end], start) == end:
+                if keepers[rule] is None or keepers[rule].longest(data, start, end) == end:
                     spans.append((start, end, rule))
     if len(data) != len(text or ""):
         spans = [(len(data[:a].decode()), len(data[:b].decode()), rule) for a, b, rule in spans]

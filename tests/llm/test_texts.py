@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -57,6 +58,14 @@ def test_secrets_match_plain_patterns():
         assert sorted(found) == sorted(plain), text
 
 
+def test_a_text_of_many_secrets_takes_linear_time():
+    # Made-up credentials.
+    text = "token=abcdef1 " * 60_000
+    started = time.perf_counter()
+    assert len(secrets.find_secrets(text)) == 60_000
+    assert time.perf_counter() - started < 5
+
+
 def test_redaction_leaves_the_rest(spark):
     # A made-up credential.
     docs = _rows(spark, ["say token = abcdef1 and go", None])
@@ -156,7 +165,9 @@ def test_similar_texts_are_all_linked(spark):
     assert near_texts.one_of_each(docs).count() == len({r.class_id for r in rows})
 
 
-def test_repeated_strings_are_exactly_those_of_brute_force(spark):
+@pytest.mark.parametrize("sorted_together", [repeats.SORTED_TOGETHER, 3])
+def test_repeated_strings_are_exactly_those_of_brute_force(spark, monkeypatch, sorted_together):
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", sorted_together)
     pick = random.Random(5)
 
     def noise(n):
