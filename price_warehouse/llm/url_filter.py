@@ -10,11 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +18,8 @@ from price_warehouse.llm.storage import saved
 
 #: Words below this share of all words are left out of the dictionary, which so has at most 1 / SHARE words.
 SHARE = 1e-5
-#: Words are counted in this many slots by their hash, which bounds the model for any number of words.
-SLOTS = 1 << 16
+#: Steps in which the score of a word is counted, for each unit of its logarithm.
+PRECISION = 1 << 20
 LONGEST_WORD = 24
 
 
@@ -97,42 +93,44 @@ class Segmenter:
                         for part in parts for w in ([part] if part.isdigit() else self.split(part))]
 
 
-def _slots(tokens: list[str]) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(x) % SLOTS for x in tokens]
+def _with_words(addresses: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """One row for each word of each address; an address without words keeps a row of its own."""
+    @F.pandas_udf("array<string>")
+    def words(host, path):
+        return host.combine(path, segmenter.tokens)
+
+    return addresses.withColumn("word", F.explode_outer(words("host", "path")))
 
 
 def classify(labelled: DataFrame, addresses: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Add ``guess``, allow or block, to ``addresses`` as learned from the ``verdict`` of ``labelled``.
 
-    Both have ``host`` and ``path``. All labelled rows are counted; with none at all, or with
-    equal scores, an address is allowed.
+    Both have ``host`` and ``path``. All labelled rows are counted, word by word; with none at
+    all, or with equal scores, an address is allowed.
     """
-    def counted(parts):
-        counts: Counter = Counter()
-        for part in parts:
-            host, path, blocked = (part.column(i).to_pylist() for i in range(3))
-            for h, p, b in zip(host, path, blocked, strict=True):
-                counts[b, SLOTS] += 1
-                counts.update((b, slot) for slot in _slots(segmenter.tokens(h, p)))
-        if counts:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in counts]), pa.array([k[1] for k in counts], pa.int64()),
-                 pa.array(counts.values(), pa.int64())], names=["blocked", "slot", "n"])
-
-    seen = np.zeros((2, SLOTS + 1))
-    for row in (labelled.select("host", "path", (F.col("verdict") == "block").alias("blocked"))
-                .mapInArrow(counted, "blocked boolean, slot long, n long")
-                .groupBy("blocked", "slot").agg(F.sum("n").alias("n")).collect()):
-        seen[int(row["blocked"]), row["slot"]] = row["n"]
-    words = seen[:, :SLOTS] + 1
-    weight = np.diff(np.log(words / words.sum(1, keepdims=True)), axis=0)[0]
-    prior = float(np.diff(np.log(seen[:, SLOTS] + 1))[0])
-
-    @F.pandas_udf("string")
-    def guess(host, path):
-        return host.combine(path, lambda h, p: "block" if prior + weight[_slots(segmenter.tokens(h, p))].sum() > 0 else "allow")
-
-    return addresses.withColumn("guess", guess("host", "path"))
+    blocked = F.col("verdict") == "block"
+    classes = labelled.groupBy("host", "path").agg(F.count_if(blocked).alias("blocked"), F.count_if(~blocked).alias("allowed"))
+    classes = saved(classes, "labelled_addresses")
+    counts = (_with_words(classes, segmenter).filter("word IS NOT NULL")
+              .groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")))
+    counts = saved(counts, "address_words")
+
+    def sums(rows: DataFrame) -> tuple[int, int, int]:
+        return tuple(n or 0 for n in rows.agg(F.sum("blocked"), F.sum("allowed"), F.count("*")).first())
+
+    (blocked_rows, allowed_rows, _), (blocked_words, allowed_words, different) = sums(classes), sums(counts)
+    prior = math.log((blocked_rows + 1) / (allowed_rows + 1))
+    unseen = math.log((allowed_words + different + 1) / (blocked_words + different + 1))
+
+    def whole(score: Column) -> Column:  # sums of whole numbers don't depend on their order
+        return F.round(score * PRECISION).cast("long")
+
+    weights = counts.select("word", whole(F.log((F.col("blocked") + 1) / (F.col("allowed") + 1)) + unseen).alias("weight"))
+    weight = F.when(F.col("word").isNull(), 0).otherwise(F.coalesce("weight", whole(F.lit(unseen))))
+    scores = (_with_words(addresses.select("host", "path").distinct(), segmenter).join(weights, "word", "left")
+              .groupBy("host", "path").agg((F.sum(weight) + whole(F.lit(prior))).alias("_score")))
+    return (addresses.join(scores, ["host", "path"], "left").withColumn("guess", F.when(F.col("_score") > 0, "block").otherwise("allow"))
+            .select(*addresses.columns, "guess"))
 
 
 def judge(pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -144,5 +142,6 @@ def judge(pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: st
     rule, verdict = matched_rule(rules)
     parts = (with_address_parts(pages.select(F.col(key).alias("_key"), F.col(url).alias("_url")), "_url")
              .select("_key", "host", "path", rule.alias("rule"), verdict.alias("verdict")))
-    guessed = classify(parts.filter("verdict IS NOT NULL"), parts, Segmenter(word_shares(pages, html)))
-    return guessed.select(F.col("_key").alias(key), "host", "path", "rule", F.coalesce("verdict", "guess").alias("verdict"))
+    known, open_ = parts.filter("verdict IS NOT NULL"), parts.filter("verdict IS NULL")
+    guessed = classify(known, open_, Segmenter(word_shares(pages, html))).withColumn("verdict", F.col("guess")).drop("guess")
+    return known.union(guessed).withColumnRenamed("_key", key)

@@ -69,3 +69,27 @@ def test_words_of_addresses_predict_held_out_verdicts(spark, data_root):
     guessed = url_filter.classify(known.filter("page_id % 2 = 0"), known.filter("page_id % 2 = 1"), segmenter)
     right = guessed.filter("verdict = guess").count() / guessed.count()
     assert right > 0.8
+
+
+def test_addresses_are_judged_by_counts_of_every_word(spark):
+    known = [("shop.net", f"/w{i}", "block" if i % 2 else "allow") for i in range(300)] * 2
+    labelled = spark.createDataFrame(known, "host string, path string, verdict string")
+    asked = spark.createDataFrame([(i, "shop.net", f"/w{i}") for i in range(300)] + [(None, "", ""), (None, "", "")],
+                                  "guesses long, host string, path string")
+    segmenter = url_filter.Segmenter({f"w{i}": 0.003 for i in range(300)})
+    rows = url_filter.classify(labelled, asked, segmenter).collect()
+    assert len(rows) == 302
+    assert all(r.guess == ("block" if r.guesses is not None and r.guesses % 2 else "allow") for r in rows)
+    assert {r.guess for r in url_filter.classify(labelled.limit(0), asked, segmenter).collect()} == {"allow"}
+
+
+def test_judged_pages_follow_rules_and_keep_odd_rows(spark):
+    urls = ["http://a.net/x", "http://a.net/x", None, "no scheme", "http://b.org/", "http://c.org/fr/"]
+    pages = spark.createDataFrame([(i, u, "<p>words", "x") for i, u in enumerate(urls)] + [(None, None, None, None)],
+                                  "page_id long, url string, html string, verdict string")
+    rules = {"net/": "block", "org/fr/": "allow"}
+    rows = {r.page_id: r for r in url_filter.judge(pages, rules).collect()}
+    assert len(rows) == 7 and all(r.verdict in ("allow", "block") for r in rows.values())
+    assert [(rows[i].rule, rows[i].verdict) for i in (0, 1, 5)] == [("net/", "block"), ("net/", "block"), ("org/fr/", "allow")]
+    assert all(rows[i].host == rows[i].path == "" and rows[i].rule is None for i in (2, 3, None))
+    assert url_filter.judge(pages.limit(0), rules).count() == 0
