@@ -19,6 +19,7 @@ from price_warehouse import schemas as S
 from price_warehouse.operators import analytics as A
 from price_warehouse.operators import dimensions as D
 from price_warehouse.operators import fetches as FE
+from price_warehouse.operators import forecasts as FO
 from price_warehouse.operators import quality as Q
 from price_warehouse.operators import spellings as SP
 from price_warehouse.operators.batches import batch_summary, gate_batches, mark_kept
@@ -686,6 +687,28 @@ def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore(spark, f"{location}/store").read("quarantine", S.QUARANTINE)
 
 
+def feed_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record at or beyond its pipeline's saved cursor, landed once by a stream over feed positions."""
+    from price_warehouse.streaming.price_feed import LANDED, recorded_feed, recorded_feeds, start_landing
+
+    pages, records = _feed(spark, data_dir)
+    recorded = saved(recorded_feed(pages, records), "recorded_feed")
+    feeds = recorded_feeds(pages, recorded, L.read_ingest_cursors(spark, data_dir))
+    location = new_location(spark, "feed-landing")
+    start_landing(spark, feeds, f"{location}/records", f"{location}/checkpoint", recorded).awaitTermination()
+    return spark.read.schema(LANDED).parquet(f"{location}/records")
+
+
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the latest twelve weeks beside the prices that came; those of the coming week are stored too."""
+    quotes = spark.read.parquet(L.table_path(data_dir, "daily_quotes"))
+    daily = saved(FO.daily_prices(quotes), "daily_prices")
+    last = FO.latest_day(daily)
+    predicted = saved(FO.forecasts(FO.with_next_week(daily, last)), "price_forecasts")
+    saved(predicted.filter(F.col("quote_date") > F.lit(last)).drop("actual"), "next_week_forecasts")
+    return FO.tested(predicted, last)
+
+
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages of the current pipeline fetched through the paged source, replaying the landed pages.
 
