@@ -5,6 +5,7 @@ Similar vectors agree in most signs and so come to stand near each other, and ea
 is compared with a bounded window of its neighbours. In a dense crowd of vectors signs tell
 fewer of them apart, so passes are added until new ones join no more groups. The links of all
 passes together form the groups; links are then counted between all members of a group.
+Exact copies of a vector take part as one, told by a digest of 128 bits.
 """
 
 from __future__ import annotations
@@ -52,10 +53,17 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
     different lengths. Rows that repeat a key are compared like any others.
     """
     vector = F.col(embedding).cast("array<double>")
-    rows = saved(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), vector.alias("vector")), "vectors")
+    rows = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), vector.alias("vector"))
     sound = ("size(vector) > 0 AND NOT exists(vector, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity')) "
              "AND exists(vector, x -> x != 0)")
-    sound = rows.filter(sound).select("row", "vector", F.size("vector").alias("width"))
+    # Rows without a sound vector have no second half of the digest, so they equal none; the first half spreads them.
+    rows = saved(rows.withColumn("sound", F.expr(f"coalesce({sound}, false)")).select(
+        "row", "key", "vector", F.when(F.col("sound"), F.xxhash64("vector")).otherwise(F.col("row")).alias("digest"),
+        F.when(F.col("sound"), F.xxhash64(F.lit(1), "vector")).alias("digest_2")), "vectors")
+    copies = saved(rows.filter("digest_2 IS NOT NULL").groupBy("digest", "digest_2")
+                   .agg(F.min("row").alias("row"), F.min("key").alias("first"), F.count("*").alias("copies")), "distinct_vectors")
+    sound = saved(rows.select("row", "vector").join(copies.select("row", "copies"), "row")
+                  .select("row", "vector", F.size("vector").alias("width"), "copies"), "compared_vectors")
     passes = passes_needed(sound.count(), similarity)
 
     def linked_in_windows(parts):
@@ -87,18 +95,20 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
         turn += 1
 
     def report(table, linked):
-        return pa.RecordBatch.from_arrays([table["member"].combine_chunks(), pa.array(linked.sum(1))], names=["row", "n"])
+        return pa.RecordBatch.from_arrays([table["member"].combine_chunks(), pa.array(linked @ table["copies"].to_numpy())], names=["row", "n"])
 
     def compare(table):
         unit = _matrix(table["vector"])
         return unit @ unit.T >= similarity
 
-    members = groups.withColumnRenamed("component", "group").join(sound.select(F.col("row").alias("member"), "vector"), "member")
-    counts = (compared_in_blocks(members, WINDOW, compare, report, "row long, n long").groupBy("row").agg(F.sum("n").alias("n_links")))
-    keyed = groups.withColumnRenamed("member", "row").join(rows.select("row", "key"), "row")
-    smallest = keyed.groupBy("component").agg(F.min("key").alias("smallest"))
-    found = (rows.select("row", "key").join(groups.withColumnRenamed("member", "row"), "row", "left")
-             .join(smallest, "component", "left").join(counts, "row", "left"))
+    members = groups.withColumnRenamed("component", "group").join(sound.select(F.col("row").alias("member"), "vector", "copies"), "member")
+    counts = compared_in_blocks(members, WINDOW, compare, report, "row long, n long").groupBy("row").agg(F.sum("n").alias("others"))
+    known = (copies.join(groups.withColumnRenamed("member", "row"), "row", "left").join(counts, "row", "left")
+             .withColumn("component", F.coalesce("component", "row")))
+    smallest = known.groupBy("component").agg(F.min("first").alias("smallest"))
+    known = known.join(smallest, "component").select(
+        "digest", "digest_2", "component", "smallest", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    found = rows.select("key", "digest", "digest_2").join(known, ["digest", "digest_2"], "left")
     component = F.when(F.col("component").isNull(), F.col("key")).otherwise(F.col("smallest"))
     return found.select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                         component.alias("component_id"), F.col("key").eqNullSafe(component).alias("kept"))
@@ -122,7 +132,8 @@ def _spans(vectors: DataFrame, turn: int, passes: int) -> DataFrame:
                         names=["pass", "signs", "row"])
 
     order = ["pass", "signs", "row"]
-    placed = saved(vectors.mapInArrow(signs, "pass long, signs long, row long").repartitionByRange(*order).sortWithinPartitions(*order)
+    signed = vectors.select("row", "vector", "width").mapInArrow(signs, "pass long, signs long, row long")
+    placed = saved(signed.repartitionByRange(*order).sortWithinPartitions(*order)
                    .select("pass", "row", F.monotonically_increasing_id().alias("id")), "sorted_vectors")
     placed = placed.select("pass", "row", F.expr("shiftright(id, 33)").alias("part"), F.expr("id & 8589934591").alias("place"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

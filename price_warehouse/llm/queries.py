@@ -86,14 +86,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives and read them back: size and digest of each payload."""
     pages, path = _table(spark, folder, "pages"), new_location(spark, "llm/warc")
     kind = pages.schema["page_id"].dataType
-    warc.write_archives(pages, path)
-
-    def page(uri: str):
-        return F.expr(f"nullif(substring({uri}, length('urn:page:') + 1), '')").cast(kind)
-
+    warc.write_archives(pages, path, url="url")
     return warc.read_archives(spark, path).select(
-        page("uri").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
-        "record_type", page("refers_to").alias("refers_to"))
+        F.col("key").cast(kind).alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
 
 
 def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,10 +45,38 @@ def test_archives_give_back_every_page(spark, tmp_path):
     for key, html in pages:
         row = found[f"urn:page:{'' if key is None else key}"]
         assert row.size == len((html or "").encode())
-        assert (row.record_type, row.refers_to) == (("revisit", "urn:page:2") if html == long and key != 2 else ("response", None))
+        assert (row.record_type, row.refers_to) == (("revisit", "2") if html == long and key != 2 else ("response", None))
         assert row.payload is None or bytes(row.payload) == (html or "").encode()
 
 
+def test_archives_keep_addresses_and_keys_of_any_text(spark, tmp_path):
+    pages = [("a b", "http://a.net/é?q=1 2", "x" * 100), ("c\r\nd", "http://a.net/\r\nx: y", "x" * 100), ("%20", None, None), ("", "", "")]
+    table = spark.createDataFrame(pages, "page_id string, html_url string, html string")
+    warc.write_archives(table, str(tmp_path / "warc"), url="html_url")
+    found = {r.key: (r.uri, r.refers_to) for r in warc.read_archives(spark, str(tmp_path / "warc")).collect()}
+    assert found == {"a b": ("http://a.net/%C3%A9?q=1%202", None), "c\r\nd": ("http://a.net/%0D%0Ax:%20y", "a b"),
+                     "%20": ("urn:page:%2520", None), "": ("urn:page:", None)}
+    warc.write_archives(table.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_archives_are_read_in_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BATCH_BYTES", 1000)
+    warc.write_archives(spark.range(300).selectExpr("id AS page_id", "repeat(id, 50) AS html").coalesce(1), str(tmp_path / "warc"))
+    assert {int(r.key) for r in warc.read_archives(spark, str(tmp_path / "warc")).collect()} == set(range(300))
+
+
+def test_copies_of_a_vector_count_as_links(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(2500)] + [(9000, [1.0, 0.1]), (9001, [0.0, 1.0]), (None, [1.0, 0.0]), (9002, None), (9003, None)]
+    found = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(found) == len(rows)
+    by_key = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found}
+    assert all(by_key[i] == (2501, 0, i == 0) for i in range(2500))
+    assert by_key[9000] == (2501, 0, False) and by_key[None] == (2501, 0, False)
+    assert [by_key[i] for i in (9001, 9002, 9003)] == [(0, i, True) for i in (9001, 9002, 9003)]
+    assert near_vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 def test_address_parts_and_rules(spark):
     rules = {"net/": "block", "a.net/en/": "allow"}
     urls = ["http://X.A.net/en/1?q#f", "http://a.net/de", "https://b.org?x", "no scheme", None, "http://anet/"]
