@@ -710,16 +710,10 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages of the current pipeline fetched through the paged source, replaying the landed pages.
+    """Pages of the current pipeline's recorded feed, as the paged source would fetch them from the API.
 
-    The same reader fetches from the live API when given ``url`` and ``api_key``
-    instead of ``replay``; here it serves the latest successful delivery of each
-    page from ``data_dir``, in parallel page ranges, and stops at the first empty page.
+    They can be landed and ingested again without touching the API, for example after a change of rules.
     """
-    from price_warehouse.sources.paged_api import register
+    from price_warehouse.sources.paged_api import recorded_pages
 
-    register(spark)
-    return (spark.read.format("price_pages")
-            .option("replay", data_dir).option("pipeline", S.CURRENT_PIPELINE)
-            .option("limit", 1000).option("pages_per_partition", 4).option("pause", 0)
-            .load())
+    return recorded_pages(L.read_feed_pages(spark, data_dir), L.read_feed_records(spark, data_dir), S.CURRENT_PIPELINE)

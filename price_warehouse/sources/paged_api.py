@@ -12,9 +12,8 @@
 * a partition stops at the first empty page (the end of the feed, or a gap to fetch again);
 * the request URL is stored with its query string (which carries the API key) cut.
 
-With the ``replay`` option the pages are served from a folder of landed tables
-instead of the network (the latest successful delivery of each page of a
-pipeline), which re-runs a landing without touching the API.
+:func:`recorded_pages` makes the same rows from landed tables instead of the network,
+which re-runs a landing without touching the API.
 
 :func:`land_pages` turns fetched pages into the ``feed_pages`` and ``feed_records``
 tables the ingest reads; records keep their JSON text, bare numbers included.
@@ -31,12 +30,14 @@ import urllib.request
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from price_warehouse import schemas as S
+from price_warehouse.functions import redact_url
+from price_warehouse.sources.landed import page_explode
 
 PAGE = T.StructType([
     T.StructField("pipeline_name", T.StringType()),
@@ -86,42 +87,6 @@ def http_fetch(base_url: str, api_key: str, offset: int, limit: int, timeout: fl
         return err.code, None, f"HTTP {err.code}"
 
 
-def replay_fetch(folder: str, pipeline: str):
-    """A fetch function serving any positions of the feed from landed tables, each as last delivered.
-
-    ``next`` in a body is where to go on if no landed page delivered the position asked for.
-    """
-    import pyarrow.compute as pc
-    import pyarrow.dataset as ds
-
-    def fetch(offset: int, limit: int) -> tuple[int, dict | None, str | None]:
-        pages = ds.dataset(f"{folder}/feed_pages.parquet").to_table(
-            columns=["fetch_id", "page_offset", "limit_used", "total"],
-            filter=(pc.field("pipeline_name") == pipeline) & (pc.field("page_offset") < offset + limit)
-            & (pc.field("http_status") == 200) & (pc.field("status") == "ok")).to_pylist()
-        pages = {p["fetch_id"]: p for p in pages if p["page_offset"] + p["limit_used"] > offset}
-        ahead = ds.dataset(f"{folder}/feed_pages.parquet").to_table(
-            columns=["page_offset"],
-            filter=(pc.field("pipeline_name") == pipeline) & (pc.field("page_offset") >= offset + limit)
-            & (pc.field("http_status") == 200) & (pc.field("status") == "ok"))["page_offset"]
-        ahead = [pc.min(ahead).as_py()] if len(ahead) else []
-        if not pages:
-            lengths = ds.dataset(f"{folder}/feed_pages.parquet").to_table(
-                columns=["total"], filter=(pc.field("pipeline_name") == pipeline) & pc.field("total").is_valid())["total"].to_pylist()
-            return 200, {"status": "ok", "total": max(lengths, key=int, default="0"), "records": [], "next": min(ahead, default=None)}, None
-        rows = ds.dataset(f"{folder}/feed_records.parquet").to_table(
-            filter=pc.field("fetch_id").isin(list(pages))).to_pylist()
-        texts = {pages[r["fetch_id"]]["page_offset"] + r["rec_index"]: r["record"]
-                 for r in sorted(rows, key=lambda r: r["fetch_id"])}
-        records = []
-        while len(records) < limit and (text := texts.get(offset + len(records))) is not None:
-            records.append(_parse_body(text.encode()))
-        following = min([p for p in texts if p > offset] + ahead, default=None)
-        return 200, {"status": "ok", "total": pages[max(pages)]["total"], "records": records, "next": following}, None
-
-    return fetch
-
-
 class PricePagesReader(DataSourceReader):
     def __init__(self, options: dict, schema: T.StructType):
         self.options = options
@@ -133,8 +98,6 @@ class PricePagesReader(DataSourceReader):
 
     def _fetcher(self):
         opts = self.options
-        if "replay" in opts:
-            return replay_fetch(opts["replay"], opts.get("pipeline", S.CURRENT_PIPELINE))
         timeout = float(opts.get("timeout", "30"))
         return lambda offset, limit: http_fetch(opts["url"], opts.get("api_key", ""), offset, limit, timeout)
 
@@ -169,22 +132,18 @@ class PricePagesReader(DataSourceReader):
         """Pages of a range of positions: each begins after the records that the one before it delivered.
 
         A page that fails is reported and passed over, and the next one is fetched all the
-        same. Only an empty page ends the range early; a replay goes on at the ``next``
-        position that was delivered.
+        same. Only an empty page ends the range early.
         """
         fetch = self._fetcher()
         pause = float(self.options.get("pause", "0.5"))
         pipeline = self.options.get("pipeline", S.CURRENT_PIPELINE)
-        source = self.options.get("url", self.options.get("replay", ""))
+        source = self.options.get("url", "")
         offset = partition.start
         while offset < partition.end:
             limit = min(self.limit, partition.end - offset)
             attempts, status, body, error = self._attempt(fetch, offset, limit)
             body = body or {}
             records = [_record_text(r) for r in body.get("records", []) or []]
-            if "replay" in self.options and not records and body.get("next") is not None:
-                offset = body["next"]
-                continue
             total = body.get("total")
             yield (pipeline, offset, limit, source, datetime.now(timezone.utc), attempts, status,
                    body.get("status"), body.get("message", error), None if total is None else str(total), records)
@@ -197,7 +156,7 @@ class PricePagesReader(DataSourceReader):
 
 
 class PricePagesDataSource(DataSource):
-    """``spark.read.format("price_pages")``: the paged price API (or a replay of landed pages)."""
+    """``spark.read.format("price_pages")``: the paged price API."""
 
     @classmethod
     def name(cls) -> str:
@@ -215,6 +174,28 @@ def register(spark) -> None:
     spark.dataSource.register(PricePagesDataSource)
 
 
+def recorded_pages(pages: DataFrame, records: DataFrame, pipeline: str = S.CURRENT_PIPELINE, limit: int = 1000) -> DataFrame:
+    """The pages that the source would return for a recorded feed, in requests of ``limit`` records.
+
+    Each position has the text of its latest delivery, unchanged. A page ends early before a
+    position that no fetch delivered, and the next one begins behind the hole. Time, address and
+    reported total are those of the page's latest delivery; ``attempts`` adds the recorded tries
+    without a response at the page's first position.
+    """
+    latest = (page_explode(pages, records, pipeline).groupBy("pos")
+              .agg(F.max(F.struct("fetch_id", "record")).alias("last")).withColumn("_request", F.expr(f"pos div {limit}")))
+    in_order = F.row_number().over(Window.partitionBy("_request").orderBy("pos"))
+    served = (latest.withColumn("_run", F.col("pos") - in_order).groupBy("_request", "_run")
+              .agg(F.min("pos").alias("page_offset"), F.max("last.fetch_id").alias("fetch_id"),
+                   F.array_sort(F.collect_list(F.struct("pos", "last.record"))).alias("_records")))
+    own = pages.filter(F.col("pipeline_name") == pipeline)
+    failed = (own.filter("http_status IS NULL").groupBy("page_offset").agg(F.count_distinct("fetch_id").alias("_failed")))
+    answers = own.drop("page_offset", "limit_used").withColumn("source_api", redact_url("request_url"))
+    found = served.join(answers, "fetch_id").join(failed, "page_offset", "left").withColumns({
+        "limit_used": F.lit(limit), "records": F.col("_records.record"), "attempts": F.coalesce("_failed", F.lit(0)) + 1})
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in PAGE.fields])
+
+
 def land_pages(pages: DataFrame, first_fetch_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """Fetched pages as landed ``feed_pages`` and ``feed_records`` rows, fetch ids in page order.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from price_warehouse import schemas as S
 from price_warehouse.plans.jobs import PageRejected, fetch_and_ingest, stored_offset
@@ -55,7 +54,7 @@ def test_an_invalid_page_fails_the_run_after_earlier_pages_are_published(spark):
     assert len(prices) == 5 and prices["M0"] == "175.00"
 
 
-def test_a_source_with_nothing_new_returns_no_pages(spark, data_root):
+def test_a_source_with_nothing_new_returns_no_pages(spark):
     register(spark)
-    pages = spark.read.format("price_pages").option("replay", f"{data_root}/sf0.001").option("start", 10**9).option("pause", 0).load()
-    assert pages.filter(F.size("records") > 0).count() == 0
+    pages = spark.read.format("price_pages").options(url="https://prices.example.invalid", start=6, end=6).load()
+    assert pages.schema == PAGE and pages.count() == 0

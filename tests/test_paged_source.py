@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from price_warehouse import catalog as C
 from price_warehouse.plans import bronze as B
-from price_warehouse.sources.paged_api import PAGE, PricePagesReader, _parse_body, _Range, _record_text, land_pages
-from tests.helpers import landed_feed, record, write_feed
+from price_warehouse.sources.paged_api import PAGE, PricePagesReader, _parse_body, _Range, _record_text, land_pages, recorded_pages
+from tests.helpers import landed_feed, record
 
 
 def _reader(fetch, **options):
@@ -72,14 +72,16 @@ def test_landing_stops_at_an_empty_page_before_the_end(spark):
     assert sorted(r.page_offset for r in landed.collect()) == [0, 2] and records.count() == 2
 
 
-def test_replay_goes_on_behind_positions_that_were_never_delivered(spark, tmp_path):
-    # Made-up feed without the positions 1 and 4 to 7.
-    pages = [{"offset": 0, "limit": 2, "records": [record(market="M0")]}, {"offset": 2, "limit": 2, "records": [record(market="M2")] * 2},
-             {"offset": 8, "limit": 2, "records": [record(market="M8")]}]
-    folder = write_feed(*landed_feed(spark, [{"total": "9", **p} for p in pages]), str(tmp_path))
-    reader = PricePagesReader({"replay": folder, "limit": "2", "pause": "0"}, None)
-    rows = [r for part in reader.partitions() for r in reader.read(part)]
-    assert [(r[1], len(r[10])) for r in rows] == [(0, 1), (2, 2), (8, 1)]
+def test_recorded_pages_go_on_behind_positions_that_were_never_delivered(spark):
+    # Made-up feed without the positions 1 and 4 to 7; position 2 came again later with another text.
+    feed = [{"offset": 0, "limit": 2, "records": [record(market="M0")]}, {"offset": 2, "limit": 2, "records": [record(market="M2")] * 2},
+            {"offset": 8, "limit": 2, "records": [record(market="M8")]}, {"offset": 2, "limit": 1, "records": [record(market="new")]}]
+    pages, records = landed_feed(spark, [{"total": "9", **p} for p in feed])
+    rows = recorded_pages(pages, records, limit=2).orderBy("page_offset").collect()
+    assert [(r.page_offset, r.records) for r in rows] == [
+        (0, [record(market="M0")]), (2, [record(market="new"), record(market="M2")]), (8, [record(market="M8")])]
+    assert {(r.limit_used, r.attempts, r.http_status, r.status, r.total) for r in rows} == {(2, 1, 200, "ok", "9")}
+    assert recorded_pages(pages.limit(0), records).count() == 0
 
 
 def test_a_partition_stops_at_the_first_empty_page():
