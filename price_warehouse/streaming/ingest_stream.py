@@ -35,6 +35,10 @@ from price_warehouse.plans.jobs import BRONZE_PARTITION_NAME, bronze_partition
 from price_warehouse.plans.tables import TableStore, empty_table, path_is_file, rows_frame, saved
 from price_warehouse.sources.landed import is_successful
 
+#: Landed files that a micro-batch takes at most. Each one publishes a version of all its tables, so
+#: a backlog is taken in few large micro-batches instead of one for each file.
+FILES_PER_TRIGGER = 100
+
 PROGRESS = T.StructType([T.StructField("epoch", T.LongType())])
 
 #: Order of a batch: its page's offset, then its fetch.
@@ -86,7 +90,9 @@ def _folded(marked: DataFrame, until: tuple | None) -> DataFrame:
 
 
 def _typed(pages: DataFrame, records: DataFrame, pipeline: str) -> tuple[DataFrame, DataFrame]:
-    batches, typed = pipeline_batches(pages, records, pipeline)
+    # Records land fetch by fetch, so with these bounds the scan skips files and row groups of other micro-batches.
+    first, last = pages.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    batches, typed = pipeline_batches(pages, records.where(F.col("fetch_id").between(first, last)), pipeline)
     return batches, saved(mark_kept(typed), "typed_records")
 
 
@@ -146,7 +152,7 @@ def apply_landed_pages(
     return stage.commit()
 
 
-def landed_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A streaming read of a landed table: a folder of Parquet files, or one Parquet file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if path_is_file(spark, path):
@@ -163,7 +169,7 @@ def start_ingest_stream(
     checkpoint: str,
     run_ts: datetime,
     pipeline: str = S.CURRENT_PIPELINE,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it consumes what has landed and stops."""

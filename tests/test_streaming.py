@@ -129,3 +129,17 @@ def test_a_late_invalid_page_takes_back_what_came_behind_it(spark):
         apply_landed_pages(spark, pages_df.where(f"fetch_id = {fetch}"), epoch, records_df, store, RUN_TS)
         assert store.read("bronze", S.BRONZE).count() == markets
     assert store.read("audit", S.AUDIT).count() == 1
+
+
+def test_a_backlog_of_files_is_taken_in_one_micro_batch(spark, tmp_path):
+    pages_df, records_df = landed_feed(spark, _feed())
+    pages_path, records_path = str(tmp_path / "feed_pages"), str(tmp_path / "feed_records")
+    for fetch in range(1, 6):
+        pages_df.where(f"fetch_id = {fetch}").coalesce(1).write.mode("append").parquet(pages_path)
+        records_df.where(f"fetch_id = {fetch}").coalesce(1).write.mode("append").parquet(records_path)
+    location = new_location(spark, "backlog")
+    start_ingest_stream(spark, pages_path, records_path, TableStore(spark, f"{location}/bronze"), f"{location}/c1", RUN_TS).awaitTermination()
+    ingested = TableStore(spark, f"{location}/bronze")
+    batch = run_strict_ingest(spark, pages_df, records_df, TableStore(spark, new_location(spark, "b")), RUN_TS)
+    assert sorted(ingested.read("bronze", S.BRONZE).collect()) == sorted(batch.bronze.collect())
+    assert ingested.version() == 1
