@@ -16,7 +16,6 @@ every micro-batch, since it is small next to the records):
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from price_warehouse import schemas as S
 from price_warehouse.operators.records import parse_landed
 from price_warehouse.plans.tables import TableStore, rows_frame
-from price_warehouse.sources.landed import is_successful
-from price_warehouse.streaming.ingest_stream import landed_stream
+from price_warehouse.sources.landed import is_successful, records_of
+from price_warehouse.streaming.ingest_stream import FILES_PER_TRIGGER, landed_stream
 
 EPOCHS = T.StructType([T.StructField("epoch", T.LongType())])
 
@@ -44,12 +43,9 @@ def quarantine_batch(
         return False
     candidates = store.read("pending_records", S.FEED_RECORDS).unionByName(
         new_records.select(*S.FEED_RECORDS.fieldNames()))
-    known = pages.select("fetch_id", "pipeline_name", "page_offset", is_successful(pages).alias("_ok"))
-    matched = candidates.join(known, "fetch_id", "left")
-    waiting = matched.where(F.col("_ok").isNull()).select(*S.FEED_RECORDS.fieldNames()).distinct()
-    landed = matched.where(F.col("_ok")).select(*S.FEED_RECORDS.fieldNames())
-    fetches = known.where("_ok").drop("_ok")
-    typed = parse_landed(landed, extra=["record"]).join(fetches, "fetch_id", "inner")
+    waiting = candidates.join(pages.select("fetch_id"), "fetch_id", "left_anti").distinct()
+    fetches = pages.where(is_successful(pages)).select("fetch_id", "pipeline_name", "page_offset")
+    typed = parse_landed(records_of(candidates, fetches), extra=["record"]).join(fetches, "fetch_id", "inner")
     rejects = (typed.where(F.size("invalid_fields") > 0)
                .select("pipeline_name", "fetch_id", (F.col("page_offset") + F.col("rec_index")).alias("pos"),
                        "record", "invalid_fields"))
@@ -69,18 +65,14 @@ def start_quarantine_stream(
     records_path: str,
     store: TableStore,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the quarantine stream; with ``available_now`` it consumes what has landed and stops."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            pages = spark.read.schema(S.FEED_PAGES).parquet(pages_path)
-            quarantine_batch(spark, batch.where("NOT page_row"), epoch_id, pages, store)
-        finally:
-            batch.unpersist()
+        pages = spark.read.schema(S.FEED_PAGES).parquet(pages_path)
+        quarantine_batch(spark, batch.where("NOT page_row"), epoch_id, pages, store)
 
     landed = landed_stream(spark, records_path, S.FEED_RECORDS, files_per_trigger).withColumn("page_row", F.lit(False))
     arrived = landed_stream(spark, pages_path, S.FEED_PAGES, files_per_trigger).select("fetch_id", F.lit(True).alias("page_row"))

@@ -143,3 +143,16 @@ def test_a_backlog_of_files_is_taken_in_one_micro_batch(spark, tmp_path):
     batch = run_strict_ingest(spark, pages_df, records_df, TableStore(spark, new_location(spark, "b")), RUN_TS)
     assert sorted(ingested.read("bronze", S.BRONZE).collect()) == sorted(batch.bronze.collect())
     assert ingested.version() == 1
+
+
+def test_a_backlog_of_files_is_checked_in_one_micro_batch(spark, tmp_path):
+    pages_df, records_df = landed_feed(spark, _feed())
+    pages_path, records_path = str(tmp_path / "feed_pages"), str(tmp_path / "feed_records")
+    for fetch in range(1, 6):
+        pages_df.where(f"fetch_id = {fetch}").coalesce(1).write.mode("append").parquet(pages_path)
+        records_df.where(f"fetch_id = {fetch}").coalesce(1).write.mode("append").parquet(records_path)
+    location = new_location(spark, "quarantine-backlog")
+    start_quarantine_stream(spark, pages_path, records_path, TableStore(spark, f"{location}/store"), f"{location}/checkpoint").awaitTermination()
+    checked = TableStore(spark, f"{location}/store")
+    assert [(r.fetch_id, r.pos) for r in checked.read("quarantine", S.QUARANTINE).collect()] == [(4, 14)]
+    assert checked.version() == 1
