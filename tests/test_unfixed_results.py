@@ -96,6 +96,21 @@ def test_cointegration_pairs_pass_over_markets_without_common_days(spark):
         ("AD", 40, "tested"), ("BC", 0, "few_days"), ("CE", 40, "tested"), ("DF", 40, "tested"), ("EF", 0, "few_days")}
 
 
+def test_cointegration_joins_whole_series_instead_of_days(spark, capsys):
+    import re
+    from datetime import date, timedelta
+    from decimal import Decimal
+
+    from price_warehouse.operators.analytics import cointegrated_neighbours
+
+    # Made-up prices of two markets.
+    rows = [("S", "D", market, "Onion", "V", "FAQ", date(2024, 1, 1) + timedelta(days=day), None, None, Decimal(100 + day % 7), 1, 1)
+            for market in "AB" for day in range(40)]
+    cointegrated_neighbours(spark.createDataFrame(rows, S.BRONZE)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and not re.search(r"Join \[[^\]]*arrival_date", plan)
+
+
 def test_legacy_current_diff_statuses(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     diff = C.legacy_current_diff(spark, data_dir)
