@@ -95,10 +95,27 @@ def repeated_windows(strings: list[bytes]) -> list[np.ndarray]:
     return [window[first : first + size - LENGTH + 1] for first, size in zip(firsts.tolist(), sizes.tolist(), strict=True)]
 
 
+def shared_stretches(texts: DataFrame) -> DataFrame:
+    """Stretches that are not alone in their group.
+
+    ``copies`` counts the equal ones, of which one is ``first``, and ``kinds`` the different ones of the group.
+    """
+    found = texts.mapInArrow(_stretch_rows, "a long, b long, group long, digest long, start long, n long")
+    ordered = Window.partitionBy("group").orderBy("digest")
+    equal = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    return (found.withColumns({"copies": F.count("*").over(equal), "first": F.row_number().over(ordered) == F.rank().over(ordered)})
+            .withColumn("kinds", F.count_if("first").over(Window.partitionBy("group")))
+            .filter("copies > 1 OR kinds > 1").drop("digest"))
+
+
 def _pieces(parts):
-    """Cut the bytes of its stretches out of each text."""
+    """Cut the bytes of its stretches out of each text; copies of a text follow each other, and the first is enough."""
+    last = None
     for part in small(parts):
-        for row in part.to_pylist():
+        for row in part.select(["a", "b", "text", "stretches"]).to_pylist():
+            if (row["a"], row["b"]) == last:
+                continue
+            last = row["a"], row["b"]
             data = row["text"].encode()
             found = row["stretches"]
             yield pa.RecordBatch.from_arrays(
@@ -109,10 +126,13 @@ def _pieces(parts):
 
 
 def cut_out(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The bytes of each distinct stretch, once, however many copies there are of its text."""
+    """The bytes of each distinct stretch, once, however many copies there are of its text.
+
+    The merge join brings the copies of a text together. Other columns of ``texts`` are read but not used.
+    """
     one = (stretches.select("one.a", "one.b", F.struct("group", "one.start", "one.n", "copies").alias("stretch"))
            .groupBy("a", "b").agg(F.collect_list("stretch").alias("stretches")))
-    return (one.join(texts.dropDuplicates(["a", "b"]), ["a", "b"])
+    return (texts.join(one.hint("merge"), ["a", "b"])
             .mapInArrow(_pieces, "a long, b long, group long, start long, copies long, bytes binary"))
 
 
@@ -155,10 +175,10 @@ def _window_rows(parts):
 
 def counted_windows(pieces: DataFrame) -> DataFrame:
     """Spans of the repeated windows of groups of any size, from counts of each window's digest."""
-    windows = saved(pieces.mapInArrow(_window_rows, "a long, b long, copies long, stretch long, place long, x long, y long"), "windows")
-    repeated = windows.groupBy("x", "y").agg(F.sum("copies").alias("all")).filter("all > 1")
+    windows = pieces.mapInArrow(_window_rows, "a long, b long, copies long, stretch long, place long, x long, y long")
+    repeated = windows.withColumn("all", F.sum("copies").over(Window.partitionBy("x", "y"))).filter("all > 1 AND copies = 1")
     own = Window.partitionBy("a", "b", "stretch").orderBy("place")
-    return (windows.filter("copies = 1").join(repeated, ["x", "y"]).withColumn("run", F.col("place") - F.row_number().over(own))
+    return (repeated.withColumn("run", F.col("place") - F.row_number().over(own))
             .groupBy("a", "b", "stretch", "run").agg(F.min("place").alias("first"), (F.max("place") + LENGTH).alias("last"))
             .select("a", "b", "first", "last"))
 
@@ -180,31 +200,27 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     or another. Spans are in order and apart from each other. Null and short texts have none.
     Rows are told apart by their texts, so repeated and null keys do not matter.
     """
-    hashed = with_small_batches(docs).withColumns({"_a": F.xxhash64(text), "_b": F.xxhash64(F.lit(1), F.col(text))})
-    texts = hashed.filter(F.octet_length(text) >= LENGTH).select(F.col("_a").alias("a"), F.col("_b").alias("b"), F.col(text).alias("text"))
-    found = texts.mapInArrow(_stretch_rows, "a long, b long, group long, digest long, start long, n long")
-    shared = (found.groupBy("group").agg(F.count("*").alias("all"), F.min("digest").alias("x"), F.max("digest").alias("y"))
-              .filter("all > 1").select("group", (F.col("x") != F.col("y")).alias("mixed")))
-    found = saved(found.join(shared, "group"), "stretches")
-
-    counted = found.filter("mixed").groupBy("group", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("a", "b", "start", "n")).alias("one"))
-    counted = saved(counted, "distinct_stretches")
-    large = saved(counted.groupBy("group").count().filter(F.col("count") > SORTED_TOGETHER).select("group"), "large_groups")
-    partly = (cut_out(counted.join(large, "group", "left_anti"), texts).repartition("group").sortWithinPartitions("group")
+    apart, _ = text_apart(with_small_batches(docs), text)
+    texts = apart.select("_row", F.col("_text").alias("text"), F.xxhash64("_text").alias("a"), F.xxhash64(F.lit(1), "_text").alias("b"))
+    found = saved(shared_stretches(texts.filter(F.octet_length("text") >= LENGTH).select("a", "b", "text")), "stretches")
+
+    # Cutting and the last join take the same columns of all texts, so Spark shuffles the texts once for both.
+    mixed = found.filter("first AND kinds > 1").select("group", "copies", "kinds", F.struct("a", "b", "start", "n").alias("one"))
+    large = F.col("kinds") > SORTED_TOGETHER
+    partly = (cut_out(mixed.filter(~large), texts).repartition("group").sortWithinPartitions("group")
               .mapInArrow(_compared, "a long, b long, first long, last long"))
-    if not large.isEmpty():
-        partly = partly.union(counted_windows(cut_out(counted.join(large, "group"), texts)))
+    if not mixed.filter(large).isEmpty():
+        partly = partly.union(counted_windows(cut_out(mixed.filter(large), texts)))
 
-    again = found.filter("mixed").join(counted.filter("copies > 1").select("group", "digest"), ["group", "digest"])
-    whole = found.filter("NOT mixed").select("a", "b", "start", "n").union(again.select("a", "b", "start", "n"))
-    spans = whole.select("a", "b", F.col("start").alias("first"), F.expr(f"start + n + {LENGTH - 1}").alias("last")).union(partly)
-    spans = spans.distinct().groupBy("a", "b").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    joined = hashed.join(spans.withColumnsRenamed({"a": "_a", "b": "_b"}), ["_a", "_b"], "left").drop("_a", "_b")
+    whole = found.filter("copies > 1").select("a", "b", F.col("start").alias("first"), F.expr(f"start + n + {LENGTH - 1}").alias("last"))
+    spans = whole.union(partly).groupBy("a", "b").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    joined = texts.join(spans, ["a", "b"], "left")
 
     spans = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-    return with_mapped(joined, "repeated", "array<struct<first: bigint, last: bigint>>", spans,
-                       lambda x: [{"first": a, "last": b} for a, b in _merged([(s["first"], s["last"]) for s in x or ()])],
-                       "spans").drop("spans")
+    merged = with_mapped(joined, "repeated", "array<struct<first: bigint, last: bigint>>", spans,
+                         lambda x: [{"first": a, "last": b} for a, b in _merged([(s["first"], s["last"]) for s in x or ()])], "spans")
+    names = [*docs.columns, *([] if "repeated" in docs.columns else ["repeated"])]
+    return merged.select(*[F.col({text: "text", "repeated": "repeated"}.get(c, f"_row.`{c}`")).alias(c) for c in names])
 
 
 def remaining(text: str | None, spans: list) -> bytes:

@@ -199,6 +199,27 @@ def test_stretches_of_copied_texts_are_cut_out_once(spark):
     assert [bytes(r.bytes).decode() for r in repeats.cut_out(stretches, texts).collect()] == [text[10:239]]
 
 
+@pytest.mark.parametrize("sorted_together", [repeats.SORTED_TOGETHER, 1])
+def test_texts_are_shuffled_once_to_find_their_repeats(spark, monkeypatch, capsys, tmp_path, sorted_together):
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", sorted_together)
+    pick = random.Random(8)
+    passage = "".join(pick.choices("abcdefg ", k=400))
+    texts = ["".join(pick.choices("abcdefg ", k=300)) + passage + "".join(pick.choices("abcdefg ", k=300)) for _ in range(5)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # as with large tables, in a plan that is final
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = repeats.repeated_spans(spark.read.parquet(str(tmp_path / "docs")))
+        found.explain()
+        assert sum("FileScan" in line and "text#" in line for line in capsys.readouterr().out.splitlines()) == 1
+        assert {(s.first, s.last) for row in found.collect() for s in row.repeated} >= {(300, 700)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_ids_by_runs_equal_those_of_the_whole_text():
     from tokenizers import Tokenizer
 
