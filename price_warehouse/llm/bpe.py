@@ -1,17 +1,20 @@
 """Byte-level BPE: texts to token ids and back.
 
-A text is split by the vocabulary's pattern. A minimal perfect hash over the vocabulary
-resolves at once the pieces that are tokens themselves. Any other piece is merged from
-its bytes: a heap hands out the lowest-ranked pair of neighbours, the leftmost first,
-and links between the parts are joined until no pair is in the vocabulary.
+A text is split by the vocabulary's pattern, and each distinct piece is encoded once while
+it stays in use. A minimal perfect hash over the vocabulary resolves at once the pieces
+that are tokens themselves. Any other piece is merged from its bytes: a heap hands out the
+lowest-ranked pair of neighbours, the leftmost first, and links between the parts are
+joined until no pair is in the vocabulary.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +25,18 @@ from pyspark.sql import functions as F
 
 from price_warehouse.llm.batches import small, with_mapped, with_small_batches
 from price_warehouse.llm.perfect_hash import PerfectHash
-from price_warehouse.llm.word_ids import CACHED_WORDS, WordIds
+from price_warehouse.llm.word_ids import known_runs
 
 #: How texts are split before merging; the vocabulary files were made with this pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Beyond so many characters of distinct pieces, a Python worker drops those that it hasn't met since the last time.
+CACHED_CHARACTERS = 2_000_000
+#: Texts are encoded together up to about so many pieces, so that the hash is asked for many at once.
+GROUPED_PIECES = 50_000
+#: Higher than any rank.
+NO_TOKEN = 1 << 32
+
 
 def _keys(pieces: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
@@ -36,7 +46,8 @@ class Vocabulary:
     """Ranked tokens; a token's rank is its id."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        self._split = regex.compile(pattern).findall
+        whole = regex.compile(pattern).findall
+        self._split = (lambda text: known_runs(text) or whole(text)) if pattern == PATTERN else whole
         self._ranks = ranks
         self._tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
@@ -45,8 +56,11 @@ class Vocabulary:
         self._hash = PerfectHash.build(keys)
         order = np.argsort(self._hash.number(keys))
         self._numbered = [(tokens[i], np.uint32(ranks[tokens[i]]).tobytes()) for i in order]
-        self._pieces: dict[bytes, bytes] = {}
-        self._words = WordIds(self._encode_words)
+        self._bytes = [ranks.get(bytes([a]), NO_TOKEN) for a in range(256)]
+        self._two_bytes = [[ranks.get(bytes([a, b]), NO_TOKEN) for b in range(256)] for a in range(256)]
+        self._pieces: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._cached = 0
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -56,46 +70,68 @@ class Vocabulary:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        return iter(self._words.batch(texts))
+        group, size = [], 0
+        for text in texts:
+            group.append(self._split(text or ""))
+            size += len(group[-1])
+            if size > GROUPED_PIECES:
+                yield from self._joined(group)
+                group, size = [], 0
+        yield from self._joined(group)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._pieces) > CACHED_WORDS:
-            self._pieces = {}
-        ids, split = self._pieces, [[x.encode() for x in self._split(word)] for word in words]
-        pieces = list({x for word in split for x in word if x not in ids})
-        for piece, number in zip(pieces, self._hash.number(_keys(pieces)).tolist(), strict=True):
+    def _joined(self, texts: list[list[str]]) -> list[bytes]:
+        """Ids of texts that are split into pieces."""
+        if self._cached > CACHED_CHARACTERS:
+            self._pieces, self._older, self._cached = {}, self._pieces, 0
+        ids, older = self._pieces, self._older
+        new = set().union(*texts).difference(ids)
+        self._cached += sum(map(len, new))
+        ids.update((x, older[x]) for x in older.keys() & new)
+        new = list(new.difference(older))
+        coded = [x.encode() for x in new]
+        for text, piece, number in zip(new, coded, self._hash.number(_keys(coded)).tolist(), strict=True):
             token, rank = self._numbered[number] if number >= 0 else (None, b"")
-            ids[piece] = rank if token == piece else self._merged(piece)
-        return [b"".join(map(ids.__getitem__, word)) for word in split]
+            ids[text] = rank if token == piece else self._merged(piece)
+        return [b"".join(map(ids.__getitem__, text)) for text in texts]
 
     def _merged(self, piece: bytes) -> bytes:
         """Ids of a piece that isn't a token.
 
         ``after`` links each part's start to the next part's, ``before`` to the one before
-        it. An entry of the heap is out of date once one of its two parts has changed.
+        it. ``pairs`` has an entry of the heap for each part joined with the next one: the
+        rank and, in the low bits, the start. An entry that isn't there any more is out of date.
         """
-        ranks, size = self._ranks, len(piece)
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(piece[i : i + 2])) is not None]
-        heapq.heapify(heap)
-        live = dict.fromkeys(range(size))
-        while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = after[start]
-            if start not in live or middle >= size or after[middle] != end:
+        rank_of, size, bits = self._ranks.get, len(piece), len(piece).bit_length()
+        after, before, low = list(range(1, size + 2)), list(range(-1, size)), (1 << bits) - 1
+        parts, none = [self._bytes[x] for x in piece], NO_TOKEN << bits
+        pairs = [self._two_bytes[a][b] << bits | i for i, (a, b) in enumerate(pairwise(piece))]
+        heap = pairs.copy()
+        pairs.append(none)
+        heapify(heap)
+        while heap and (entry := heappop(heap)) < none:
+            start = entry & low
+            if pairs[start] != entry:
                 continue
-            del live[middle]
-            after[start] = end
+            middle = after[start]
+            end = after[start] = after[middle]
+            parts[start], parts[middle] = entry >> bits, None
+            pairs[start] = pairs[middle] = none
             if end < size:
                 before[end] = start
-                if (rank := ranks.get(piece[start : after[end]])) is not None:
-                    heapq.heappush(heap, (rank, start, after[end]))
-            if start and (rank := ranks.get(piece[before[start] : end])) is not None:
-                heapq.heappush(heap, (rank, before[start], end))
-        return np.array([ranks[piece[i : after[i]]] for i in live], "<u4").tobytes()
+                if (rank := rank_of(piece[start : after[end]])) is not None:
+                    pairs[start] = entry = rank << bits | start
+                    heappush(heap, entry)
+            if start:
+                left = before[start]
+                pairs[left] = none
+                if (rank := rank_of(piece[left:end])) is not None:
+                    pairs[left] = entry = rank << bits | left
+                    heappush(heap, entry)
+        ids = [x for x in parts if x is not None]
+        return pack(f"<{len(ids)}I", *ids)
 
 
 _LOADED: dict[str, Vocabulary] = {}

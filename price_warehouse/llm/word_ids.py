@@ -76,6 +76,13 @@ _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _KNOWN = re.compile(f"[\\0-\\x7f{_LETTERS}\u2010-\u2027]*+")
 #: Where byte-level tokenizers cut a text before they encode it, for texts of these characters.
 _RUNS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\\t-\\r 0-9{_LETTERS}]+|[\\t-\\r ]+(?![^\\t-\\r ])|[\\t-\\r ]+")
+
+
+def known_runs(text: str) -> list[str] | None:
+    """The runs that a text is cut into; None if it has other characters than these."""
+    return _RUNS.findall(text) if _KNOWN.fullmatch(text) else None
+
+
 #: Longer runs are not kept.
 CACHED_LENGTH = 100
 
@@ -119,8 +126,9 @@ class LibraryIds:
     def batch(self, texts: Iterable[str | None]) -> Iterable[bytes]:
         """Ids of each text; a null text counts as empty."""
         for text in texts:
-            if _KNOWN.fullmatch(text or ""):
-                yield b"".join(map(self._runs.__getitem__, _RUNS.findall(text or "")))
+            runs = known_runs(text or "")
+            if runs is not None:
+                yield b"".join(map(self._runs.__getitem__, runs))
             else:
                 yield from self._words.batch([text])
 

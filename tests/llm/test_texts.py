@@ -97,6 +97,20 @@ def test_bpe_equals_the_reference_encoder_and_decodes_exactly(spark):
         assert bytes(found[i].decoded) == (text or "").encode()
 
 
+def test_bpe_merges_a_common_piece_once_however_many_rare_ones_pass(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_CHARACTERS", 2000)
+    monkeypatch.setattr(bpe, "GROUPED_PIECES", 50)
+    own, merged, merge = bpe.Vocabulary.from_file(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken"), Counter(), bpe.Vocabulary._merged
+    monkeypatch.setattr(own, "_merged", lambda piece: merged.update([piece]) or merge(own, piece))
+    other = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=own._ranks, special_tokens={})
+    pick = random.Random(5)
+    # Made-up words: one common one beside different marks, among others that hardly repeat.
+    texts = [" ".join("".join(pick.choices("aeéstn中", k=9)) for _ in range(20)) + " qzxvyquux" + pick.choice(".,;:!?") for _ in range(400)]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == other.encode_ordinary(text)
+    assert merged[b" qzxvyquux"] == 1 and len(merged) > 5000
+
+
 def _library_ids(texts, end):
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
     tokenizer.encode_special_tokens = True
